@@ -77,7 +77,8 @@ class Elements:
     takes every same-name child, `[n]` the n-th (from 1).
     `resolve`: attribute whose value is resolved against the page URL into `url`.
     `fields`: (name, relative path, attribute or None for text) read from the
-    first element at the relative path below each match.
+    first element at the relative path below each match; an attribute field
+    `name` also gives `name_url`, its value resolved against the page URL.
     """
 
     tag: str | None = None
@@ -113,8 +114,12 @@ class Elements:
                 for name, steps, attr in compiled:
                     hit = dom.walk_steps([n], steps)
                     if hit:
-                        value = hit[0].text().strip() if attr is None else hit[0].attrs.get(attr)
-                        fields.append((name, value))
+                        if attr is None:
+                            fields.append((name, hit[0].text().strip()))
+                        else:
+                            value = hit[0].attrs.get(attr)
+                            fields.append((name, value))
+                            fields.append((name + "_url", dom.resolve(base_url, value)))
             out.append(
                 {
                     "text": n.text().strip(),
