@@ -26,3 +26,55 @@ def query_latest_snapshot_per_url(spark: SparkSession, root: str) -> DataFrame:
 
 def query_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return S.fetch_outcomes(read_snapshots(spark, root))
+
+
+def query_fetch_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every target once and land the responses under a fresh run folder."""
+    from safra.session import run_folder
+    from safra.sources.fetch import fetch_and_land
+    from safra.sources.tables import targets
+
+    return fetch_and_land(targets(spark, root), f"{run_folder(spark, 'fetch')}/snapshots", timeout=5.0)
+
+
+# Statements of the landing queries in DuckDB SQL over the snapshots table,
+# used by the tests to check the Spark plans.
+SUCCESSFUL_SNAPSHOTS_SQL = """
+SELECT DISTINCT snapshot_id, source, url, fetched_at, error
+FROM snapshots WHERE status = 200
+"""
+
+SNAPSHOT_LANDING_SQL = """
+SELECT DISTINCT snapshot_id, source, url, fetched_at, status,
+       CAST(octet_length(content) AS INTEGER) AS n_bytes, reason IS NULL AS ok, reason
+FROM (
+  SELECT *, CASE WHEN status IS NULL THEN 'no_response'
+                 WHEN status <> 200 THEN 'http_error'
+                 WHEN error IS NOT NULL THEN 'incomplete'
+                 WHEN content IS NULL OR octet_length(content) = 0 THEN 'empty' END AS reason
+  FROM snapshots)
+"""
+
+FETCH_OUTCOMES_SQL = """
+WITH s AS (
+  SELECT DISTINCT snapshot_id, source, CAST(timezone('UTC', fetched_at) AS DATE) AS day, status,
+         error IS NOT NULL AS has_error, content IS NOT NULL AS has_content
+  FROM snapshots)
+SELECT source, day, COUNT(*) AS fetches,
+       COUNT(*) FILTER (WHERE status = 200 AND NOT has_error AND has_content) AS ok,
+       COUNT(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS http_error,
+       COUNT(*) FILTER (WHERE status IS NULL) AS no_response,
+       COUNT(*) FILTER (WHERE status = 200 AND has_error) AS incomplete
+FROM s GROUP BY source, day
+"""
+
+LATEST_SNAPSHOT_PER_URL_SQL = """
+WITH g AS (
+  SELECT DISTINCT url, source, snapshot_id, fetched_at FROM snapshots
+  WHERE status = 200 AND content IS NOT NULL AND error IS NULL)
+SELECT url, source, snapshot_id, fetched_at, n_snapshots FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, snapshot_id DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY url) AS n_snapshots
+  FROM g)
+WHERE rn = 1
+"""

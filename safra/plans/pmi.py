@@ -130,6 +130,44 @@ def write_by_series(df: DataFrame, path: str) -> None:
     )
 
 
+# Statements of two index queries in DuckDB SQL over the snapshots table,
+# used by the tests to check the Spark plans.
+SERIES_NAMES_SQL = """
+WITH c AS (
+  SELECT snapshot_id,
+         regexp_replace(regexp_replace(regexp_replace(url, '[?#].*$', ''), '^.*/', ''), '\\.json$', '') AS code
+  FROM snapshots WHERE source = 'pmi')
+SELECT code,
+       CASE code WHEN '829' THEN 'pmi_industrial' WHEN '1062' THEN 'pmi_servicos'
+                 WHEN '173' THEN 'pmi_industrial_ism' WHEN '176' THEN 'pmi_ism_nao_manufatura'
+                 WHEN '594' THEN 'china_pmi_industrial' WHEN '831' THEN 'china_pmi_nao_manufatura'
+                 ELSE 'tipo_pmi_desconhecido' END AS series,
+       COUNT(DISTINCT snapshot_id) AS n_snapshots
+FROM c GROUP BY code
+"""
+
+PMI_SERIES_SQL = """
+WITH f AS (
+  SELECT DISTINCT snapshot_id, url, body FROM snapshots
+  WHERE source = 'pmi' AND status = 200 AND content IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.attr') = 'ARRAY'),
+e AS (
+  SELECT snapshot_id, url, u.pos, u.elem
+  FROM f, unnest(CAST(json_extract(body, '$.attr') AS JSON[])) WITH ORDINALITY AS u(elem, pos))
+SELECT snapshot_id, CAST(pos AS INTEGER) AS pos,
+       regexp_replace(regexp_replace(regexp_replace(url, '[?#].*$', ''), '^.*/', ''), '\\.json$', '') AS code,
+       CASE regexp_replace(regexp_replace(regexp_replace(url, '[?#].*$', ''), '^.*/', ''), '\\.json$', '')
+            WHEN '829' THEN 'pmi_industrial' WHEN '1062' THEN 'pmi_servicos'
+            WHEN '173' THEN 'pmi_industrial_ism' WHEN '176' THEN 'pmi_ism_nao_manufatura'
+            WHEN '594' THEN 'china_pmi_industrial' WHEN '831' THEN 'china_pmi_nao_manufatura'
+            ELSE 'tipo_pmi_desconhecido' END AS series,
+       CAST(to_timestamp(CAST(json_extract(elem, '$.timestamp') AS BIGINT) / 1000.0) AT TIME ZONE 'UTC' AS DATE)
+         AS timestamp,
+       CAST(json_extract(elem, '$.actual') AS DOUBLE) AS actual
+FROM e
+"""
+
+
 # -- queries over a folder of tables -------------------------------------------
 
 

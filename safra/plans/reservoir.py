@@ -171,6 +171,25 @@ def history_append(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     return old.select(*cols).unionByName(fresh.select(*cols))
 
 
+# Statement of the history reader in DuckDB SQL over history_lines, used by
+# the tests to check the Spark plan.
+READ_HISTORY_SQL = """
+WITH l AS (
+  SELECT line_no, string_split(regexp_replace(regexp_replace(line, '\r$', ''), '^\\s+|\\s+$', '', 'g'), ';') AS f
+  FROM history_lines WHERE file_name = 'nivel_reservatorios.csv'),
+t AS (
+  SELECT line_no, f, CASE WHEN regexp_full_match(trim(f[1]), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                          THEN CAST(try_strptime(trim(f[1]), '%d/%m/%Y') AS DATE) END AS data
+  FROM l)
+SELECT line_no, data,
+       TRY_CAST(NULLIF(regexp_replace(trim(f[2]), '%$', ''), '') AS DOUBLE) AS sudeste_centro_oeste,
+       TRY_CAST(NULLIF(regexp_replace(trim(f[3]), '%$', ''), '') AS DOUBLE) AS sul,
+       TRY_CAST(NULLIF(regexp_replace(trim(f[4]), '%$', ''), '') AS DOUBLE) AS nordeste,
+       TRY_CAST(NULLIF(regexp_replace(trim(f[5]), '%$', ''), '') AS DOUBLE) AS norte
+FROM t WHERE data IS NOT NULL
+"""
+
+
 # -- queries over a folder of tables -------------------------------------------
 
 
