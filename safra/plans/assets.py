@@ -51,7 +51,7 @@ def first_outstanding_title(snapshots: DataFrame) -> DataFrame:
     p = _parsed(snapshots, "employment", {"titles": Elements(tag="h2", cls="outstanding-title", class_mode="token")})
     return p.filter(F.size("doc.titles") > 0).select(
         "snapshot_id",
-        F.element_at("doc.titles", 1)["text"].alias("title"),
+        F.try_element_at("doc.titles", F.lit(1))["text"].alias("title"),
         F.size("doc.titles").cast("int").alias("n_titles"),
     )
 
@@ -78,7 +78,7 @@ def household_debt_workbooks(snapshots: DataFrame) -> DataFrame:
     """E8: the first `a.download` link, `peic_link_download_` renamed to `peic_`."""
     probe = Elements(tag="a", cls="download", class_mode="token", require_attr="href", resolve="href")
     p = _parsed(snapshots, "household_debt", {"links": probe}).filter(F.size("doc.links") > 0)
-    url = F.element_at("doc.links", 1)["url"]
+    url = F.try_element_at("doc.links", F.lit(1))["url"]
     return _one(p, url, F.replace(T.last_segment(url), F.lit("peic_link_download_"), F.lit("peic_")))
 
 
@@ -89,7 +89,7 @@ def proxy_rate_workbooks(snapshots: DataFrame) -> DataFrame:
     """E9: first link matching the versioned workbook, joined to the page origin."""
     p = _parsed(snapshots, "proxy_rate", {"links": Elements(tag="a", require_attr="href")})
     hits = F.filter("doc.links", lambda e: e["attrs"]["href"].rlike(PROXY_RATE_LINK))
-    first = p.filter(F.size(hits) > 0).select("snapshot_id", "url", F.element_at(hits, 1)["attrs"]["href"].alias("href"))
+    first = p.filter(F.size(hits) > 0).select("snapshot_id", "url", F.try_element_at(hits, F.lit(1))["attrs"]["href"].alias("href"))
     url = T.join_origin(F.col("url"), F.col("href"))
     return _one(first, url, F.substring_index(F.substring_index(url, "?", 1), "/", -1))
 
@@ -118,7 +118,7 @@ def policy_minutes(snapshots: DataFrame) -> DataFrame:
     """E11: the PDF linked at the minutes page's download path."""
     probe = Elements(path=MINUTES_PATH, tag="a", require_attr="href", resolve="href")
     p = _parsed(snapshots, "policy_minutes", {"links": probe}).filter(F.size("doc.links") > 0)
-    url = F.element_at("doc.links", 1)["url"]
+    url = F.try_element_at("doc.links", F.lit(1))["url"]
     return _one(p, url, T.last_segment(url))
 
 
@@ -129,7 +129,7 @@ def fuel_parity_images(snapshots: DataFrame) -> DataFrame:
     """E12: the latest report card's image, named by the report date as `{yyyyMMdd}_abicom.png`."""
     probe = Elements(path=FUEL_CARD_PATH, fields=(("src", "img", "src"), ("h5", "div/h5", None)))
     p = _parsed(snapshots, "fuel_parity", {"cards": probe}).filter(F.size("doc.cards") > 0)
-    card = F.element_at("doc.cards", 1)
+    card = F.try_element_at("doc.cards", F.lit(1))
     src = F.try_element_at(card["fields"], F.lit("src_url"))
     day = T.first_date_br(F.try_element_at(card["fields"], F.lit("h5")))
     resolved = p.select("snapshot_id", "url", src.alias("src"), day.alias("day"))

@@ -96,7 +96,7 @@ def zip_topics_values(snapshots: DataFrame) -> DataFrame:
     n = F.least(F.size("t"), F.size("pairs"))
     zipped = F.transform(
         F.slice("pairs", 1, n),
-        lambda pr: F.struct(pr["pos"].alias("pos"), F.element_at("t", pr["pos"]).alias("topic"), pr["v1"].alias("v1"), pr["v2"].alias("v2")),
+        lambda pr: F.struct(pr["pos"].alias("pos"), F.try_element_at("t", pr["pos"]).alias("topic"), pr["v1"].alias("v1"), pr["v2"].alias("v2")),
     )
     return p.select("snapshot_id", F.explode(F.when(n > 0, zipped)).alias("z")).select(
         "snapshot_id", "z.pos", "z.topic", "z.v1", "z.v2"
@@ -121,8 +121,8 @@ def page_rows(snapshots: DataFrame) -> DataFrame:
         F.transform(
             F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
             lambda k: F.array(
-                F.struct(k.alias("pos"), F.element_at(topics, k).alias("Topics"), y1.alias("year"), F.element_at(values, 2 * k + 1).alias("value")),
-                F.struct(k.alias("pos"), F.element_at(topics, k).alias("Topics"), y2.alias("year"), F.element_at(values, 2 * k + 2).alias("value")),
+                F.struct(k.alias("pos"), F.try_element_at(topics, k).alias("Topics"), y1.alias("year"), F.try_element_at(values, 2 * k + 1).alias("value")),
+                F.struct(k.alias("pos"), F.try_element_at(topics, k).alias("Topics"), y2.alias("year"), F.try_element_at(values, 2 * k + 2).alias("value")),
             ),
         )
     )

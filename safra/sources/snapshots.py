@@ -32,11 +32,22 @@ def usable(snapshots: DataFrame, sources=None, exclude=None) -> DataFrame:
     return snapshots.filter(cond)
 
 
+def parse_partitions(spark) -> int:
+    """How many tasks share the page parsing: every core, at least."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def pages(snapshots: DataFrame, sources=None, exclude=None, keep=()) -> DataFrame:
-    """(snapshot_id, url, text, *keep) of usable snapshots, not yet deduplicated."""
-    return usable(snapshots, sources, exclude).select(
-        "snapshot_id", "url", page_text().alias("text"), *keep
-    )
+    """(snapshot_id, url, text, *keep) of usable snapshots, hash-partitioned by snapshot_id.
+
+    Parsing a page in Python costs far more than moving it, so pages are
+    spread over all tasks whatever the layout of the landed files. Copies of
+    a snapshot land in the same partition, so dropping them after the parse
+    needs no second shuffle.
+    """
+    chosen = usable(snapshots, sources, exclude).select("snapshot_id", "url", page_text().alias("text"), *keep)
+    return chosen.repartition(parse_partitions(snapshots.sparkSession), "snapshot_id")
 
 
 def distinct_snapshots(df: DataFrame) -> DataFrame:
