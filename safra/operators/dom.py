@@ -14,6 +14,7 @@ It is a per-page helper only; Spark schedules and partitions the pages.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -37,6 +38,10 @@ SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes script style template title".split())
 BOLD = frozenset(("b", "strong"))
 _HTML_SPACE = re.compile(r"[ \t\n\f\r]+")
+# Start tags whose insertion closes or implies other elements.
+_SPECIAL_START = (
+    CLOSES_P | HEADINGS | frozenset("html head body li dd dt a td th tr thead tbody tfoot caption colgroup".split())
+) | HEAD_CONTENT
 
 
 class Node:
@@ -75,9 +80,8 @@ class Node:
         return any(n.tag in tags for n in self.iter())
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
         self.html = self.head = self.body = None
@@ -126,6 +130,9 @@ class _TreeBuilder(HTMLParser):
         for key, value in attr_list:
             if key not in attrs:
                 attrs[key] = "" if value is None else value
+        if self.body is not None and tag not in _SPECIAL_START:
+            self._append(tag, attrs)
+            return
         if tag == "html":
             if self.html is None:
                 self.html = self._append("html", attrs)
@@ -228,16 +235,103 @@ class _TreeBuilder(HTMLParser):
             parent.children.append(data)
 
 
+# One token of markup: comment, doctype or processing instruction, end tag, start tag.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|</([A-Za-z][^\s/>]*)[^>]*>"
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+)))?""")
+_RAW_TEXT = ("script", "style")
+
+
+def _attributes(text: str):
+    out = []
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if m.group(2) is not None:
+            value = m.group(2)
+        elif m.group(3) is not None:
+            value = m.group(3)
+        else:
+            value = m.group(4)
+        out.append((name, None if value is None else unescape(value)))
+    return out
+
+
 def parse(html: str) -> Node:
-    """Parse a page into its document node."""
+    """Parse a page into its document node (regex tokenizer, faster than the stdlib one)."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    start_tag, end_tag, data = builder.handle_starttag, builder.handle_endtag, builder.handle_data
+    pos, n = 0, len(html)
+    search = _TOKEN.search
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            data(unescape(html[pos:]))
+            break
+        begin = m.start()
+        if begin > pos:
+            text = html[pos:begin]
+            data(unescape(text) if "&" in text else text)
+        pos = m.end()
+        closing, opening, attr_text = m.groups()
+        if closing is not None:
+            end_tag(closing.lower())
+        elif opening is not None:
+            tag = opening.lower()
+            start_tag(tag, _attributes(attr_text) if attr_text and not attr_text.isspace() else ())
+            if tag in _RAW_TEXT:
+                end = re.compile(r"</" + tag + r"[\s/>]", re.I).search(html, pos)
+                stop = end.start() if end else n
+                if stop > pos:
+                    data(html[pos:stop])
+                if end is None:
+                    pos = n
+                else:
+                    close = html.find(">", end.start())
+                    pos = n if close < 0 else close + 1
+                end_tag(tag)
     if builder.html is None:
         builder._ensure_html()
     return builder.root
 
 
+class _StdlibFeed(HTMLParser):
+    """Drives the same tree builder from the standard library tokenizer."""
+
+    def __init__(self, builder):
+        super().__init__(convert_charrefs=True)
+        self.handle_starttag = builder.handle_starttag
+        self.handle_startendtag = builder.handle_startendtag
+        self.handle_endtag = builder.handle_endtag
+        self.handle_data = builder.handle_data
+
+
+def parse_with_stdlib(html: str) -> Node:
+    """The same tree, tokenized by `html.parser` (slower; used to check `parse`)."""
+    builder = _TreeBuilder()
+    feed = _StdlibFeed(builder)
+    feed.feed(html)
+    feed.close()
+    if builder.html is None:
+        builder._ensure_html()
+    return builder.root
+
+
+def dump(node: Node) -> list:
+    """A nested-list form of a tree, for comparing two parses."""
+    out = []
+    for c in node.children:
+        if type(c) is str:
+            out.append(c)
+        else:
+            out.append([c.tag, sorted(c.attrs.items()), dump(c)])
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Lookups
 

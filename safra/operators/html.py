@@ -192,7 +192,7 @@ def _register_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["safra"])
 
 
-def _make_udf(probes: dict):
+def _make_udf(probes: dict, probe_sources: dict | None):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -203,29 +203,61 @@ def _make_udf(probes: dict):
             dom.compile_path(probe.path)  # fail fast on a malformed path
     spark_type = StructType([StructField(name, p.spark_type) for name, p in items])
     arrow_type = to_arrow_type(spark_type)
+    wanted = {name: frozenset(srcs) for name, srcs in (probe_sources or {}).items()}
 
-    def parse_batch(texts: pa.Array, bases: pa.Array) -> pa.Array:
+    def run(texts, bases, sources):
         out = []
-        for text, base in zip(texts.to_pylist(), bases.to_pylist()):
+        for text, base, source in zip(texts, bases, sources):
             if text is None:
                 out.append(None)
                 continue
             try:
                 doc = dom.parse(text)
-                out.append({name: probe.extract(doc, base) for name, probe in items})
+                out.append(
+                    {
+                        name: probe.extract(doc, base)
+                        for name, probe in items
+                        if name not in wanted or source in wanted[name]
+                    }
+                )
             except Exception:
                 # One broken page gives a null result; it never fails the job.
                 out.append(None)
         return pa.array(out, type=arrow_type)
 
-    # Spark reads the UDF kind from real (not postponed) annotations.
-    parse_batch.__annotations__ = {"texts": pa.Array, "bases": pa.Array, "return": pa.Array}
-    return F.arrow_udf(parse_batch, spark_type)
+    if probe_sources is None:
+
+        def parse_batch(texts: pa.Array, bases: pa.Array) -> pa.Array:
+            n = len(texts)
+            return run(texts.to_pylist(), bases.to_pylist(), [None] * n)
+
+        parse_batch.__annotations__ = {"texts": pa.Array, "bases": pa.Array, "return": pa.Array}
+        return F.arrow_udf(parse_batch, spark_type)
 
+    def parse_batch_by_source(texts: pa.Array, bases: pa.Array, sources: pa.Array) -> pa.Array:
+        return run(texts.to_pylist(), bases.to_pylist(), sources.to_pylist())
 
-def parse_html(text: Column, base_url: Column, probes: dict) -> Column:
-    """Struct with one field per probe, from one parse of each page."""
-    return _make_udf(probes)(text, base_url)
+    # Spark reads the UDF kind from real (not postponed) annotations.
+    parse_batch_by_source.__annotations__ = {
+        "texts": pa.Array,
+        "bases": pa.Array,
+        "sources": pa.Array,
+        "return": pa.Array,
+    }
+    return F.arrow_udf(parse_batch_by_source, spark_type)
+
+
+def parse_html(text: Column, base_url: Column, probes: dict, source: Column | None = None,
+               probe_sources: dict | None = None) -> Column:
+    """Struct with one field per probe, from one parse of each page.
+
+    With `source` and `probe_sources` (probe name -> sources), a probe is
+    evaluated only on pages of its sources and is null on the others, so
+    pages of several sources share one scan and one parse.
+    """
+    if probe_sources is None:
+        return _make_udf(probes, None)(text, base_url)
+    return _make_udf(probes, probe_sources)(text, base_url, source)
 
 
 # ---------------------------------------------------------------------------

@@ -26,33 +26,64 @@ PROXY_RATE_LINK = r"/wp-content/uploads/proxy-funds-rate-data\.xlsx\?[0-9]+"
 TREASURY_CLASS = "td-download-docs-card anual"
 MINUTES_PATH = "#publicacao/div[1]/div/div/div/div[1]/div[2]/download/div/div/a"
 FUEL_CARD_PATH = "#page/article/div/div/div/div/div/div[1]/a"
-MANIFEST_COLUMNS = ("snapshot_id", "pos", "url", "file_name")
-MANIFEST_TYPE = "array<struct<pos:int,url:string,file_name:string>>"
 
 
-def _parsed(snapshots: DataFrame, source: str, probes: dict) -> DataFrame:
-    pages = S.pages(snapshots, sources=[source], keep=("fetched_at",))
-    parsed = pages.select(
-        "snapshot_id", "url", "fetched_at", parse_html(F.col("text"), F.col("url"), probes).alias("doc")
-    )
+# What each file page needs from its parse.
+PROBES = {
+    "employment": {"titles": Elements(tag="h2", cls="outstanding-title", class_mode="token")},
+    "household_debt": {
+        "debt_links": Elements(tag="a", cls="download", class_mode="token", require_attr="href", resolve="href")
+    },
+    "proxy_rate": {"proxy_links": Elements(tag="a", require_attr="href")},
+    "treasury": {
+        "treasury_links": Elements(tag="a", cls=TREASURY_CLASS, class_mode="exact", require_attr="href", resolve="href")
+    },
+    "policy_minutes": {"minutes_links": Elements(path=MINUTES_PATH, tag="a", require_attr="href", resolve="href")},
+    "fuel_parity": {"cards": Elements(path=FUEL_CARD_PATH, fields=(("src", "img", "src"), ("h5", "div/h5", None)))},
+}
+
+
+def parsed_file_pages(snapshots: DataFrame, sources) -> DataFrame:
+    """One row per distinct page of the given file sources, from a single scan and parse.
+
+    Each page evaluates only its own source's probes.
+    """
+    probes, probe_sources = {}, {}
+    for src in sources:
+        for name, probe in PROBES[src].items():
+            probes[name] = probe
+            probe_sources[name] = [src]
+    pages = S.pages(snapshots, sources=list(sources), keep=("fetched_at", "source"))
+    doc = parse_html(F.col("text"), F.col("url"), probes, F.col("source"), probe_sources)
+    parsed = pages.select("snapshot_id", "url", "source", "fetched_at", doc.alias("doc"))
     return S.distinct_snapshots(parsed)
 
 
-def _one(df: DataFrame, url: Column, file_name: Column) -> DataFrame:
-    out = df.select("snapshot_id", F.lit(1).alias("pos"), url.alias("url"), file_name.alias("file_name"))
-    return out.filter(F.col("url").isNotNull() & F.col("file_name").isNotNull())
+ROWS_TYPE = "array<struct<pos:int,url:string,file_name:string>>"
+
+
+def _single(url: Column, file_name: Column) -> Column:
+    """A manifest of one row (pos 1), empty when the url or name is missing."""
+    row = F.struct(F.lit(1).alias("pos"), url.alias("url"), file_name.alias("file_name"))
+    return F.when(url.isNotNull() & file_name.isNotNull(), F.array(row)).otherwise(F.array().cast(ROWS_TYPE))
+
+
+def _manifest(parsed: DataFrame, rows: Column) -> DataFrame:
+    return parsed.select("snapshot_id", F.inline(rows)).select("snapshot_id", "pos", "url", "file_name")
 
 
 # -- E7 employment ------------------------------------------------------------
 
 
+def _first_title() -> Column:
+    return F.try_element_at("doc.titles", F.lit(1))["text"]
+
+
 def first_outstanding_title(snapshots: DataFrame) -> DataFrame:
     """L1 + H3: first `h2.outstanding-title` of each employment page and how many there are."""
-    p = _parsed(snapshots, "employment", {"titles": Elements(tag="h2", cls="outstanding-title", class_mode="token")})
+    p = parsed_file_pages(snapshots, ["employment"])
     return p.filter(F.size("doc.titles") > 0).select(
-        "snapshot_id",
-        F.try_element_at("doc.titles", F.lit(1))["text"].alias("title"),
-        F.size("doc.titles").cast("int").alias("n_titles"),
+        "snapshot_id", _first_title().alias("title"), F.size("doc.titles").cast("int").alias("n_titles")
     )
 
 
@@ -63,99 +94,125 @@ def parse_period(snapshots: DataFrame) -> DataFrame:
     return t.select("snapshot_id", "title", year.alias("year"), month.alias("month"))
 
 
-def employment_workbooks(snapshots: DataFrame, url_template: str = EMPLOYMENT_WORKBOOK_URL) -> DataFrame:
+def employment_rows(url_template: str = EMPLOYMENT_WORKBOOK_URL) -> Column:
     """E7: the monthly workbook named by the headline's period, as `{yyyy}{MM}_caged.xlsx`."""
-    p = parse_period(snapshots).filter(F.col("year").isNotNull() & F.col("month").isNotNull())
-    yyyy = F.col("year").cast("string")
-    mm = F.lpad(F.col("month").cast("string"), 2, "0")
-    return _one(p, T.fill_template(url_template, yyyy, yyyy, mm), F.concat(yyyy, mm, F.lit("_caged.xlsx")))
+    year, month = T.parse_period_pt(_first_title())
+    yyyy = year.cast("string")
+    mm = F.lpad(month.cast("string"), 2, "0")
+    ok = year.isNotNull() & month.isNotNull()
+    url = F.when(ok, T.fill_template(url_template, yyyy, yyyy, mm))
+    return _single(url, F.when(ok, F.concat(yyyy, mm, F.lit("_caged.xlsx"))))
 
 
 # -- E8 household debt ------------------------------------------------------
 
 
-def household_debt_workbooks(snapshots: DataFrame) -> DataFrame:
+def household_debt_rows() -> Column:
     """E8: the first `a.download` link, `peic_link_download_` renamed to `peic_`."""
-    probe = Elements(tag="a", cls="download", class_mode="token", require_attr="href", resolve="href")
-    p = _parsed(snapshots, "household_debt", {"links": probe}).filter(F.size("doc.links") > 0)
-    url = F.try_element_at("doc.links", F.lit(1))["url"]
-    return _one(p, url, F.replace(T.last_segment(url), F.lit("peic_link_download_"), F.lit("peic_")))
+    url = F.try_element_at("doc.debt_links", F.lit(1))["url"]
+    return _single(url, F.replace(T.last_segment(url), F.lit("peic_link_download_"), F.lit("peic_")))
 
 
 # -- E9 proxy funds rate ------------------------------------------------------
 
 
-def proxy_rate_workbooks(snapshots: DataFrame) -> DataFrame:
-    """E9: first link matching the versioned workbook, joined to the page origin."""
-    p = _parsed(snapshots, "proxy_rate", {"links": Elements(tag="a", require_attr="href")})
-    hits = F.filter("doc.links", lambda e: e["attrs"]["href"].rlike(PROXY_RATE_LINK))
-    first = p.filter(F.size(hits) > 0).select("snapshot_id", "url", F.try_element_at(hits, F.lit(1))["attrs"]["href"].alias("href"))
-    url = T.join_origin(F.col("url"), F.col("href"))
-    return _one(first, url, F.substring_index(F.substring_index(url, "?", 1), "/", -1))
+def proxy_rate_rows() -> Column:
+    """E9: first link matching the versioned workbook, joined to the page origin, named without its query."""
+    hits = F.filter("doc.proxy_links", lambda e: e["attrs"]["href"].rlike(PROXY_RATE_LINK))
+    href = F.try_element_at(hits, F.lit(1))["attrs"]["href"]
+    url = F.when(href.isNotNull(), T.join_origin(F.col("url"), href))
+    return _single(url, F.substring_index(F.substring_index(url, "?", 1), "/", -1))
 
 
 # -- E10 treasury -------------------------------------------------------------
 
 
-def treasury_workbooks(snapshots: DataFrame) -> DataFrame:
+def treasury_rows() -> Column:
     """E10: every annual card link except the first two, renumbered from 1."""
-    probe = Elements(tag="a", cls=TREASURY_CLASS, class_mode="exact", require_attr="href", resolve="href")
-    p = _parsed(snapshots, "treasury", {"links": probe})
-    rest = F.slice("doc.links", 3, 1 << 20)
-    exploded = p.filter(F.size("doc.links") > 2).select("snapshot_id", F.posexplode(rest).alias("i", "e"))
-    return exploded.select(
-        "snapshot_id",
-        (F.col("i") + 1).cast("int").alias("pos"),
-        F.col("e.url").alias("url"),
-        T.last_segment(F.col("e.url")).alias("file_name"),
+    rest = F.slice(F.coalesce(F.col("doc.treasury_links"), F.array()), 3, 1 << 20)
+    return F.transform(
+        rest,
+        lambda e, i: F.struct(
+            (i + 1).cast("int").alias("pos"), e["url"].alias("url"), T.last_segment(e["url"]).alias("file_name")
+        ),
     )
 
 
 # -- E11 policy minutes ---------------------------------------------------------
 
 
-def policy_minutes(snapshots: DataFrame) -> DataFrame:
+def policy_minutes_rows() -> Column:
     """E11: the PDF linked at the minutes page's download path."""
-    probe = Elements(path=MINUTES_PATH, tag="a", require_attr="href", resolve="href")
-    p = _parsed(snapshots, "policy_minutes", {"links": probe}).filter(F.size("doc.links") > 0)
-    url = F.try_element_at("doc.links", F.lit(1))["url"]
-    return _one(p, url, T.last_segment(url))
+    url = F.try_element_at("doc.minutes_links", F.lit(1))["url"]
+    return _single(url, T.last_segment(url))
 
 
 # -- E12 fuel parity ----------------------------------------------------------
 
 
-def fuel_parity_images(snapshots: DataFrame) -> DataFrame:
+def fuel_parity_rows() -> Column:
     """E12: the latest report card's image, named by the report date as `{yyyyMMdd}_abicom.png`."""
-    probe = Elements(path=FUEL_CARD_PATH, fields=(("src", "img", "src"), ("h5", "div/h5", None)))
-    p = _parsed(snapshots, "fuel_parity", {"cards": probe}).filter(F.size("doc.cards") > 0)
     card = F.try_element_at("doc.cards", F.lit(1))
     src = F.try_element_at(card["fields"], F.lit("src_url"))
     day = T.first_date_br(F.try_element_at(card["fields"], F.lit("h5")))
-    resolved = p.select("snapshot_id", "url", src.alias("src"), day.alias("day"))
-    return _one(
-        resolved.filter(F.col("src").isNotNull() & F.col("day").isNotNull()),
-        F.col("src"),
-        F.concat(T.format_date(F.col("day"), "compact"), F.lit("_abicom.png")),
-    )
+    name = F.when(day.isNotNull(), F.concat(T.format_date(day, "compact"), F.lit("_abicom.png")))
+    return _single(src, name)
 
 
 # -- all manifests, downloads -------------------------------------------------
 
-MANIFESTS = {
-    "employment": employment_workbooks,
-    "household_debt": household_debt_workbooks,
-    "proxy_rate": proxy_rate_workbooks,
-    "treasury": treasury_workbooks,
-    "policy_minutes": policy_minutes,
-    "fuel_parity": fuel_parity_images,
+MANIFEST_ROWS = {
+    "employment": employment_rows,
+    "household_debt": household_debt_rows,
+    "proxy_rate": proxy_rate_rows,
+    "treasury": treasury_rows,
+    "policy_minutes": policy_minutes_rows,
+    "fuel_parity": fuel_parity_rows,
 }
 
 
+def manifest_of(snapshots: DataFrame, source: str) -> DataFrame:
+    """The manifest of one file source."""
+    return _manifest(parsed_file_pages(snapshots, [source]), MANIFEST_ROWS[source]())
+
+
+def employment_workbooks(snapshots: DataFrame) -> DataFrame:
+    return manifest_of(snapshots, "employment")
+
+
+def household_debt_workbooks(snapshots: DataFrame) -> DataFrame:
+    return manifest_of(snapshots, "household_debt")
+
+
+def proxy_rate_workbooks(snapshots: DataFrame) -> DataFrame:
+    return manifest_of(snapshots, "proxy_rate")
+
+
+def treasury_workbooks(snapshots: DataFrame) -> DataFrame:
+    return manifest_of(snapshots, "treasury")
+
+
+def policy_minutes(snapshots: DataFrame) -> DataFrame:
+    return manifest_of(snapshots, "policy_minutes")
+
+
+def fuel_parity_images(snapshots: DataFrame) -> DataFrame:
+    return manifest_of(snapshots, "fuel_parity")
+
+
 def asset_manifest(snapshots: DataFrame) -> DataFrame:
-    """All six manifests in one table, tagged by source; nothing deduplicated."""
-    parts = [fn(snapshots).select("snapshot_id", F.lit(src).alias("source"), "pos", "url", "file_name") for src, fn in MANIFESTS.items()]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """All six manifests in one table, tagged by source; nothing deduplicated.
+
+    The six file sources share one scan and one parse: each page's manifest
+    rows come from its own source's expression, chosen per row.
+    """
+    parsed = parsed_file_pages(snapshots, list(MANIFEST_ROWS))
+    choose = None
+    for src, rows in MANIFEST_ROWS.items():
+        cond = F.col("source") == src
+        choose = F.when(cond, rows()) if choose is None else choose.when(cond, rows())
+    out = parsed.select("snapshot_id", "source", F.inline(choose.otherwise(F.array().cast(ROWS_TYPE))))
+    return out.select("snapshot_id", "source", "pos", "url", "file_name")
 
 
 def last_attempts(downloads: DataFrame) -> DataFrame:

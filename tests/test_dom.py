@@ -72,3 +72,33 @@ def test_resolve_references():
     assert dom.resolve(base, "../f.pdf") == "https://host.test/a/f.pdf"
     assert dom.resolve(base, "https://other.test/x") == "https://other.test/x"
     assert dom.resolve(base, "f.png") == "https://host.test/a/b/f.png"
+
+
+def _elements(doc):
+    return [(n.tag, sorted(n.attrs.items()), "" if n.tag in ("script", "style") else n.text()) for n in doc.iter()]
+
+
+def test_fast_tokenizer_builds_the_stdlib_tree_on_real_pages(data_dir):
+    import pyarrow.parquet as pq
+
+    for folder in ("sf0.01", "odd"):
+        rows = pq.read_table(f"{data_dir}/{folder}/snapshots.parquet", columns=["source", "content", "body"]).to_pylist()
+        for r in rows:
+            if r["content"] is None or r["source"] in ("pmi", "reservoir_levels"):
+                continue
+            text = r["body"] if r["body"] is not None else r["content"].decode("latin-1")
+            assert _elements(dom.parse(text)) == _elements(dom.parse_with_stdlib(text))
+
+
+def test_fast_tokenizer_edge_cases():
+    html = (
+        "<!DOCTYPE html><HTML><Body><!-- <p>hidden</p> --><p class=a id='b' data-x=\"1 > 2\">x &lt; y &amp; z</p>"
+        "<script>if (a<b) { x = '</p>'; }</script><p>1 < 2</p><br/><img src=a.png alt>"
+    )
+    doc = dom.parse(html)
+    ps = [n for n in doc.iter() if n.tag == "p"]
+    assert [p.text() for p in ps] == ["x < y & z", "1 < 2"]
+    assert ps[0].attrs == {"class": "a", "id": "b", "data-x": "1 > 2"}
+    img = next(n for n in doc.iter() if n.tag == "img")
+    assert img.attrs == {"src": "a.png", "alt": ""}
+    assert _elements(doc) == _elements(dom.parse_with_stdlib(html))
