@@ -179,6 +179,38 @@ def history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def history_csv_lines(rows: DataFrame) -> DataFrame:
+    """Lines of the projection history CSV: `Data;Topics;years...`, one line per (Data, Topics).
+
+    The year columns are the distinct years present (a handful).
+    """
+    years = sorted(r["year"] for r in rows.select("year").distinct().collect() if r["year"] is not None)
+    wide = rows.groupBy("Data", "Topics").agg(
+        *[F.max(F.when(F.col("year") == y, F.col("value"))).alias(str(y)) for y in years],
+        F.min("line_no").alias("_first"),
+    )
+
+    def quote(c):
+        return F.when(c.contains(";") | c.contains('"'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+
+    line = F.concat_ws(
+        ";",
+        T.format_date(F.col("Data"), "iso"),
+        quote(F.col("Topics")),
+        *[F.coalesce(F.col(str(y)), F.lit("")) for y in years],
+    )
+    header = ";".join(["Data", "Topics", *[str(y) for y in years]])
+    body = wide.select(F.col("_first").isNull().alias("_new"), "_first", "Data", "Topics", line.alias("line"))
+    head = rows.sparkSession.createDataFrame([(False, -1, None, None, header)], body.schema)
+    return head.unionByName(body)
+
+
+def write_history_csv(rows: DataFrame, path: str) -> None:
+    """Rewrite the projection history as one `;` CSV, stored lines first, new publications after."""
+    lines = history_csv_lines(rows).coalesce(1).sortWithinPartitions("_new", "_first", "Data", "Topics")
+    lines.select("line").write.mode("overwrite").text(path)
+
+
 def write_by_publication(df: DataFrame, path: str) -> None:
     """One `;` CSV per publication date (folder `Data=yyyy-MM-dd`); a rerun replaces that date only."""
     (

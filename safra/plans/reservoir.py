@@ -146,29 +146,25 @@ def csv_export(snapshots: DataFrame) -> DataFrame:
     return csv_lines(reservoir_daily(snapshots))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write numbered lines as one text file, in line order.
+def write_history_csv(rows: DataFrame, path: str) -> None:
+    """Rewrite the history as a `;` CSV: header, stored lines in order, then new dates.
 
-    The file is one row per calendar day, so a single writer task is bounded.
+    Levels are written as two decimals and '%'. The history is one line per
+    day, so the single output file is bounded by the calendar.
     """
-    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
-
-
-def union_with_history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """U1: stored history rows plus every extracted row, nothing removed."""
-    old = H.read_reservoir_history(lines).withColumn("snapshot_id", F.lit(None).cast("long"))
-    new = reservoir_levels(snapshots).withColumn("line_no", F.lit(None).cast("long"))
-    cols = ["data", *LEVELS, "line_no", "snapshot_id"]
-    return union_history(old.select(*cols), new.select(*cols))
-
+    def level(c):
+        return F.coalesce(T.format_percent(F.col(c)), F.lit(""))
 
-def history_append(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """S6 with keys: stored lines kept, dates not yet stored added once (idempotent)."""
-    old = H.read_reservoir_history(lines).withColumn("snapshot_id", F.lit(None).cast("long"))
-    daily = reservoir_daily(snapshots)
-    fresh = daily.join(old.select("data").distinct(), "data", "left_anti").withColumn("line_no", F.lit(None).cast("long"))
-    cols = ["data", *LEVELS, "line_no", "snapshot_id"]
-    return old.select(*cols).unionByName(fresh.select(*cols))
+    body = rows.select(
+        F.lit(1).alias("_part"),
+        F.col("line_no").isNull().alias("_new"),
+        "line_no",
+        "data",
+        F.concat_ws(";", T.format_date(F.col("data"), "br"), *[level(c) for c in LEVELS]).alias("line"),
+    )
+    header = rows.sparkSession.createDataFrame([(0, False, None, None, CSV_HEADER)], body.schema)
+    lines = header.unionByName(body).coalesce(1).sortWithinPartitions("_part", "_new", "line_no", "data")
+    lines.select("line").write.mode("overwrite").text(path)
 
 
 # Statement of the history reader in DuckDB SQL over history_lines, used by

@@ -100,16 +100,14 @@ def snapshot_landing(snapshots: DataFrame) -> DataFrame:
 def land_snapshots(snapshots: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write the deduplicated snapshots (all columns) and the unusable ones with a reason.
 
-    Copies are co-located by one shuffle on snapshot_id; both outputs are
-    written from that single deduplicated result.
+    Copies are co-located by one shuffle on snapshot_id. The table is written
+    partitioned by source, so each pipeline's scan reads only its source's
+    folder; the quarantine is derived from the written table, not recomputed.
     """
-    deduped = distinct_snapshots(snapshots).withColumn("reason", landing_reason())
-    deduped.drop("reason").write.mode("overwrite").parquet(table_path)
-    spark = snapshots.sparkSession
-    landed = spark.read.parquet(table_path)
-    landed.withColumn("reason", landing_reason()).filter(F.col("reason").isNotNull()).write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
+    distinct_snapshots(snapshots).write.mode("overwrite").partitionBy("source").parquet(table_path)
+    landed = snapshots.sparkSession.read.parquet(table_path)
+    bad = landed.withColumn("reason", landing_reason()).filter(F.col("reason").isNotNull())
+    bad.write.mode("overwrite").parquet(quarantine_path)
 
 
 def decode_bodies(snapshots: DataFrame) -> DataFrame:
