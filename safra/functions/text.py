@@ -138,7 +138,7 @@ def parse_decimal_comma(text) -> Column:
 def parse_decimal_br(text) -> Column:
     """Number with '.' thousands separators and a decimal comma (`10.234,5`), optional '-'."""
     t = F.translate(F.replace(strip_space(text), F.lit("."), F.lit("")), ",", ".")
-    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
 
 
 def latest_revision(text) -> Column:

@@ -357,6 +357,7 @@ def by_tag_class(doc: Node, tag: str | None, cls: str | None, mode: str = "auto"
     ]
 
 
+_ABSOLUTE_HTTP = re.compile(r"^https?://", re.I)
 _STEP = re.compile(r"^([^\[\]]+)(?:\[(\d+)\])?$")
 
 
@@ -405,7 +406,7 @@ def resolve(base: str | None, href: str | None) -> str | None:
     """RFC 3986 reference resolution of `href` against `base`."""
     if href is None:
         return None
-    if not base:
+    if not base or _ABSOLUTE_HTTP.match(href):
         return href
     try:
         return urljoin(base, href)
