@@ -247,6 +247,20 @@ def _make_udf(probes: dict, probe_sources: dict | None):
     return F.arrow_udf(parse_batch_by_source, spark_type)
 
 
+_UDFS: dict = {}
+
+
+def _udf_for(probes: dict, probe_sources: dict | None):
+    """One UDF per distinct probe set, so equal requests give equal plans (and can share a cache)."""
+    key = (
+        tuple(probes.items()),
+        None if probe_sources is None else tuple((k, tuple(v)) for k, v in sorted(probe_sources.items())),
+    )
+    if key not in _UDFS:
+        _UDFS[key] = _make_udf(probes, probe_sources)
+    return _UDFS[key]
+
+
 def parse_html(text: Column, base_url: Column, probes: dict, source: Column | None = None,
                probe_sources: dict | None = None) -> Column:
     """Struct with one field per probe, from one parse of each page.
@@ -256,8 +270,8 @@ def parse_html(text: Column, base_url: Column, probes: dict, source: Column | No
     pages of several sources share one scan and one parse.
     """
     if probe_sources is None:
-        return _make_udf(probes, None)(text, base_url)
-    return _make_udf(probes, probe_sources)(text, base_url, source)
+        return _udf_for(probes, None)(text, base_url)
+    return _udf_for(probes, probe_sources)(text, base_url, source)
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +46,37 @@ def outputs(snapshots: DataFrame, downloads: DataFrame, lines: DataFrame, patche
     }
 
 
+def parsed_inputs(snapshots: DataFrame) -> list:
+    """The parsed pages and feeds each source's outputs are derived from."""
+    return [
+        OI.parsed_pages(snapshots),
+        I.parsed_pages(snapshots),
+        PR.parsed_pages(snapshots),
+        A.parsed_file_pages(snapshots, list(A.MANIFEST_ROWS)),
+        R.feeds(snapshots),
+        P.feeds(snapshots),
+    ]
+
+
 def rebuild(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Write every output under `out_root` (overwrite) and return (table, n_rows) read back."""
+    """Write every output under `out_root` (overwrite) and return (table, n_rows) read back.
+
+    Each source's pages are parsed once: the parsed rows are persisted
+    (memory, spilling to disk) while all outputs derived from them are
+    written, then released. A lost executor only means recomputing its
+    partitions from the snapshots.
+    """
     snaps = tables.snapshots(spark, root)
-    built = outputs(
-        snaps, tables.downloads(spark, root), tables.history_lines(spark, root), tables.cell_patches(spark, root)
-    )
-    for name, df in built.items():
-        df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    shared = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in parsed_inputs(snaps)]
+    try:
+        built = outputs(
+            snaps, tables.downloads(spark, root), tables.history_lines(spark, root), tables.cell_patches(spark, root)
+        )
+        for name, df in built.items():
+            df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    finally:
+        for df in shared:
+            df.unpersist()
     counts = [
         spark.read.parquet(f"{out_root}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table"), "n_rows"
