@@ -11,7 +11,7 @@ is the one that drops snapshots landed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safra.functions import text as T
@@ -215,6 +215,30 @@ def csv_export(snapshots: DataFrame) -> DataFrame:
     return pt.select("snapshot_id", F.inline(lines))
 
 
+def net_positions(snapshots: DataFrame) -> DataFrame:
+    """Net position (buy minus sell) of each participant type per publication, and its change.
+
+    Rows come from the latest page of each publication date, Total excluded.
+    Each participant's window holds one row per publication date, so it is
+    bounded by the calendar, not by the number of fetched pages.
+    """
+    pub = open_interest_by_publication(snapshots).filter(F.col("participante") != "Total")
+    net = pub.withColumn("net", F.col("Compra") - F.col("Venda"))
+    w = Window.partitionBy("participante").orderBy("data", "pos")
+    prev = net.withColumn("previous_data", F.lag("data").over(w)).withColumn("previous_net", F.lag("net").over(w))
+    return prev.select(
+        "data",
+        "pos",
+        "participante",
+        "Compra",
+        "Venda",
+        "net",
+        "previous_data",
+        "previous_net",
+        (F.col("net") - F.col("previous_net")).alias("net_change"),
+    )
+
+
 def write_csv_per_snapshot(lines: DataFrame, path: str) -> None:
     """Write one `;` CSV file per snapshot (folder `snapshot_id=N`), lines in order."""
     (
@@ -264,3 +288,7 @@ def query_open_interest_by_publication(spark: SparkSession, root: str) -> DataFr
 
 def query_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return csv_export(read_snapshots(spark, root))
+
+
+def query_net_positions(spark: SparkSession, root: str) -> DataFrame:
+    return net_positions(read_snapshots(spark, root))

@@ -114,6 +114,23 @@ def reservoir_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def reservoir_monthly(snapshots: DataFrame) -> DataFrame:
+    """Monthly summary of each subsystem's daily level: days with a level, mean, minimum and maximum."""
+    daily = reservoir_daily(snapshots)
+    long = daily.select(
+        F.trunc("data", "month").alias("month"),
+        F.explode(
+            F.array(*[F.struct(F.lit(lbl).alias("subsystem"), F.col(c).alias("level")) for c, lbl in zip(LEVELS, H.RESERVOIR_LABELS)])
+        ).alias("s"),
+    )
+    return long.groupBy("month", F.col("s.subsystem").alias("subsystem")).agg(
+        F.count("s.level").alias("n_days"),
+        F.avg("s.level").alias("mean_level"),
+        F.min("s.level").alias("min_level"),
+        F.max("s.level").alias("max_level"),
+    )
+
+
 def format_dates(snapshots: DataFrame) -> DataFrame:
     """each date in the file-name, index and CSV styles."""
     d = reservoir_daily(snapshots).select("data")
@@ -248,3 +265,7 @@ def query_union_history(spark: SparkSession, root: str) -> DataFrame:
 
 def query_history_append(spark: SparkSession, root: str) -> DataFrame:
     return history_append(read_snapshots(spark, root), read_lines(spark, root))
+
+
+def query_reservoir_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reservoir_monthly(read_snapshots(spark, root))

@@ -70,3 +70,46 @@ def test_treasury_link_counts(spark, data_dir, folder):
     counts = brute.count_per_page(root, {"treasury"}, r'<a class="td-download-docs-card anual" href=')
     want = {k: v - 2 for k, v in counts.items() if v > 2}
     assert _per_snapshot(assets.query_treasury_workbooks(spark, root)) == Counter(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_net_positions_from_publications(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    pub = [r for r in open_interest.query_open_interest_by_publication(spark, root).collect() if r.participante != "Total"]
+    by_label = {}
+    for r in sorted(pub, key=lambda r: (r.data, r.pos)):
+        by_label.setdefault(r.participante, []).append(r)
+    want = Counter()
+    for rows in by_label.values():
+        prev = None
+        for r in rows:
+            net = None if r.Compra is None or r.Venda is None else r.Compra - r.Venda
+            pnet = None if prev is None else prev[1]
+            change = None if net is None or pnet is None else net - pnet
+            want[(r.data, r.pos, r.participante, net, None if prev is None else prev[0], pnet, change)] += 1
+            prev = (r.data, net)
+    got = Counter(
+        (r.data, r.pos, r.participante, r.net, r.previous_data, r.previous_net, r.net_change)
+        for r in open_interest.query_net_positions(spark, root).collect()
+    )
+    assert got == want and sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reservoir_monthly_from_daily(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    daily = reservoir.query_reservoir_daily(spark, root).collect()
+    cols = {"sudeste/centro-oeste": "sudeste_centro_oeste", "sul": "sul", "nordeste": "nordeste", "norte": "norte"}
+    groups = {}
+    for r in daily:
+        for label, c in cols.items():
+            groups.setdefault((r.data.replace(day=1), label), []).append(r[c])
+    want = {}
+    for key, values in groups.items():
+        vals = [v for v in values if v is not None]
+        want[key] = (len(vals), round(sum(vals) / len(vals), 9) if vals else None, min(vals, default=None), max(vals, default=None))
+    got = {
+        (r.month, r.subsystem): (r.n_days, None if r.mean_level is None else round(r.mean_level, 9), r.min_level, r.max_level)
+        for r in reservoir.query_reservoir_monthly(spark, root).collect()
+    }
+    assert got == want and got
