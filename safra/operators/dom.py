@@ -37,6 +37,8 @@ TABLE_TAGS = frozenset("table caption colgroup thead tbody tfoot tr td th".split
 SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes script style template title".split())
 BOLD = frozenset(("b", "strong"))
+# Elements a browser lays out as blocks (each starts and ends a line of rendered text).
+BLOCKS = CLOSES_P | frozenset("tr td th caption tbody thead tfoot table li".split())
 _HTML_SPACE = re.compile(r"[ \t\n\f\r]+")
 # Start tags whose insertion closes or implies other elements.
 _SPECIAL_START = (
@@ -76,6 +78,40 @@ class Node:
             yield node
             todo.extend(reversed(node.elements()))
 
+    def rendered_text(self) -> str:
+        """Text as a browser renders it: a line break at `<br>` and around block elements.
+
+        Runs of white space inside a line collapse to one space; empty lines
+        are dropped; script and style text is not shown.
+        """
+        lines, current = [], []
+
+        def flush():
+            line = " ".join("".join(current).split())
+            if line:
+                lines.append(line)
+            current.clear()
+
+        todo = [self]
+        while todo:
+            node = todo.pop()
+            if node is None:
+                flush()
+            elif type(node) is str:
+                current.append(node)
+            elif node.tag == "br":
+                flush()
+            elif node.tag in ("script", "style"):
+                continue
+            elif node.tag in BLOCKS and node is not self:
+                flush()
+                todo.append(None)
+                todo.extend(reversed(node.children))
+            else:
+                todo.extend(reversed(node.children))
+        flush()
+        return "\n".join(lines)
+
     def has_descendant(self, tags) -> bool:
         return any(n.tag in tags for n in self.iter())
 

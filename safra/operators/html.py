@@ -14,7 +14,6 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +29,7 @@ from pyspark.sql.types import (
 )
 
 from safra.operators import dom
+from safra.shipping import ship_by_value
 
 ELEMENT_TYPE = StructType(
     [
@@ -76,6 +76,8 @@ class Elements:
     `path`: `#id/step/step[n]` or `/html/body/...`; a step without `[n]`
     takes every same-name child, `[n]` the n-th (from 1).
     `resolve`: attribute whose value is resolved against the page URL into `url`.
+    `mode`: `raw` (descendant text, trimmed) or `rendered` (line breaks at
+    `<br>` and block elements, as a browser shows it).
     `fields`: (name, relative path, attribute or None for text) read from the
     first element at the relative path below each match; an attribute field
     `name` also gives `name_url`, its value resolved against the page URL.
@@ -88,6 +90,7 @@ class Elements:
     require_attr: str | None = None
     resolve: str | None = None
     fields: tuple = ()
+    mode: str = "raw"
 
     spark_type = ArrayType(ELEMENT_TYPE)
 
@@ -122,7 +125,7 @@ class Elements:
                             fields.append((name + "_url", dom.resolve(base_url, value)))
             out.append(
                 {
-                    "text": n.text().strip(),
+                    "text": n.rendered_text() if self.mode == "rendered" else n.text().strip(),
                     "attrs": list(n.attrs.items()),
                     "url": dom.resolve(base_url, n.attrs.get(self.resolve)) if self.resolve else None,
                     "fields": fields,
@@ -185,18 +188,11 @@ class RowTokens:
         return rows
 
 
-def _register_by_value() -> None:
-    # Executors need not have this package installed: ship its code with the UDF.
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules["safra"])
-
-
 def _make_udf(probes: dict, probe_sources: dict | None):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_type
 
-    _register_by_value()
+    ship_by_value()
     items = tuple(probes.items())
     for _, probe in items:
         if isinstance(probe, Elements) and probe.path is not None:

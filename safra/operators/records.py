@@ -1,0 +1,47 @@
+"""JSON records and page-level values as DataFrame operators (S2, J2, A2, P2)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+
+def json_records(df: DataFrame, column: str, element: DataType, path: str | None = None, keep=("snapshot_id",)) -> DataFrame:
+    """S2: one row per element of a JSON array, with its 1-based `pos`.
+
+    The array is the whole document, or the field `path` of a top-level
+    object (as in `{"attr": [...]}`). Bodies that are not such JSON give no
+    rows; a field that does not fit its type is null, the rest of the record
+    is kept.
+    """
+    if path is None:
+        parsed = F.from_json(F.col(column), ArrayType(element))
+    else:
+        parsed = F.from_json(F.col(column), StructType([StructField(path, ArrayType(element))]))[path]
+    rows = df.select(*keep, parsed.alias("_recs")).filter(F.col("_recs").isNotNull())
+    out = rows.select(*keep, F.posexplode("_recs").alias("_i", "_r"))
+    return out.select(*keep, (F.col("_i") + 1).cast("int").alias("pos"), "_r.*")
+
+
+def attach_scalar(df: DataFrame, scalars: DataFrame, key: str = "snapshot_id") -> DataFrame:
+    """J2: put each page's values (one row per key in `scalars`) on every row of that page."""
+    return df.join(scalars, key, "left")
+
+
+def with_total_row(df: DataFrame, key: str, label: str, pos: str, values, total_label: str = "Total") -> DataFrame:
+    """A2: each group's rows followed by a row labelled `total_label` holding the sums of `values`.
+
+    Grouping sets compute the per-row and per-key levels in one aggregation;
+    the total takes position max(pos) + 1 and null when all values are null.
+    """
+    sums = df.groupBy(key).agg(
+        (F.max(pos) + 1).cast("int").alias(pos),
+        *[F.sum(c).alias(c) for c in values],
+    ).select(key, pos, F.lit(total_label).alias(label), *values)
+    return df.select(key, pos, label, *values).unionByName(sums)
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """P2: column names lowercased with spaces removed; other punctuation kept."""
+    return df.toDF(*[c.replace(" ", "").lower() for c in df.columns])

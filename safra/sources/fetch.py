@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from safra.shipping import ship_by_value
 from safra.sources.tables import SNAPSHOTS
 
 FETCHED_SCHEMA = (
@@ -58,6 +59,7 @@ def fetch(targets: DataFrame, transport=http_transport, timeout: float = 10.0, p
     Attempts stop at the first HTTP 200. `pause` seconds separate requests to
     the same host.
     """
+    ship_by_value()
     host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
     work = targets.select(
         "target_id", "source", "url", "headers", F.coalesce(F.col("retries"), F.lit(0)).alias("retries")
@@ -107,3 +109,48 @@ def fetch_and_land(targets: DataFrame, path: str, transport=http_transport, time
     landed = as_snapshots(fetch(targets, transport, timeout))
     landed.write.mode("append").parquet(path)
     return targets.sparkSession.read.schema(SNAPSHOTS).parquet(path)
+
+
+ASSET_SCHEMA = (
+    "snapshot_id bigint, source string, pos int, url string, file_name string, "
+    "requested_at timestamp, status int, content binary"
+)
+
+
+def download_assets(manifest: DataFrame, transport=http_transport, timeout: float = 30.0, retries: int = 1) -> DataFrame:
+    """S7: download every manifest URL; keep the bytes only on HTTP 200.
+
+    Rows are grouped by host like `fetch`, and one failed download gives a
+    row with its status and null content, never a failed job. Write the
+    result before reading it again, so a recomputed task cannot download twice.
+    """
+    ship_by_value()
+    host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
+    work = manifest.select("snapshot_id", "source", "pos", "url", "file_name").repartition(host)
+    names = [f.split()[0] for f in ASSET_SCHEMA.split(", ")]
+
+    def run(batches):
+        import pandas as pd
+
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                for _ in range(1 + max(retries, 0)):
+                    status, content, _ = transport(row.url, {}, timeout)
+                    if status == 200:
+                        break
+                out.append(
+                    {
+                        "snapshot_id": row.snapshot_id,
+                        "source": row.source,
+                        "pos": row.pos,
+                        "url": row.url,
+                        "file_name": row.file_name,
+                        "requested_at": datetime.now(timezone.utc).replace(tzinfo=None),
+                        "status": status,
+                        "content": content if status == 200 else None,
+                    }
+                )
+            yield pd.DataFrame(out, columns=names)
+
+    return work.mapInPandas(run, ASSET_SCHEMA)
