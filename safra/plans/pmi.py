@@ -9,11 +9,12 @@ one candidate per key however many fetches a code has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from safra.functions import text as T
+from safra.operators.tables import previous_long
 from safra.sources import snapshots as S
 from safra.sources.tables import snapshots as read_snapshots
 
@@ -82,23 +83,24 @@ def pmi_by_series(snapshots: DataFrame) -> DataFrame:
 def pmi_revisions(snapshots: DataFrame) -> DataFrame:
     """Value changes of each observation across successive fetches.
 
-    Within one feed a repeated observation keeps its last element. Each
-    (code, date) group has one row per fetch of that code's feed.
+    Within one feed a repeated observation keeps its last element. The
+    previous fetch of an observation is found month by month (a bucketed
+    lag), so a feed fetched any number of times never puts all its fetches
+    of one observation in one task.
     """
     rows = _explode(feeds(snapshots), "snapshot_id", "fetched_at", "code")
     per_fetch = S.latest_by(rows, ["code", "timestamp", "snapshot_id"], ["pos"], ["fetched_at", "actual"])
-    w = Window.partitionBy("code", "timestamp").orderBy("fetched_at", "snapshot_id")
-    with_prev = per_fetch.withColumn("_n", F.row_number().over(w)).withColumn(
-        "previous_actual", F.lag("actual").over(w)
-    )
-    changed = (F.col("_n") == 1) | ~F.col("actual").eqNullSafe(F.col("previous_actual"))
-    return with_prev.filter(changed).select(
-        "code",
-        "timestamp",
-        "snapshot_id",
-        "fetched_at",
+    prev = previous_long(
+        per_fetch,
         "actual",
-        F.when(F.col("_n") > 1, F.col("previous_actual")).alias("previous_actual"),
+        ["code", "timestamp"],
+        ["fetched_at", "snapshot_id"],
+        F.date_trunc("month", F.col("fetched_at")),
+        out="previous_actual",
+    )
+    changed = ~F.col("previous_actual_exists") | ~F.col("actual").eqNullSafe(F.col("previous_actual"))
+    return prev.filter(changed).select(
+        "code", "timestamp", "snapshot_id", "fetched_at", "actual", "previous_actual"
     )
 
 

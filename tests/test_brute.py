@@ -113,3 +113,30 @@ def test_reservoir_monthly_from_daily(spark, data_dir, folder):
         for r in reservoir.query_reservoir_monthly(spark, root).collect()
     }
     assert got == want and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pmi_revisions_from_series(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    fetched = {r["snapshot_id"]: r["fetched_at"] for r in brute.distinct_snapshots(root)}
+    last = {}
+    for sid, pos, code, _, day, actual in brute.pmi_series(root):
+        key = (code, day, sid)
+        if key not in last or pos > last[key][0]:
+            last[key] = (pos, actual)
+    groups = {}
+    for (code, day, sid), (_, actual) in last.items():
+        groups.setdefault((code, day), []).append((fetched[sid], sid, actual))
+    want = Counter()
+    for (code, day), items in groups.items():
+        items.sort(key=lambda t: (t[0], t[1]))
+        prev = None
+        for i, (_, sid, actual) in enumerate(items):
+            if i == 0 or actual != prev:
+                want[(code, day.isoformat(), sid, norm(actual), None if i == 0 else norm(prev))] += 1
+            prev = actual
+    got = Counter(
+        (r.code, r.timestamp.isoformat(), r.snapshot_id, norm(r.actual), norm(r.previous_actual))
+        for r in pmi.query_pmi_revisions(spark, root).collect()
+    )
+    assert got == want and got

@@ -86,3 +86,17 @@ def test_fetch_and_download_with_made_up_transport(spark):
                                      "snapshot_id long, source string, pos int, url string, file_name string")
     assets = {r.file_name: r for r in download_assets(manifest, transport).collect()}
     assert assets["ok.xlsx"].content == bytearray(b"hello") and assets["n.pdf"].content is None
+
+
+def test_previous_long_carries_across_buckets(spark):
+    from safra.operators.tables import previous_long
+
+    rows = [("k", t, None if t in (3, 4) else float(t)) for t in range(10)] + [("j", 5, 1.0)]
+    df = spark.createDataFrame(rows, "key string, t int, v double")
+    out = previous_long(df, "v", ["key"], ["t"], F.floor(F.col("t") / 3)).collect()
+    got = {(r.key, r.t): (r.previous, r.previous_exists) for r in out}
+    assert got[("k", 0)] == (None, False)
+    assert got[("k", 3)] == (2.0, True)
+    assert got[("k", 5)] == (None, True)
+    assert got[("k", 6)] == (5.0, True)
+    assert got[("j", 5)] == (None, False)
