@@ -270,6 +270,75 @@ def parse_html(text: Column, base_url: Column, probes: dict, source: Column | No
     return _udf_for(probes, probe_sources)(text, base_url, source)
 
 
+_MAPPERS: dict = {}
+
+
+def _mapper_for(probes: dict, probe_sources: dict | None, keep: tuple):
+    """One batch function per distinct request, so equal requests give equal plans."""
+    key = (
+        tuple(probes.items()),
+        None if probe_sources is None else tuple((k, tuple(v)) for k, v in sorted(probe_sources.items())),
+        keep,
+    )
+    if key in _MAPPERS:
+        return _MAPPERS[key]
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    ship_by_value()
+    items = tuple(probes.items())
+    for _, probe in items:
+        if isinstance(probe, Elements) and probe.path is not None:
+            dom.compile_path(probe.path)  # fail fast on a malformed path
+    doc_type = StructType([StructField(name, p.spark_type) for name, p in items])
+    arrow_doc = to_arrow_type(doc_type)
+    wanted = {name: frozenset(srcs) for name, srcs in (probe_sources or {}).items()}
+
+    def parse_batches(batches):
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            bases = batch.column("url").to_pylist()
+            sources = batch.column("source").to_pylist() if wanted else [None] * len(texts)
+            docs = []
+            for text, base, source in zip(texts, bases, sources):
+                if text is None:
+                    docs.append(None)
+                    continue
+                try:
+                    tree = dom.parse(text)
+                    docs.append(
+                        {
+                            name: probe.extract(tree, base)
+                            for name, probe in items
+                            if name not in wanted or source in wanted[name]
+                        }
+                    )
+                except Exception:
+                    # One broken page gives a null result; it never fails the job.
+                    docs.append(None)
+            columns = [batch.column(k) for k in keep] + [pa.array(docs, type=arrow_doc)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "doc"])
+
+    _MAPPERS[key] = (parse_batches, doc_type)
+    return _MAPPERS[key]
+
+
+def parse_pages(pages: DataFrame, probes: dict, keep=("snapshot_id",), probe_sources: dict | None = None) -> DataFrame:
+    """(keep..., doc): one parse per page in a `mapInArrow` step, one struct field per probe.
+
+    `pages` has `text` and `url` (and `source` when `probe_sources` maps probe
+    names to the sources they apply to). Being a plan step rather than an
+    expression, the parse is never repeated by filters the optimizer pushes
+    down, and equal requests give equal plans that can share a cache.
+    """
+    keep = tuple(keep)
+    fn, doc_type = _mapper_for(probes, probe_sources, keep)
+    needed = ["text", "url", *(["source"] if probe_sources else [])]
+    inputs = [*keep, *[c for c in needed if c not in keep]]
+    schema = StructType([pages.schema[c] for c in keep] + [StructField("doc", doc_type)])
+    return pages.select(*inputs).mapInArrow(fn, schema)
+
+
 # ---------------------------------------------------------------------------
 # DataFrame operators over parsed pages
 

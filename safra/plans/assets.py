@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safra.functions import text as T
-from safra.operators.html import Elements, parse_html
+from safra.operators.html import Elements, parse_pages
 from safra.sources import snapshots as S
 from safra.sources.tables import downloads as read_downloads
 from safra.sources.tables import snapshots as read_snapshots
@@ -54,9 +54,7 @@ def parsed_file_pages(snapshots: DataFrame, sources) -> DataFrame:
             probes[name] = probe
             probe_sources[name] = [src]
     pages = S.pages(snapshots, sources=list(sources), keep=("fetched_at", "source"))
-    doc = parse_html(F.col("text"), F.col("url"), probes, F.col("source"), probe_sources)
-    parsed = pages.select("snapshot_id", "url", "source", "fetched_at", doc.alias("doc"))
-    return S.distinct_snapshots(parsed)
+    return parse_pages(pages, probes, keep=("snapshot_id", "url", "source", "fetched_at"), probe_sources=probe_sources)
 
 
 ROWS_TYPE = "array<struct<pos:int,url:string,file_name:string>>"

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra.functions import text as T
-from safra.operators.html import RowTokens, parse_html
+from safra.operators.html import RowTokens, parse_pages
 from safra.operators.tables import fill_down
 from safra.sources import snapshots as S
 from safra.sources.tables import cell_patches as read_patches
@@ -36,9 +36,8 @@ PAIRED = ("norma", "data", "meta", "tamanho_intervalo", "intervalo_tolerancia")
 def parsed_pages(snapshots: DataFrame) -> DataFrame:
     """(snapshot_id, fetched_at, rows): the p-token lists of each body row, null without a table."""
     pages = S.pages(snapshots, sources=[SOURCE], keep=("fetched_at",))
-    doc = parse_html(F.col("text"), F.col("url"), {"rows": RowTokens(TABLE_PATH)})
-    parsed = pages.select("snapshot_id", "fetched_at", doc["rows"].alias("rows"))
-    return S.distinct_snapshots(parsed)
+    parsed = parse_pages(pages, {"rows": RowTokens(TABLE_PATH)}, keep=("snapshot_id", "fetched_at"))
+    return parsed.select("snapshot_id", "fetched_at", F.col("doc.rows").alias("rows"))
 
 
 def _nonempty(tokens: Column) -> Column:

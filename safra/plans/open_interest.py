@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safra.functions import text as T
-from safra.operators.html import Elements, Tables, cells_of, parse_html
+from safra.operators.html import Elements, Tables, cells_of, parse_pages
 from safra.sources import snapshots as S
 from safra.sources.tables import snapshots as read_snapshots
 
@@ -33,8 +33,7 @@ def parsed_pages(snapshots: DataFrame) -> DataFrame:
     """One row per distinct open-interest page: date paragraphs and all tables."""
     probes = {"date_p": Elements(path=DATE_PATH), "tables": Tables(within=TABLES_PATH)}
     pages = S.pages(snapshots, sources=[SOURCE], keep=("fetched_at",))
-    parsed = pages.select("snapshot_id", "fetched_at", parse_html(F.col("text"), F.col("url"), probes).alias("doc"))
-    return S.distinct_snapshots(parsed)
+    return parse_pages(pages, probes, keep=("snapshot_id", "fetched_at"))
 
 
 def extract_cells(snapshots: DataFrame) -> DataFrame:

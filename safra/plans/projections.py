@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safra.functions import text as T
-from safra.operators.html import Elements, parse_html
+from safra.operators.html import Elements, parse_pages
 from safra.operators.tables import deinterleave
 from safra.sources import history as H
 from safra.sources import snapshots as S
@@ -35,16 +35,15 @@ def parsed_pages(snapshots: DataFrame) -> DataFrame:
         "updated": Elements(tag="ul", cls=UPDATED_CLASS, class_mode="exact"),
     }
     pages = S.pages(snapshots, sources=[SOURCE], keep=("fetched_at",))
-    doc = parse_html(F.col("text"), F.col("url"), probes)
-    parsed = pages.select(
+    parsed = parse_pages(pages, probes, keep=("snapshot_id", "fetched_at"))
+    return parsed.select(
         "snapshot_id",
         "fetched_at",
-        doc["topics"]["text"].alias("topics"),
-        doc["values"]["text"].alias("values"),
-        doc["values_any"]["text"].alias("values_any"),
-        doc["updated"]["text"].alias("updated"),
+        F.col("doc.topics.text").alias("topics"),
+        F.col("doc.values.text").alias("values"),
+        F.col("doc.values_any.text").alias("values_any"),
+        F.col("doc.updated.text").alias("updated"),
     )
-    return S.distinct_snapshots(parsed)
 
 
 def _nonblank(texts: Column) -> Column:

@@ -1,9 +1,10 @@
 """Landed fetches: which ones later steps read, and their text.
 
 A snapshot that landed twice is two identical rows with one `snapshot_id`.
-Jobs that parse pages do not deduplicate the raw rows (that would shuffle
-every page body); they parse first and deduplicate the compact parsed rows,
-which gives the same result because the copies are identical.
+Jobs that parse pages spread them over tasks by `snapshot_id` (one shuffle,
+which also balances the Python parse) and drop the copies inside each
+partition before parsing, so copies are never parsed and no second shuffle
+is needed. Jobs that need no parse deduplicate their compact output instead.
 """
 
 from __future__ import annotations
@@ -39,15 +40,16 @@ def parse_partitions(spark) -> int:
 
 
 def pages(snapshots: DataFrame, sources=None, exclude=None, keep=()) -> DataFrame:
-    """(snapshot_id, url, text, *keep) of usable snapshots, hash-partitioned by snapshot_id.
+    """(snapshot_id, url, text, *keep): one row per usable snapshot, hash-partitioned by snapshot_id.
 
     Parsing a page in Python costs far more than moving it, so pages are
     spread over all tasks whatever the layout of the landed files. Copies of
-    a snapshot land in the same partition, so dropping them after the parse
-    needs no second shuffle.
+    a snapshot land in the same partition and are dropped there.
     """
     chosen = usable(snapshots, sources, exclude).select("snapshot_id", "url", page_text().alias("text"), *keep)
-    return chosen.repartition(parse_partitions(snapshots.sparkSession), "snapshot_id")
+    spread = chosen.repartition(parse_partitions(snapshots.sparkSession), "snapshot_id")
+    # Already clustered by snapshot_id, so dropping copies adds no shuffle.
+    return distinct_snapshots(spread)
 
 
 def distinct_snapshots(df: DataFrame) -> DataFrame:

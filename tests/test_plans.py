@@ -59,7 +59,7 @@ def test_no_python_in_plan(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(PARSING))
 def test_parsing_plans(spark, sf001, name):
     plan = plan_text(PARSING[name](spark, sf001))
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200), IsNotNull(content)" in plan or (
         "EqualTo(status,200)" in plan
     )
