@@ -344,21 +344,16 @@ def parse_pages(pages: DataFrame, probes: dict, keep=("snapshot_id",), probe_sou
 
 
 def select_elements(pages: DataFrame, tag: str, cls: str | None = None, class_mode: str = "auto") -> DataFrame:
-    """(snapshot_id, pos, text, attrs) for every element with `tag` and `cls`, in document order."""
-    parsed = pages.select(
-        "snapshot_id",
-        parse_html(F.col("text"), F.col("url"), {"e": Elements(tag=tag, cls=cls, class_mode=class_mode)}).alias("doc"),
-    )
+    """H1: (snapshot_id, pos, text, attrs) for every element with `tag` and `cls`, in document order."""
+    parsed = parse_pages(pages, {"e": Elements(tag=tag, cls=cls, class_mode=class_mode)})
     return parsed.select("snapshot_id", F.posexplode("doc.e").alias("pos", "el")).select(
         "snapshot_id", (F.col("pos") + 1).cast("int").alias("pos"), "el.text", "el.attrs"
     )
 
 
-def select_path(pages: DataFrame, path: str) -> DataFrame:
-    """(snapshot_id, pos, text, attrs) for the elements at a child-step path."""
-    parsed = pages.select(
-        "snapshot_id", parse_html(F.col("text"), F.col("url"), {"e": Elements(path=path)}).alias("doc")
-    )
+def select_path(pages: DataFrame, path: str, mode: str = "raw") -> DataFrame:
+    """H2 + H3: (snapshot_id, pos, text, attrs) for the elements at a child-step path."""
+    parsed = parse_pages(pages, {"e": Elements(path=path, mode=mode)})
     return parsed.select("snapshot_id", F.posexplode("doc.e").alias("pos", "el")).select(
         "snapshot_id", (F.col("pos") + 1).cast("int").alias("pos"), "el.text", "el.attrs"
     )

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from safra.functions import text as T
 from safra.operators.html import RowTokens, parse_pages
-from safra.operators.tables import fill_down
 from safra.sources import snapshots as S
 from safra.sources.tables import cell_patches as read_patches
 from safra.sources.tables import snapshots as read_snapshots
@@ -75,19 +74,22 @@ def pad_right(rows: Column) -> Column:
     return F.transform(rows, lambda r: F.concat(r, F.array_repeat(F.lit(""), width - F.size(r))))
 
 
-def split_and_pad_rows(snapshots: DataFrame) -> DataFrame:
+def table_rows(snapshots: DataFrame) -> DataFrame:
+    """(snapshot_id, rows): each table's kept rows as (pos, n_tokens, padded tokens), in order."""
     p = parsed_pages(snapshots).filter(F.col("rows").isNotNull())
     kept = p.select("snapshot_id", _split_rows(F.col("rows")).alias("kept"))
-    padded = kept.select(
-        "snapshot_id",
-        F.arrays_zip(F.transform("kept", F.size).alias("n"), pad_right(F.col("kept")).alias("t")).alias("z"),
-    )
-    return padded.select("snapshot_id", F.posexplode("z").alias("i", "z")).select(
-        "snapshot_id",
-        (F.col("i") + 1).cast("int").alias("pos"),
-        F.col("z.n").cast("int").alias("n_tokens"),
-        F.col("z.t").alias("tokens"),
+    zipped = F.arrays_zip(F.transform("kept", F.size).alias("n"), pad_right(F.col("kept")).alias("t"))
+    rows = F.transform(
+        zipped,
+        lambda z, i: F.struct(
+            (i + 1).cast("int").alias("pos"), z["n"].cast("int").alias("n_tokens"), z["t"].alias("tokens")
+        ),
     )
+    return kept.select("snapshot_id", rows.alias("rows"))
+
+
+def split_and_pad_rows(snapshots: DataFrame) -> DataFrame:
+    return table_rows(snapshots).select("snapshot_id", F.inline("rows"))
 
 
 def _t(tokens: Column, i: int) -> Column:
@@ -147,9 +149,34 @@ def realign_short_rows(snapshots: DataFrame) -> DataFrame:
     return _rows_by_count(snapshots, (5,))
 
 
+def _fill_down_rows(rows: Column, cols) -> Column:
+    """W1 inside one page's array: a null field takes the nearest non-null value above it.
+
+    Pages hold a few dozen rows, so looking back over the prefix is cheap, and
+    the page never leaves its own row (no shuffle, no window).
+    """
+    def filled(r, i):
+        prefix = F.slice(rows, 1, i + 1)
+        fields = []
+        for c in COLUMNS:
+            if c in cols:
+                above = F.try_element_at(F.filter(prefix, lambda x: x[c].isNotNull()), F.lit(-1))[c]
+                fields.append(above.alias(c))
+            else:
+                fields.append(r[c].alias(c))
+        return F.struct(r["pos"].alias("pos"), *fields)
+
+    return F.transform(rows, filled)
+
+
 def fill_down_resolutions(snapshots: DataFrame) -> DataFrame:
     """W1: seven text columns, missing resolution and date taken from the row above."""
-    return fill_down(_rows_by_count(snapshots), ["norma", "data"], ["snapshot_id"], "pos")
+    t = table_rows(snapshots)
+    cols = F.transform("rows", lambda r: F.struct(r["pos"].alias("pos"), seven_columns(r["tokens"], r["n_tokens"]).alias("c")))
+    flat = F.transform(cols, lambda x: F.struct(x["pos"].alias("pos"), *[x["c"][c].alias(c) for c in COLUMNS]))
+    return t.select("snapshot_id", F.inline(_fill_down_rows(flat, ("norma", "data")))).select(
+        "snapshot_id", "pos", *COLUMNS
+    )
 
 
 def patch_cells(df: DataFrame, patches: DataFrame, year_col: str = "ano") -> DataFrame:

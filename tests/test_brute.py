@@ -140,3 +140,18 @@ def test_pmi_revisions_from_series(spark, data_dir, folder):
         for r in pmi.query_pmi_revisions(spark, root).collect()
     )
     assert got == want and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_page_fill_down_equals_window_fill_down(spark, data_dir, folder):
+    from safra.operators.tables import fill_down
+    from safra.plans import inflation
+    from safra.sources.tables import snapshots
+
+    snaps = snapshots(spark, f"{data_dir}/{folder}")
+    by_window = fill_down(inflation._rows_by_count(snaps), ["norma", "data"], ["snapshot_id"], "pos")
+    by_array = inflation.fill_down_resolutions(snaps)
+    cols = ["snapshot_id", "pos", *inflation.COLUMNS]
+    a, b = by_window.select(*cols), by_array.select(*cols)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
