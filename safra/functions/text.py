@@ -51,23 +51,23 @@ def strip_space(x) -> Column:
 
 
 def find_date(text) -> Column:
-    """the first `dd/mm/yyyy` substring, or null."""
+    """The first `dd/mm/yyyy` substring, or null."""
     return F.nullif(F.regexp_extract(_c(text), f"({DATE_BR})", 1), F.lit(""))
 
 
 def parse_date_br(text) -> Column:
-    """day-first `dd/MM/yyyy` text as a date; null when not a real date."""
+    """Day-first `dd/MM/yyyy` text as a date; null when not a real date."""
     t = _c(text)
     return F.when(t.rlike(f"^{DATE_BR}$"), F.try_to_date(t, "dd/MM/yyyy"))
 
 
 def first_date_br(text) -> Column:
-    """F1 then F2: the first `dd/mm/yyyy` in free text, as a date."""
+    """The first `dd/mm/yyyy` in free text, as a date."""
     return parse_date_br(find_date(text))
 
 
 def format_date(d, style: str) -> Column:
-    """render a date as `compact` (yyyyMMdd), `iso` (yyyy-MM-dd) or `br` (dd/MM/yyyy)."""
+    """Render a date as `compact` (yyyyMMdd), `iso` (yyyy-MM-dd) or `br` (dd/MM/yyyy)."""
     pattern = {"compact": "yyyyMMdd", "iso": "yyyy-MM-dd", "br": "dd/MM/yyyy"}[style]
     return F.date_format(_c(d), pattern)
 
@@ -81,7 +81,7 @@ def month_pt(name) -> Column:
 
 
 def parse_period_pt(title) -> tuple[Column, Column]:
-    """(year, month) from a headline like `Painel - Abril de 2023`.
+    """(year, month) from a headline like `Painel - Abril de 2023`.
 
     Takes what follows the first run of letters or digits followed by ' - ';
     its word 1 is the month and word 3 the year (words are runs of Unicode
@@ -98,7 +98,7 @@ def parse_period_pt(title) -> tuple[Column, Column]:
 
 
 def epoch_ms_to_date(ms) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
+    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
     m = _c(ms).cast("long")
     day = 86_400_000
     return F.date_from_unix_date(((m - F.pmod(m, F.lit(day))) / F.lit(day)).cast("int"))
@@ -108,7 +108,7 @@ LOCAL_TS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5
 
 
 def timestamp_to_date(text) -> Column:
-    """date of a local timestamp `yyyy-MM-ddTHH:mm:ss[.fff]` (or with a space), no zone shift.
+    """Date of a local timestamp `yyyy-MM-ddTHH:mm:ss[.fff]` (or with a space), no zone shift.
 
     The wall-clock date is read directly, so no session time zone (or its
     daylight-saving gaps) can move it.
@@ -118,19 +118,19 @@ def timestamp_to_date(text) -> Column:
 
 
 def year_to_date(text) -> Column:
-    """`2003*` or ` 2010 ` as 1 January of that year; null unless four digits remain."""
+    """`2003*` or ` 2010 ` as 1 January of that year; null unless four digits remain."""
     y = F.regexp_replace(_c(text), r"[\s*]", "")
     return F.when(y.rlike(r"^[0-9]{4}$"), F.make_date(y.cast("int"), F.lit(1), F.lit(1)))
 
 
 def parse_int_br(text) -> Column:
-    """F8: integer written with '.' thousands separators; null unless only digits remain."""
+    """Integer written with '.' thousands separators; null unless only digits remain."""
     t = F.replace(strip_space(text), F.lit("."), F.lit(""))
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("long"))
 
 
 def parse_decimal_comma(text) -> Column:
-    """number with a decimal comma (`2,5`) as a double; null if not a number."""
+    """Number with a decimal comma (`2,5`) as a double; null if not a number."""
     t = F.translate(strip_space(text), ",", ".")
     return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
 
@@ -142,12 +142,12 @@ def parse_decimal_br(text) -> Column:
 
 
 def latest_revision(text) -> Column:
-    """of `a e b` keep `b` (text after the last ' e '); the whole text if none."""
+    """Of `a e b` keep `b` (text after the last ' e '); the whole text if none."""
     return F.substring_index(_c(text), " e ", -1)
 
 
 def format_percent(x) -> Column:
-    """two decimals and '%', not multiplied by 100, no thousands separator.
+    """Two decimals and '%', not multiplied by 100, no thousands separator.
 
     Rounds half up from the value's shortest decimal text (45.125 gives
     `45.13%`), which binary rounding of the double would not; null stays null.
@@ -157,7 +157,7 @@ def format_percent(x) -> Column:
 
 
 def fill_template(template: str, *cols) -> Column:
-    """a URL or file name from a printf-style template."""
+    """A URL or file name from a printf-style template."""
     return F.format_string(template, *[_c(c) for c in cols])
 
 
@@ -170,7 +170,7 @@ def origin(url) -> Column:
 
 
 def join_origin(base, href) -> Column:
-    """absolute hrefs kept; anything else joined to the base URL's origin with one slash."""
+    """Absolute hrefs kept; anything else joined to the base URL's origin with one slash."""
     h = _c(href)
     return F.when(h.rlike(ABSOLUTE), h).otherwise(
         F.concat(origin(base), F.lit("/"), F.regexp_replace(h, r"^/+", ""))
@@ -183,7 +183,7 @@ def url_path(url) -> Column:
 
 
 def last_segment(url) -> Column:
-    """last path segment of a URL, without query or fragment."""
+    """Last path segment of a URL, without query or fragment."""
     return F.substring_index(url_path(url), "/", -1)
 
 
@@ -193,7 +193,7 @@ def pmi_code(url) -> Column:
 
 
 def pmi_series_name(code) -> Column:
-    """J3: series name of a code; unknown codes share one default name."""
+    """Series name of a code; unknown codes share one default name."""
     pairs = []
     for k, v in PMI_SERIES.items():
         pairs += [F.lit(k), F.lit(v)]
@@ -201,7 +201,7 @@ def pmi_series_name(code) -> Column:
 
 
 def lookup(col, mapping: dict, default=None) -> Column:
-    """J3: map values through a literal dictionary, with a default."""
+    """Map values through a literal dictionary, with a default."""
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
@@ -210,5 +210,5 @@ def lookup(col, mapping: dict, default=None) -> Column:
 
 
 def normalize_name(label) -> Column:
-    """P2: lowercased, with every space removed; other punctuation kept."""
+    """Lowercased, with every space removed; other punctuation kept."""
     return F.lower(F.replace(_c(label), F.lit(" "), F.lit("")))

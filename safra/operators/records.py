@@ -1,4 +1,4 @@
-"""JSON records and page-level values as DataFrame operators (S2, J2, A2, P2)."""
+"""JSON records and page-level values as DataFrame operators."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 
 def json_records(df: DataFrame, column: str, element: DataType, path: str | None = None, keep=("snapshot_id",)) -> DataFrame:
-    """S2: one row per element of a JSON array, with its 1-based `pos`.
+    """One row per element of a JSON array, with its 1-based `pos`.
 
     The array is the whole document, or the field `path` of a top-level
     object (as in `{"attr": [...]}`). Bodies that are not such JSON give no
@@ -25,12 +25,12 @@ def json_records(df: DataFrame, column: str, element: DataType, path: str | None
 
 
 def attach_scalar(df: DataFrame, scalars: DataFrame, key: str = "snapshot_id") -> DataFrame:
-    """J2: put each page's values (one row per key in `scalars`) on every row of that page."""
+    """Put each page's values (one row per key in `scalars`) on every row of that page."""
     return df.join(scalars, key, "left")
 
 
 def with_total_row(df: DataFrame, key: str, label: str, pos: str, values, total_label: str = "Total") -> DataFrame:
-    """A2: each group's rows followed by a row labelled `total_label` holding the sums of `values`.
+    """Each group's rows followed by a row labelled `total_label` holding the sums of `values`.
 
     Grouping sets compute the per-row and per-key levels in one aggregation;
     the total takes position max(pos) + 1 and null when all values are null.
@@ -43,5 +43,5 @@ def with_total_row(df: DataFrame, key: str, label: str, pos: str, values, total_
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """P2: column names lowercased with spaces removed; other punctuation kept."""
+    """Column names lowercased with spaces removed; other punctuation kept."""
     return df.toDF(*[c.replace(" ", "").lower() for c in df.columns])

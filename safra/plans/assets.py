@@ -1,4 +1,4 @@
-"""Linked files: manifests of the six file pages (E7-E12), downloads and stored copies.
+"""Linked files: manifests of the six file pages, downloads and stored copies.
 
 Each file page yields a manifest row (snapshot_id, pos, url, file_name): the
 link chosen by that page's rule and the name the file is stored under.
@@ -70,7 +70,7 @@ def _manifest(parsed: DataFrame, rows: Column) -> DataFrame:
     return parsed.select("snapshot_id", F.inline(rows)).select("snapshot_id", "pos", "url", "file_name")
 
 
-# -- E7 employment ------------------------------------------------------------
+# -- employment ------------------------------------------------------------
 
 
 def _first_title() -> Column:
@@ -78,7 +78,7 @@ def _first_title() -> Column:
 
 
 def first_outstanding_title(snapshots: DataFrame) -> DataFrame:
-    """L1 + H3: first `h2.outstanding-title` of each employment page and how many there are."""
+    """First `h2.outstanding-title` of each employment page and how many there are."""
     p = parsed_file_pages(snapshots, ["employment"])
     return p.filter(F.size("doc.titles") > 0).select(
         "snapshot_id", _first_title().alias("title"), F.size("doc.titles").cast("int").alias("n_titles")
@@ -86,14 +86,14 @@ def first_outstanding_title(snapshots: DataFrame) -> DataFrame:
 
 
 def parse_period(snapshots: DataFrame) -> DataFrame:
-    """year and month named in each headline."""
+    """Year and month named in each headline."""
     t = first_outstanding_title(snapshots)
     year, month = T.parse_period_pt(F.col("title"))
     return t.select("snapshot_id", "title", year.alias("year"), month.alias("month"))
 
 
 def employment_rows(url_template: str = EMPLOYMENT_WORKBOOK_URL) -> Column:
-    """E7: the monthly workbook named by the headline's period, as `{yyyy}{MM}_caged.xlsx`."""
+    """The monthly workbook named by the headline's period, as `{yyyy}{MM}_caged.xlsx`."""
     year, month = T.parse_period_pt(_first_title())
     yyyy = year.cast("string")
     mm = F.lpad(month.cast("string"), 2, "0")
@@ -102,31 +102,31 @@ def employment_rows(url_template: str = EMPLOYMENT_WORKBOOK_URL) -> Column:
     return _single(url, F.when(ok, F.concat(yyyy, mm, F.lit("_caged.xlsx"))))
 
 
-# -- E8 household debt ------------------------------------------------------
+# -- household debt ------------------------------------------------------
 
 
 def household_debt_rows() -> Column:
-    """E8: the first `a.download` link, `peic_link_download_` renamed to `peic_`."""
+    """The first `a.download` link, `peic_link_download_` renamed to `peic_`."""
     url = F.try_element_at("doc.debt_links", F.lit(1))["url"]
     return _single(url, F.replace(T.last_segment(url), F.lit("peic_link_download_"), F.lit("peic_")))
 
 
-# -- E9 proxy funds rate ------------------------------------------------------
+# -- proxy funds rate ------------------------------------------------------
 
 
 def proxy_rate_rows() -> Column:
-    """E9: first link matching the versioned workbook, joined to the page origin, named without its query."""
+    """First link matching the versioned workbook, joined to the page origin, named without its query."""
     hits = F.filter("doc.proxy_links", lambda e: e["attrs"]["href"].rlike(PROXY_RATE_LINK))
     href = F.try_element_at(hits, F.lit(1))["attrs"]["href"]
     url = F.when(href.isNotNull(), T.join_origin(F.col("url"), href))
     return _single(url, F.substring_index(F.substring_index(url, "?", 1), "/", -1))
 
 
-# -- E10 treasury -------------------------------------------------------------
+# -- treasury -------------------------------------------------------------
 
 
 def treasury_rows() -> Column:
-    """E10: every annual card link except the first two, renumbered from 1."""
+    """Every annual card link except the first two, renumbered from 1."""
     rest = F.slice(F.coalesce(F.col("doc.treasury_links"), F.array()), 3, 1 << 20)
     return F.transform(
         rest,
@@ -136,20 +136,20 @@ def treasury_rows() -> Column:
     )
 
 
-# -- E11 policy minutes ---------------------------------------------------------
+# -- policy minutes ---------------------------------------------------------
 
 
 def policy_minutes_rows() -> Column:
-    """E11: the PDF linked at the minutes page's download path."""
+    """The PDF linked at the minutes page's download path."""
     url = F.try_element_at("doc.minutes_links", F.lit(1))["url"]
     return _single(url, T.last_segment(url))
 
 
-# -- E12 fuel parity ----------------------------------------------------------
+# -- fuel parity ----------------------------------------------------------
 
 
 def fuel_parity_rows() -> Column:
-    """E12: the latest report card's image, named by the report date as `{yyyyMMdd}_abicom.png`."""
+    """The latest report card's image, named by the report date as `{yyyyMMdd}_abicom.png`."""
     card = F.try_element_at("doc.cards", F.lit(1))
     src = F.try_element_at(card["fields"], F.lit("src_url"))
     day = T.first_date_br(F.try_element_at(card["fields"], F.lit("h5")))
@@ -246,7 +246,7 @@ def _collected(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def collect_assets(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
-    """S7: file bytes for every manifest row with the outcome of its last attempt."""
+    """File bytes for every manifest row with the outcome of its last attempt."""
     return _collected(snapshots, downloads).drop("requested_at")
 
 

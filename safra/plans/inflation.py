@@ -1,4 +1,4 @@
-"""Inflation target history table (E2) and its repair steps.
+"""Inflation target history table and its repair steps.
 
 The table is rendered with one `<p>` per token, so each body row arrives as a
 ragged list of tokens. Rows are repaired by their token count:
@@ -44,7 +44,7 @@ def _nonempty(tokens: Column) -> Column:
 
 
 def rendered_text(snapshots: DataFrame) -> DataFrame:
-    """H3 (rendered): each body row's p texts joined by newlines."""
+    """Each body row's p texts joined by newlines."""
     p = parsed_pages(snapshots).filter(F.col("rows").isNotNull())
     return p.select("snapshot_id", F.posexplode("rows").alias("i", "r")).select(
         "snapshot_id", (F.col("i") + 1).cast("int").alias("row_pos"), F.array_join("r", "\n").alias("text")
@@ -52,7 +52,7 @@ def rendered_text(snapshots: DataFrame) -> DataFrame:
 
 
 def table_shape(snapshots: DataFrame) -> DataFrame:
-    """A3: rows with tokens and the widest row, per table."""
+    """Rows with tokens and the widest row, per table."""
     p = parsed_pages(snapshots).filter(F.col("rows").isNotNull())
     sizes = F.filter(F.transform("rows", lambda r: F.size(_nonempty(r))), lambda n: n > 0)
     return p.select(
@@ -63,13 +63,13 @@ def table_shape(snapshots: DataFrame) -> DataFrame:
 
 
 def _split_rows(rows: Column) -> Column:
-    """R1: split each row's rendered text on newlines, drop empty tokens and empty rows."""
+    """Split each row's rendered text on newlines, drop empty tokens and empty rows."""
     split = F.transform(rows, lambda r: _nonempty(F.split(F.array_join(r, "\n"), "\n")))
     return F.filter(split, lambda r: F.size(r) > 0)
 
 
 def pad_right(rows: Column) -> Column:
-    """R1: right-pad every row with empty strings to the widest row."""
+    """Right-pad every row with empty strings to the widest row."""
     width = F.array_max(F.transform(rows, F.size))
     return F.transform(rows, lambda r: F.concat(r, F.array_repeat(F.lit(""), width - F.size(r))))
 
@@ -101,7 +101,7 @@ def _pair(tokens: Column, i: int) -> Column:
 
 
 def seven_columns(tokens: Column, n: Column) -> Column:
-    """R2 + R3: the seven text columns of a row, chosen by its token count."""
+    """The seven text columns of a row, chosen by its token count."""
     def pick(*cols):
         return F.struct(*[c.alias(name) for c, name in zip(cols, COLUMNS)])
 
@@ -140,17 +140,17 @@ def _rows_by_count(snapshots: DataFrame, counts=None) -> DataFrame:
 
 
 def merge_revision_pairs(snapshots: DataFrame) -> DataFrame:
-    """R2: revised-year rows with paired cells joined as 'first e second'."""
+    """Revised-year rows with paired cells joined as 'first e second'."""
     return _rows_by_count(snapshots, (12, 13))
 
 
 def realign_short_rows(snapshots: DataFrame) -> DataFrame:
-    """R3: five-token rows shifted right, leaving resolution and date empty."""
+    """Five-token rows shifted right, leaving resolution and date empty."""
     return _rows_by_count(snapshots, (5,))
 
 
 def _fill_down_rows(rows: Column, cols) -> Column:
-    """W1 inside one page's array: a null field takes the nearest non-null value above it.
+    """Fill down inside one page's array: a null field takes the nearest non-null value above it.
 
     Pages hold a few dozen rows, so looking back over the prefix is cheap, and
     the page never leaves its own row (no shuffle, no window).
@@ -170,7 +170,7 @@ def _fill_down_rows(rows: Column, cols) -> Column:
 
 
 def fill_down_resolutions(snapshots: DataFrame) -> DataFrame:
-    """W1: seven text columns, missing resolution and date taken from the row above."""
+    """Seven text columns, missing resolution and date taken from the row above."""
     t = table_rows(snapshots)
     cols = F.transform("rows", lambda r: F.struct(r["pos"].alias("pos"), seven_columns(r["tokens"], r["n_tokens"]).alias("c")))
     flat = F.transform(cols, lambda x: F.struct(x["pos"].alias("pos"), *[x["c"][c].alias(c) for c in COLUMNS]))
@@ -180,7 +180,7 @@ def fill_down_resolutions(snapshots: DataFrame) -> DataFrame:
 
 
 def patch_cells(df: DataFrame, patches: DataFrame, year_col: str = "ano") -> DataFrame:
-    """P6: overwrite named cells of given years with corrections.
+    """Overwrite named cells of given years with corrections.
 
     Patches are pivoted to one row per year (the last patch_id wins when one
     cell is patched twice) and left-joined on the year. The patch table is a
@@ -210,7 +210,7 @@ def patch_cells(df: DataFrame, patches: DataFrame, year_col: str = "ano") -> Dat
 
 
 def band_width(text: Column) -> Column:
-    """F10 + F9: the latest of 'a e b' as a number with a decimal comma."""
+    """The latest of 'a e b' as a number with a decimal comma."""
     return T.parse_decimal_comma(T.latest_revision(text))
 
 
@@ -233,7 +233,7 @@ def inflation_band_table(snapshots: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def inflation_target_bands(snapshots: DataFrame) -> DataFrame:
-    """E2: width of the tolerance band by year, from each snapshot of the table."""
+    """Width of the tolerance band by year, from each snapshot of the table."""
     p = parsed_pages(snapshots).filter(F.col("rows").isNotNull())
     kept = F.filter(F.transform("rows", _nonempty), lambda r: F.size(r) > 0)
     rows = p.select("snapshot_id", F.posexplode(kept).alias("i", "t"))
@@ -248,13 +248,13 @@ def inflation_target_bands(snapshots: DataFrame) -> DataFrame:
 
 
 def year_to_date_table(snapshots: DataFrame) -> DataFrame:
-    """F7 over every distinct first token of the table rows."""
+    """Every distinct first token of the table rows as a 1 January date."""
     first = split_and_pad_rows(snapshots).select(_t(F.col("tokens"), 1).alias("ano_text")).distinct()
     return first.select("ano_text", T.year_to_date(F.col("ano_text")).alias("ano"))
 
 
 def latest_revision_cells(snapshots: DataFrame) -> DataFrame:
-    """F10 over every paired cell of the revised rows."""
+    """The latest value of every paired cell of the revised rows."""
     merged = merge_revision_pairs(snapshots)
     stacked = merged.select(
         "snapshot_id",

@@ -1,4 +1,4 @@
-"""Open interest in dollar futures by participant type (E1) and its building blocks.
+"""Open interest in dollar futures by participant type and its building blocks.
 
 Each open-interest page is parsed once. The container's "updated on"
 paragraph gives the publication date; the captioned tables give the cells.
@@ -37,7 +37,7 @@ def parsed_pages(snapshots: DataFrame) -> DataFrame:
 
 
 def extract_cells(snapshots: DataFrame) -> DataFrame:
-    """H5: every cell of every table, with positions, spans, caption and boldness."""
+    """Every cell of every table, with positions, spans, caption and boldness."""
     cells = cells_of(parsed_pages(snapshots), "doc.tables")
     return cells.select(
         "snapshot_id", "table_pos", "caption", "section", "row_pos", "cell_pos", "colspan", "text", "is_bold"
@@ -45,7 +45,7 @@ def extract_cells(snapshots: DataFrame) -> DataFrame:
 
 
 def _target(tables: Column, in_scope_only: bool) -> Column:
-    """H6: first table whose trimmed caption equals the dollar-futures caption."""
+    """First table whose trimmed caption equals the dollar-futures caption."""
     cond = (lambda t: (t["caption"] == F.lit(CAPTION)) & t["in_scope"]) if in_scope_only else (
         lambda t: t["caption"] == F.lit(CAPTION)
     )
@@ -65,7 +65,7 @@ def table_by_caption(snapshots: DataFrame) -> DataFrame:
 
 
 def select_path_text(snapshots: DataFrame) -> DataFrame:
-    """H2/H3: text of the first element at the 'updated on' path, per page."""
+    """Text of the first element at the 'updated on' path, per page."""
     p = parsed_pages(snapshots)
     return p.select("snapshot_id", F.try_element_at("doc.date_p", F.lit(1))["text"].alias("text"))
 
@@ -79,7 +79,7 @@ def _cell_text(row: Column, i: int) -> Column:
 
 
 def open_interest_records(snapshots: DataFrame) -> DataFrame:
-    """R6: body rows of each page's dollar-futures table as label/buy/sell text."""
+    """Body rows of each page's dollar-futures table as label/buy/sell text."""
     p = parsed_pages(snapshots)
     matches = _target(F.col("doc.tables"), in_scope_only=False)
     t = p.filter(F.size(matches) > 0).select("snapshot_id", F.try_element_at(matches, F.lit(1)).alias("t"))
@@ -97,7 +97,7 @@ def open_interest_records(snapshots: DataFrame) -> DataFrame:
 
 
 def _participant_rows(table: Column) -> Column:
-    """P5 + R6 + F8: the layout's rows as (pos, participante, Compra, Venda) structs."""
+    """The layout's rows as (pos, participante, Compra, Venda) structs."""
     body = _body_rows(table)
     n = F.size(body)
     picks = F.when(n == 10, F.array(*[F.lit(i) for i in LAYOUTS[10]])).when(
@@ -117,7 +117,7 @@ def _participant_rows(table: Column) -> Column:
 
 
 def _sum_nonnull(rows: Column, field: str) -> Column:
-    """A1: sum of a field's non-null values; null when all are null."""
+    """Sum of a field's non-null values; null when all are null."""
     return F.aggregate(
         rows,
         F.lit(None).cast("long"),
@@ -126,7 +126,7 @@ def _sum_nonnull(rows: Column, field: str) -> Column:
 
 
 def with_total(rows: Column, label: str = "Total") -> Column:
-    """A2: the rows followed by a row labelled `label` with their sums; empty stays empty."""
+    """The rows followed by a row labelled `label` with their sums; empty stays empty."""
     total = F.struct(
         (F.size(rows) + 1).cast("int").alias("pos"),
         F.lit(label).alias("participante"),
@@ -153,14 +153,14 @@ def page_tables(snapshots: DataFrame) -> DataFrame:
 
 
 def open_interest(snapshots: DataFrame) -> DataFrame:
-    """E1: participant rows and a Total row for every published page."""
+    """Participant rows and a Total row for every published page."""
     return page_tables(snapshots).select("snapshot_id", "data", F.inline("rows")).select(
         "snapshot_id", "data", "pos", "participante", "Compra", "Venda"
     )
 
 
 def open_interest_totals(snapshots: DataFrame) -> DataFrame:
-    """A1: total buy and sell over each page's participant rows, with null counts."""
+    """Total buy and sell over each page's participant rows, with null counts."""
     pt = page_tables(snapshots).filter(F.size("rows") > 0)
     people = F.slice(F.col("rows"), 1, F.size("rows") - 1)
     return pt.select(
@@ -174,7 +174,7 @@ def open_interest_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def open_interest_cell_numbers(snapshots: DataFrame) -> DataFrame:
-    """F8 over body cells 2 and 4 of every table."""
+    """Integers with '.' separators in body cells 2 and 4 of every table, parsed."""
     cells = extract_cells(snapshots).filter((F.col("section") == "tbody") & F.col("cell_pos").isin(2, 4))
     return cells.select(
         "snapshot_id", "table_pos", "row_pos", "cell_pos", "text", T.parse_int_br(F.col("text")).alias("value")

@@ -1,4 +1,4 @@
-"""Purchasing managers' index series (E4): observations, latest values, revisions.
+"""Purchasing managers' index series: observations, latest values, revisions.
 
 Each feed fetch is a JSON object whose `attr` array holds the whole series
 (epoch-millisecond release instants and values). The code comes from the feed
@@ -53,7 +53,7 @@ def _explode(df: DataFrame, *keep) -> DataFrame:
 
 
 def pmi_series(snapshots: DataFrame) -> DataFrame:
-    """E4: one row per feed element with code, series name, UTC date and value."""
+    """One row per feed element with code, series name, UTC date and value."""
     return _explode(feeds(snapshots), "snapshot_id", "code", "series").select(
         "snapshot_id", "pos", "code", "series", "timestamp", "actual"
     )
@@ -68,7 +68,7 @@ def pmi_latest(snapshots: DataFrame) -> DataFrame:
 
 
 def pmi_by_series(snapshots: DataFrame) -> DataFrame:
-    """S5: each code's full series from its latest feed that has elements.
+    """Each code's full series from its latest feed that has elements.
 
     The newest feed per code is chosen on one row per feed (before exploding),
     carrying its element array through a `max_by` aggregate.
@@ -105,7 +105,7 @@ def pmi_revisions(snapshots: DataFrame) -> DataFrame:
 
 
 def series_names(snapshots: DataFrame) -> DataFrame:
-    """J3: series name of every code seen in feed URLs, with its number of snapshots."""
+    """Series name of every code seen in feed URLs, with its number of snapshots."""
     codes = snapshots.filter(F.col("source") == SOURCE).select("snapshot_id", T.pmi_code(F.col("url")).alias("code"))
     return codes.groupBy("code").agg(F.count_distinct("snapshot_id").alias("n_snapshots")).select(
         "code", T.pmi_series_name(F.col("code")).alias("series"), "n_snapshots"
@@ -113,7 +113,7 @@ def series_names(snapshots: DataFrame) -> DataFrame:
 
 
 def epoch_ms_dates(snapshots: DataFrame) -> DataFrame:
-    """F5 over every distinct release instant of the parseable feeds."""
+    """The UTC date of every distinct release instant of the parseable feeds."""
     ms = feeds(snapshots).select(F.explode("attr.timestamp").alias("epoch_ms")).filter(F.col("epoch_ms").isNotNull())
     return ms.distinct().select("epoch_ms", T.epoch_ms_to_date(F.col("epoch_ms")).alias("utc_date"))
 

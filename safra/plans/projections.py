@@ -1,4 +1,4 @@
-"""Fiscal and macro projections (E5, E6): topics by forecast year per publication.
+"""Fiscal and macro projections: topics by forecast year per publication.
 
 A projections page lists topic titles and a flat run of value cells: the
 first two values are the forecast years, then each topic's two values in
@@ -55,7 +55,7 @@ def _int_or_null(text: Column) -> Column:
 
 
 def select_elements(snapshots: DataFrame) -> DataFrame:
-    """H1: every value cell (blank ones included), pos in document order."""
+    """Every value cell (blank ones included), pos in document order."""
     p = parsed_pages(snapshots)
     return p.select("snapshot_id", F.posexplode("values_any").alias("i", "text")).select(
         "snapshot_id", (F.col("i") + 1).cast("int").alias("pos"), "text"
@@ -63,7 +63,7 @@ def select_elements(snapshots: DataFrame) -> DataFrame:
 
 
 def drop_blank_tokens(snapshots: DataFrame) -> DataFrame:
-    """P3: topic texts with blanks removed and positions closed up."""
+    """Topic texts with blanks removed and positions closed up."""
     p = parsed_pages(snapshots)
     return p.select("snapshot_id", F.posexplode(_nonblank(F.col("topics"))).alias("i", "topic")).select(
         "snapshot_id", (F.col("i") + 1).cast("int").alias("pos"), "topic"
@@ -77,7 +77,7 @@ def _pairs(values: Column) -> Column:
 
 
 def deinterleave_values(snapshots: DataFrame) -> DataFrame:
-    """R4: value pairs after the header pair of years."""
+    """Value pairs after the header pair of years."""
     p = parsed_pages(snapshots).select("snapshot_id", _nonblank(F.col("values_any")).alias("v"))
     return p.select(
         "snapshot_id",
@@ -88,7 +88,7 @@ def deinterleave_values(snapshots: DataFrame) -> DataFrame:
 
 
 def zip_topics_values(snapshots: DataFrame) -> DataFrame:
-    """J1: topics matched to value pairs by position, within each page's own row."""
+    """Topics matched to value pairs by position, within each page's own row."""
     p = parsed_pages(snapshots).select(
         "snapshot_id", _nonblank(F.col("topics")).alias("t"), _pairs(_nonblank(F.col("values_any"))).alias("pairs")
     )
@@ -131,21 +131,21 @@ def page_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def fiscal_projections(snapshots: DataFrame) -> DataFrame:
-    """E5: each topic's values for the two forecast years of each page."""
+    """Each topic's values for the two forecast years of each page."""
     return page_rows(snapshots).select("snapshot_id", "Data", F.inline("rows")).select(
         "snapshot_id", "Data", "pos", "Topics", "year", "value"
     )
 
 
 def parse_decimal_values(snapshots: DataFrame) -> DataFrame:
-    """F9 on every projection value."""
+    """Every projection value parsed as a number with a decimal comma."""
     return fiscal_projections(snapshots).select(
         "snapshot_id", "pos", "year", "value", T.parse_decimal_br(F.col("value")).alias("value_num")
     )
 
 
 def by_publication(snapshots: DataFrame) -> DataFrame:
-    """S5: the rows of the latest fetched page of each publication date."""
+    """The rows of the latest fetched page of each publication date."""
     pr = page_rows(snapshots).filter(F.size("rows") > 0)
     best = S.latest_by(pr, ["Data"], ["fetched_at", "snapshot_id"], ["snapshot_id", "rows"])
     return best.select("Data", F.inline("rows"), "snapshot_id").select(
@@ -169,7 +169,7 @@ def projection_revisions(snapshots: DataFrame) -> DataFrame:
 
 
 def history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """E6: stored history rows plus publications not yet stored, each once."""
+    """Stored history rows plus publications not yet stored, each once."""
     old = H.read_projection_history(lines)
     new = by_publication(snapshots).join(old.select("Data").distinct(), "Data", "left_anti")
     cols = ["Data", "Topics", "year", "value", "line_no", "snapshot_id"]

@@ -1,4 +1,4 @@
-"""Reservoir levels of four grid subsystems (E3), daily rows, changes and history.
+"""Reservoir levels of four grid subsystems, daily rows, changes and history.
 
 The feed is a JSON array of records; records 0, 1, 3, 7 and 19 (0-based)
 carry the date and the north, north-east, south and south-east levels. The
@@ -45,7 +45,7 @@ def feeds(snapshots: DataFrame) -> DataFrame:
 
 
 def reservoir_records(snapshots: DataFrame) -> DataFrame:
-    """S2: one row per feed record, pos from 1."""
+    """One row per feed record, pos from 1."""
     return feeds(snapshots).select("snapshot_id", F.posexplode("recs").alias("i", "r")).select(
         "snapshot_id",
         (F.col("i") + 1).cast("int").alias("pos"),
@@ -56,12 +56,12 @@ def reservoir_records(snapshots: DataFrame) -> DataFrame:
 
 
 def pick_records(snapshots: DataFrame) -> DataFrame:
-    """P5: the records carrying the date and the four levels."""
+    """The records carrying the date and the four levels."""
     return reservoir_records(snapshots).filter(F.col("pos").isin(*PICKED))
 
 
 def normalize_labels(snapshots: DataFrame) -> DataFrame:
-    """P2: column name of each raw subsystem label and how many records carry it."""
+    """Column name of each raw subsystem label and how many records carry it."""
     labels = pick_records(snapshots).filter(F.col("pos").isin(*LEVEL_POS.values()) & F.col("Subsistema").isNotNull())
     return labels.groupBy(F.col("Subsistema").alias("label")).agg(F.count(F.lit(1)).alias("n_records")).select(
         "label", T.normalize_name(F.col("label")).alias("column_name"), "n_records"
@@ -84,7 +84,7 @@ def levels_per_feed(snapshots: DataFrame) -> DataFrame:
 
 
 def reservoir_levels(snapshots: DataFrame) -> DataFrame:
-    """E3: one row per feed snapshot with the date and four levels."""
+    """One row per feed snapshot with the date and four levels."""
     return levels_per_feed(snapshots).select("snapshot_id", "data", *LEVELS)
 
 
@@ -132,7 +132,7 @@ def reservoir_monthly(snapshots: DataFrame) -> DataFrame:
 
 
 def format_dates(snapshots: DataFrame) -> DataFrame:
-    """each date in the file-name, index and CSV styles."""
+    """Each date in the file-name, index and CSV styles."""
     d = reservoir_daily(snapshots).select("data")
     return d.select(
         "data",
@@ -185,7 +185,7 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
 
 
 def union_with_history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """U1: stored history rows plus every extracted row, nothing removed."""
+    """Stored history rows plus every extracted row, nothing removed."""
     old = H.read_reservoir_history(lines).withColumn("snapshot_id", F.lit(None).cast("long"))
     new = reservoir_levels(snapshots).withColumn("line_no", F.lit(None).cast("long"))
     cols = ["data", *LEVELS, "line_no", "snapshot_id"]
@@ -193,7 +193,7 @@ def union_with_history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def history_append(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """S6 with keys: stored lines kept, dates not yet stored added once (idempotent)."""
+    """Keyed history append: stored lines kept, dates not yet stored added once (idempotent)."""
     old = H.read_reservoir_history(lines).withColumn("snapshot_id", F.lit(None).cast("long"))
     daily = reservoir_daily(snapshots)
     fresh = daily.join(old.select("data").distinct(), "data", "left_anti").withColumn("line_no", F.lit(None).cast("long"))

@@ -1,4 +1,4 @@
-"""Fetching target URLs into snapshots (S1).
+"""Fetching target URLs into snapshots.
 
 Targets are spread over tasks by host, so one host's requests come from one
 task, in sequence, while different hosts are fetched in parallel. Each task
@@ -118,7 +118,7 @@ ASSET_SCHEMA = (
 
 
 def download_assets(manifest: DataFrame, transport=http_transport, timeout: float = 30.0, retries: int = 1) -> DataFrame:
-    """S7: download every manifest URL; keep the bytes only on HTTP 200.
+    """Download every manifest URL; keep the bytes only on HTTP 200.
 
     Rows are grouped by host like `fetch`, and one failed download gives a
     row with its status and null content, never a failed job. Write the

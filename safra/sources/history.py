@@ -1,4 +1,4 @@
-"""Readers for the `;` CSV histories earlier runs left behind (S3).
+"""Readers for the `;` CSV histories earlier runs left behind.
 
 The files arrive as a table of lines (file_name, line_no, line) so that a
 history of any length is read in parallel. Parsing is plain Spark string

@@ -1,4 +1,4 @@
-"""Writers for output tables, keyed files and histories (S4-S6).
+"""Writers for output tables, keyed files and histories.
 
 * `write_table`: overwrite one `;` (or `,`) CSV table, key first.
 * `write_keyed`: one folder per key value (publication date, series code); a
@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, sep: str = ";", key: str | None = None) -> None:
-    """S4: overwrite a CSV table with a header, the key column first."""
+    """Overwrite a CSV table with a header, the key column first."""
     if key is not None:
         df = df.select(key, *[c for c in df.columns if c != key])
     df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
 
 def write_keyed(df: DataFrame, path: str, key: str, fmt: str = "csv", sep: str = ";") -> None:
-    """S5: one folder per value of `key`; a rerun replaces only the values it contains."""
+    """One folder per value of `key`; a rerun replaces only the values it contains."""
     writer = (
         df.repartition(key)
         .write.mode("overwrite")
@@ -46,7 +46,7 @@ def read_stored(df: DataFrame, path: str) -> DataFrame | None:
 
 
 def append_history(df: DataFrame, path: str, keys=None) -> DataFrame:
-    """S6: append rows to the Parquet history at `path` and return the rows appended."""
+    """Append rows to the Parquet history at `path` and return the rows appended."""
     new = df
     stored = read_stored(df, path)
     if keys and stored is not None:

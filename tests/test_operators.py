@@ -49,9 +49,9 @@ def test_positional_operators(spark):
 def test_bucketed_fill_down_and_numbering(spark):
     rows = [("f", i, "H" if i in (0, 5, 40) else None) for i in range(60)]
     df = spark.createDataFrame(rows, "file string, line_no long, h string")
-    marked = df.withColumn("h", F.when(F.col("h").isNotNull(), F.concat(F.lit("H"), F.col("line_no").cast("string"))))
+    marked = df.withColumn("h", F.when(F.col("h").isNotNull(), F.concat(F.lit("header at "), F.col("line_no").cast("string"))))
     got = {r.line_no: r.h for r in fill_down_long(marked, "h", ["file"], "line_no", bucket_size=7).collect()}
-    assert got[4] == "H0" and got[39] == "H5" and got[59] == "H40"
+    assert got[4] == "header at 0" and got[39] == "header at 5" and got[59] == "header at 40"
     dates = spark.createDataFrame([(dt.date(2020 + i % 3, 1 + i % 12, 1 + i),) for i in range(20)], "d date")
     numbered = sorted((r.d, r._n) for r in number_rows(dates, "d", F.year("d"), start=2).collect())
     assert [n for _, n in numbered] == list(range(2, 22))
