@@ -130,3 +130,115 @@ def count_per_page(root, sources, pattern, exclude=False):
     keep = [r for r in rows if r["status"] == 200 and r["content"] is not None
             and ((r["source"] not in sources) if exclude else (r["source"] in sources))]
     return {r["snapshot_id"]: len(rx.findall(markup(page_text(r)))) for r in keep}
+
+
+def _texts(markup_text, pattern):
+    import html as _html
+
+    return [_html.unescape(re.sub(r"<[^>]+>", "", t)).strip() for t in re.findall(pattern, markup_text, re.S)]
+
+
+def fiscal_projections(root):
+    out = []
+    for r in usable(distinct_snapshots(root), "fiscal_projections"):
+        t = markup(page_text(r))
+        topics = [x for x in _texts(t, r'<div class="col-xs-8 linha-simples-titulo">(.*?)</div>') if x]
+        values = [x for x in _texts(t, r'<div class="col-xs-1 linha-simples-dado">(.*?)</div>') if x]
+        uls = [x for x in _texts(t, r'<ul class="projecoes-ul-linha">(.*?)</ul>') if x]
+        if not uls or len(values) < 2:
+            continue
+        m = re.search(r"\d{2}/\d{2}/\d{4}", uls[0])
+        try:
+            day = dt.datetime.strptime(m.group(0), "%d/%m/%Y").date() if m else None
+        except ValueError:
+            day = None
+        if day is None or not values[0].isdigit() or not values[1].isdigit() or len(values) - 2 != 2 * len(topics):
+            continue
+        y1, y2 = int(values[0]), int(values[1])
+        for k, topic in enumerate(topics, 1):
+            out.append((r["snapshot_id"], day, k, topic, y1, values[2 * k]))
+            out.append((r["snapshot_id"], day, k, topic, y2, values[2 * k + 1]))
+    return out
+
+
+def treasury_workbooks(root):
+    out = []
+    for r in usable(distinct_snapshots(root), "treasury"):
+        hrefs = re.findall(r'<a class="td-download-docs-card anual" href="([^"]*)"', markup(page_text(r)))
+        for k, href in enumerate(hrefs[2:], 1):
+            import html as _html
+            from urllib.parse import urljoin
+
+            url = _html.unescape(href)
+            url = url if re.match(r"(?i)https?://", url) else urljoin(r["url"], url)
+            out.append((r["snapshot_id"], k, url, re.sub(r"[?#].*$", "", url).rsplit("/", 1)[-1]))
+    return out
+
+
+MONTHS = ["Janeiro", "Fevereiro", "Março", "Abril", "Maio", "Junho", "Julho", "Agosto", "Setembro", "Outubro", "Novembro", "Dezembro"]
+
+
+def employment_workbooks(root, template):
+    out = []
+    for r in usable(distinct_snapshots(root), "employment"):
+        titles = _texts(markup(page_text(r)), r'<h2 class="[^"]*\boutstanding-title\b[^"]*">(.*?)</h2>')
+        if not titles:
+            continue
+        m = re.search(r"[^\W_]+ - (.*)$", titles[0], re.S)
+        if not m:
+            continue
+        words = re.findall(r"[^\W_]+", m.group(1))
+        if len(words) < 3 or words[0] not in MONTHS or not re.fullmatch(r"[0-9]{4}", words[2]):
+            continue
+        yyyy, mm = words[2], f"{MONTHS.index(words[0]) + 1:02d}"
+        out.append((r["snapshot_id"], 1, template % (yyyy, yyyy, mm), f"{yyyy}{mm}_caged.xlsx"))
+    return out
+
+
+def _cells(row_markup):
+    import html as _html
+
+    parts = re.split(r"(?i)<t[dh](?:\s[^>]*)?>", row_markup)[1:]
+    return [_html.unescape(re.sub(r"<[^>]+>", "", re.split(r"(?i)</t[dh]>", p)[0])).strip() for p in parts]
+
+
+def open_interest(root):
+    """Participant rows and totals of each page, from a regex reading of its markup."""
+    out = []
+    for r in usable(distinct_snapshots(root), "open_interest"):
+        t = markup(page_text(r))
+        start = t.find('id="divContainerIframeBmf"')
+        form = re.search(r"(?s)<form\b.*?</form>", t[start:]) if start >= 0 else None
+        ps = _texts(form.group(0), r"<p>(.*?)</p>") if form else []
+        m = re.search(r"\d{2}/\d{2}/\d{4}", ps[2]) if len(ps) >= 3 else None
+        try:
+            day = dt.datetime.strptime(m.group(0), "%d/%m/%Y").date() if m else None
+        except ValueError:
+            day = None
+        target = None
+        for chunk in re.findall(r"(?s)<table\b.*?(?:</table>|\Z)", t[start:] if start >= 0 else ""):
+            cap = _texts(chunk, r"<caption>(.*?)</caption>")
+            if cap and cap[0] == "MERCADO FUTURO DE DÓLAR":
+                target = chunk
+                break
+        if target is None:
+            continue
+        body = re.sub(r"(?s)<thead>.*?</thead>", "", target)
+        rows = [_cells(x) for x in re.split(r"(?i)<tr\b[^>]*>", body)[1:]]
+        picks = {10: (2, 3, 4, 5, 7, 9, 10), 9: (2, 3, 4, 6, 8, 9)}.get(len(rows))
+        if not picks:
+            continue
+
+        def num(cells, i):
+            v = cells[i - 1].replace(".", "") if len(cells) >= i else ""
+            return int(v) if re.fullmatch(r"[0-9]+", v) else None
+
+        people = []
+        for k, p in enumerate(picks, 1):
+            cells = rows[p - 1]
+            people.append((r["snapshot_id"], day, k, cells[0] if cells else None, num(cells, 2), num(cells, 4)))
+        out.extend(people)
+        buys = [x[4] for x in people if x[4] is not None]
+        sells = [x[5] for x in people if x[5] is not None]
+        out.append((r["snapshot_id"], day, len(people) + 1, "Total", sum(buys) if buys else None, sum(sells) if sells else None))
+    return out

@@ -155,3 +155,31 @@ def test_page_fill_down_equals_window_fill_down(spark, data_dir, folder):
     a, b = by_window.select(*cols), by_array.select(*cols)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fiscal_projections(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = Counter(
+        (r.snapshot_id, r.Data, r.pos, r.Topics, r.year, r.value)
+        for r in projections.query_fiscal_projections(spark, root).collect()
+    )
+    want = Counter(brute.fiscal_projections(root))
+    assert got == want and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_treasury_and_employment_manifests(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in assets.query_treasury_workbooks(spark, root).collect())
+    assert got == Counter(brute.treasury_workbooks(root)) and got
+    got = Counter(tuple(r) for r in assets.query_employment_workbooks(spark, root).collect())
+    assert got == Counter(brute.employment_workbooks(root, assets.EMPLOYMENT_WORKBOOK_URL)) and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_open_interest(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in open_interest.query_open_interest(spark, root).collect())
+    want = Counter(brute.open_interest(root))
+    assert got == want and got, (got - want, want - got)
