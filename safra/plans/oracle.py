@@ -9,8 +9,14 @@ from safra.plans.landing import (
     SNAPSHOT_LANDING_SQL,
     SUCCESSFUL_SNAPSHOTS_SQL,
 )
-from safra.plans.pmi import PMI_SERIES_SQL, SERIES_NAMES_SQL
-from safra.plans.reservoir import READ_HISTORY_SQL
+from safra.plans.pmi import EPOCH_MS_DATES_SQL, PMI_BY_SERIES_SQL, PMI_LATEST_SQL, PMI_SERIES_SQL, SERIES_NAMES_SQL
+from safra.plans.reservoir import (
+    FORMAT_DATES_SQL,
+    READ_HISTORY_SQL,
+    RESERVOIR_DAILY_SQL,
+    RESERVOIR_LEVELS_SQL,
+    RESERVOIR_RECORDS_SQL,
+)
 
 ORACLE_SQL = {
     "successful_snapshots": SUCCESSFUL_SNAPSHOTS_SQL,
@@ -20,4 +26,11 @@ ORACLE_SQL = {
     "series_names": SERIES_NAMES_SQL,
     "pmi_series": PMI_SERIES_SQL,
     "read_history": READ_HISTORY_SQL,
+    "reservoir_records": RESERVOIR_RECORDS_SQL,
+    "reservoir_levels": RESERVOIR_LEVELS_SQL,
+    "reservoir_daily": RESERVOIR_DAILY_SQL,
+    "format_dates": FORMAT_DATES_SQL,
+    "pmi_latest": PMI_LATEST_SQL,
+    "pmi_by_series": PMI_BY_SERIES_SQL,
+    "epoch_ms_dates": EPOCH_MS_DATES_SQL,
 }

@@ -170,6 +170,44 @@ FROM e
 """
 
 
+_ROWS_WITH_FETCH_SQL = (
+    "SELECT s.*, f.fetched_at, f.attr_len FROM ("
+    + PMI_SERIES_SQL
+    + ") s JOIN (SELECT DISTINCT snapshot_id, fetched_at, json_array_length(body, '$.attr') AS attr_len FROM snapshots"
+    + " WHERE source = 'pmi' AND status = 200 AND content IS NOT NULL AND json_valid(body)"
+    + " AND json_type(body) = 'OBJECT' AND json_type(body, '$.attr') = 'ARRAY') f USING (snapshot_id)"
+)
+
+PMI_LATEST_SQL = f"""
+SELECT code, timestamp, series, actual, snapshot_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY code, timestamp ORDER BY fetched_at DESC, snapshot_id DESC, pos DESC) AS rn
+  FROM ({_ROWS_WITH_FETCH_SQL}))
+WHERE rn = 1
+"""
+
+PMI_BY_SERIES_SQL = f"""
+WITH r AS ({_ROWS_WITH_FETCH_SQL}),
+best AS (
+  SELECT code, snapshot_id FROM (
+    SELECT DISTINCT code, snapshot_id, fetched_at,
+           row_number() OVER (PARTITION BY code ORDER BY fetched_at DESC, snapshot_id DESC) AS rn
+    FROM (SELECT DISTINCT code, snapshot_id, fetched_at FROM r))
+  WHERE rn = 1)
+SELECT r.code, r.series, r.pos, r.timestamp, r.actual, r.snapshot_id FROM r JOIN best USING (code, snapshot_id)
+"""
+
+EPOCH_MS_DATES_SQL = """
+WITH f AS (
+  SELECT DISTINCT snapshot_id, body FROM snapshots
+  WHERE source = 'pmi' AND status = 200 AND content IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.attr') = 'ARRAY'),
+t AS (SELECT CAST(json_extract(u.elem, '$.timestamp') AS BIGINT) AS epoch_ms
+      FROM f, unnest(CAST(json_extract(body, '$.attr') AS JSON[])) AS u(elem))
+SELECT DISTINCT epoch_ms, CAST(to_timestamp(epoch_ms / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS utc_date
+FROM t WHERE epoch_ms IS NOT NULL
+"""
+
+
 # -- queries over a folder of tables -------------------------------------------
 
 

@@ -220,6 +220,59 @@ FROM t WHERE data IS NOT NULL
 """
 
 
+# Statements of the feed queries in DuckDB SQL over the snapshots table, used by
+# the tests to check the Spark plans.
+_FEEDS_SQL = """
+SELECT DISTINCT snapshot_id, fetched_at, body FROM snapshots
+WHERE source = 'reservoir_levels' AND status = 200 AND content IS NOT NULL
+  AND json_valid(body) AND json_type(body) = 'ARRAY'
+"""
+
+_LEVEL_SQL = """CASE WHEN json_type(body, '$[{i}].SubsistemaValorUtil') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+      THEN CAST(json_extract(body, '$[{i}].SubsistemaValorUtil') AS DOUBLE) END"""
+
+_DATE_SQL = """CASE WHEN regexp_full_match(json_extract_string(body, '$[0].Data'),
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?')
+      THEN TRY_CAST(substr(json_extract_string(body, '$[0].Data'), 1, 10) AS DATE) END"""
+
+_LEVELS_WITH_FETCH_SQL = f"""
+WITH f AS ({_FEEDS_SQL})
+SELECT snapshot_id, fetched_at, {_DATE_SQL} AS data,
+       {_LEVEL_SQL.format(i=19)} AS sudeste_centro_oeste,
+       {_LEVEL_SQL.format(i=7)} AS sul,
+       {_LEVEL_SQL.format(i=3)} AS nordeste,
+       {_LEVEL_SQL.format(i=1)} AS norte
+FROM f WHERE json_array_length(body) >= 20
+"""
+
+RESERVOIR_LEVELS_SQL = f"""
+SELECT snapshot_id, data, sudeste_centro_oeste, sul, nordeste, norte FROM ({_LEVELS_WITH_FETCH_SQL})
+"""
+
+RESERVOIR_RECORDS_SQL = f"""
+WITH f AS ({_FEEDS_SQL}),
+e AS (SELECT snapshot_id, u.elem, u.pos FROM f, unnest(CAST(json_extract(body, '$') AS JSON[])) WITH ORDINALITY AS u(elem, pos))
+SELECT snapshot_id, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(elem, '$.Data') AS Data,
+       json_extract_string(elem, '$.Subsistema') AS Subsistema,
+       CASE WHEN json_type(elem, '$.SubsistemaValorUtil') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(elem, '$.SubsistemaValorUtil') AS DOUBLE) END AS SubsistemaValorUtil
+FROM e
+"""
+
+RESERVOIR_DAILY_SQL = f"""
+SELECT data, sudeste_centro_oeste, sul, nordeste, norte, snapshot_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY data ORDER BY fetched_at DESC, snapshot_id DESC) AS rn
+  FROM ({_LEVELS_WITH_FETCH_SQL}) WHERE data IS NOT NULL)
+WHERE rn = 1
+"""
+
+FORMAT_DATES_SQL = f"""
+SELECT data, strftime(data, '%Y%m%d') AS compact, strftime(data, '%Y-%m-%d') AS iso, strftime(data, '%d/%m/%Y') AS br
+FROM ({RESERVOIR_DAILY_SQL})
+"""
+
+
 # -- queries over a folder of tables -------------------------------------------
 
 
