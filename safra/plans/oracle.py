@@ -9,9 +9,22 @@ from safra.plans.landing import (
     SNAPSHOT_LANDING_SQL,
     SUCCESSFUL_SNAPSHOTS_SQL,
 )
-from safra.plans.pmi import EPOCH_MS_DATES_SQL, PMI_BY_SERIES_SQL, PMI_LATEST_SQL, PMI_SERIES_SQL, SERIES_NAMES_SQL
+from safra.plans.pmi import (
+    EPOCH_MS_DATES_SQL,
+    PMI_BY_SERIES_SQL,
+    PMI_LATEST_SQL,
+    PMI_REVISIONS_SQL,
+    PMI_SERIES_SQL,
+    SERIES_NAMES_SQL,
+)
 from safra.plans.reservoir import (
+    CSV_EXPORT_RESERVOIR_SQL,
     FORMAT_DATES_SQL,
+    NORMALIZE_LABELS_SQL,
+    PICK_RECORDS_SQL,
+    RESERVOIR_CHANGES_SQL,
+    RESERVOIR_HISTORY_APPEND_SQL,
+    UNION_HISTORY_SQL,
     READ_HISTORY_SQL,
     RESERVOIR_DAILY_SQL,
     RESERVOIR_LEVELS_SQL,
@@ -33,4 +46,11 @@ ORACLE_SQL = {
     "pmi_latest": PMI_LATEST_SQL,
     "pmi_by_series": PMI_BY_SERIES_SQL,
     "epoch_ms_dates": EPOCH_MS_DATES_SQL,
+    "pick_records": PICK_RECORDS_SQL,
+    "normalize_labels": NORMALIZE_LABELS_SQL,
+    "reservoir_changes": RESERVOIR_CHANGES_SQL,
+    "csv_export_reservoir": CSV_EXPORT_RESERVOIR_SQL,
+    "union_history": UNION_HISTORY_SQL,
+    "reservoir_history_append": RESERVOIR_HISTORY_APPEND_SQL,
+    "pmi_revisions": PMI_REVISIONS_SQL,
 }

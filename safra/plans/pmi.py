@@ -196,6 +196,20 @@ best AS (
 SELECT r.code, r.series, r.pos, r.timestamp, r.actual, r.snapshot_id FROM r JOIN best USING (code, snapshot_id)
 """
 
+PMI_REVISIONS_SQL = f"""
+WITH one AS (
+  SELECT code, timestamp, snapshot_id, fetched_at, actual FROM (
+    SELECT *, row_number() OVER (PARTITION BY code, timestamp, snapshot_id ORDER BY pos DESC) AS rn
+    FROM ({_ROWS_WITH_FETCH_SQL}))
+  WHERE rn = 1),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY code, timestamp ORDER BY fetched_at, snapshot_id) AS n,
+            lag(actual) OVER (PARTITION BY code, timestamp ORDER BY fetched_at, snapshot_id) AS previous_actual
+  FROM one)
+SELECT code, timestamp, snapshot_id, fetched_at, actual, previous_actual FROM o
+WHERE n = 1 OR actual IS DISTINCT FROM previous_actual
+"""
+
 EPOCH_MS_DATES_SQL = """
 WITH f AS (
   SELECT DISTINCT snapshot_id, body FROM snapshots

@@ -273,6 +273,55 @@ FROM ({RESERVOIR_DAILY_SQL})
 """
 
 
+PICK_RECORDS_SQL = f"""
+SELECT * FROM ({RESERVOIR_RECORDS_SQL}) WHERE pos IN (1, 2, 4, 8, 20)
+"""
+
+NORMALIZE_LABELS_SQL = f"""
+SELECT Subsistema AS label, lower(replace(Subsistema, ' ', '')) AS column_name, COUNT(*) AS n_records
+FROM ({RESERVOIR_RECORDS_SQL}) WHERE pos IN (2, 4, 8, 20) AND Subsistema IS NOT NULL
+GROUP BY Subsistema
+"""
+
+RESERVOIR_CHANGES_SQL = f"""
+WITH d AS ({RESERVOIR_DAILY_SQL}),
+l AS (
+  SELECT data, 'sudeste/centro-oeste' AS subsystem, sudeste_centro_oeste AS level FROM d
+  UNION ALL SELECT data, 'sul', sul FROM d
+  UNION ALL SELECT data, 'nordeste', nordeste FROM d
+  UNION ALL SELECT data, 'norte', norte FROM d)
+SELECT data, subsystem, level, previous_date, previous_level, level - previous_level AS change FROM (
+  SELECT *, lag(data) OVER (PARTITION BY subsystem ORDER BY data) AS previous_date,
+            lag(level) OVER (PARTITION BY subsystem ORDER BY data) AS previous_level
+  FROM l)
+"""
+
+_PCT_SQL = "COALESCE(CAST(CAST(ROUND(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2)) AS VARCHAR) || '%', '')"
+
+CSV_EXPORT_RESERVOIR_SQL = f"""
+SELECT 1 AS line_no, ';sudeste/centro-oeste;sul;nordeste;norte' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY data) AS INTEGER),
+       strftime(data, '%d/%m/%Y') || ';' || {_PCT_SQL.format(c="sudeste_centro_oeste")} || ';'
+       || {_PCT_SQL.format(c="sul")} || ';' || {_PCT_SQL.format(c="nordeste")} || ';' || {_PCT_SQL.format(c="norte")}
+FROM ({RESERVOIR_DAILY_SQL})
+"""
+
+UNION_HISTORY_SQL = f"""
+SELECT data, sudeste_centro_oeste, sul, nordeste, norte, line_no, CAST(NULL AS BIGINT) AS snapshot_id FROM ({READ_HISTORY_SQL})
+UNION ALL
+SELECT data, sudeste_centro_oeste, sul, nordeste, norte, CAST(NULL AS BIGINT), snapshot_id FROM ({RESERVOIR_LEVELS_SQL})
+"""
+
+RESERVOIR_HISTORY_APPEND_SQL = f"""
+WITH h AS ({READ_HISTORY_SQL})
+SELECT data, sudeste_centro_oeste, sul, nordeste, norte, line_no, CAST(NULL AS BIGINT) AS snapshot_id FROM h
+UNION ALL
+SELECT data, sudeste_centro_oeste, sul, nordeste, norte, CAST(NULL AS BIGINT), snapshot_id
+FROM ({RESERVOIR_DAILY_SQL}) d WHERE data NOT IN (SELECT data FROM h)
+"""
+
+
 # -- queries over a folder of tables -------------------------------------------
 
 
