@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from safra.functions import text as T
 from safra.operators.tables import previous_long
@@ -19,14 +19,10 @@ from safra.sources import snapshots as S
 from safra.sources.tables import snapshots as read_snapshots
 
 SOURCE = "pmi"
-FEED = StructType(
-    [
-        StructField(
-            "attr",
-            ArrayType(StructType([StructField("timestamp", LongType()), StructField("actual", DoubleType())])),
-        )
-    ]
-)
+ELEMENT = StructType([StructField("timestamp", LongType()), StructField("actual", DoubleType())])
+# Elements are read as raw JSON first, so one element that is not an object
+# gives a row of nulls instead of voiding the whole series.
+RAW_FEED = StructType([StructField("attr", ArrayType(StringType()))])
 
 
 def feeds(snapshots: DataFrame) -> DataFrame:
@@ -35,7 +31,7 @@ def feeds(snapshots: DataFrame) -> DataFrame:
         "snapshot_id",
         "fetched_at",
         T.pmi_code(F.col("url")).alias("code"),
-        F.from_json(F.col("body"), FEED)["attr"].alias("attr"),
+        F.transform(F.from_json(F.col("body"), RAW_FEED)["attr"], lambda e: F.from_json(e, ELEMENT)).alias("attr"),
     )
     return S.distinct_snapshots(parsed.filter(F.col("attr").isNotNull())).withColumn(
         "series", T.pmi_series_name(F.col("code"))

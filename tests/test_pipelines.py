@@ -223,3 +223,18 @@ def test_file_manifests(spark):
     assert assets[(1, 1)].download_id is None
     latest = A.latest_assets(snaps, downloads).collect()
     assert [(r.file_name, r.n_bytes) for r in latest] == [("2.xls", 3)]
+
+
+def test_feeds_with_non_object_elements(spark):
+    # Made-up feeds: one element of each array is not an object.
+    recs = [{"Data": "2024-01-02T00:00:00", "Subsistema": "X", "SubsistemaValorUtil": float(i)} for i in range(20)]
+    body = json.dumps(recs[:5] + [7] + recs[6:])
+    pmi_body = json.dumps({"attr": [{"timestamp": 0, "actual": 1.0}, None, 5]})
+    snaps = frame(
+        spark,
+        [snapshot(1, "reservoir_levels", body), snapshot(2, "pmi", pmi_body, url="https://c.test/eu/829.json")],
+    )
+    assert [r.norte for r in R.reservoir_levels(snaps).collect()] == [1.0]
+    assert R.reservoir_records(snaps).filter("pos = 6").collect()[0].Data is None
+    rows = sorted((r.pos, r.actual) for r in P.pmi_series(snaps).collect())
+    assert rows == [(1, 1.0), (2, None), (3, None)]
