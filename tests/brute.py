@@ -242,3 +242,87 @@ def open_interest(root):
         sells = [x[5] for x in people if x[5] is not None]
         out.append((r["snapshot_id"], day, len(people) + 1, "Total", sum(buys) if buys else None, sum(sells) if sells else None))
     return out
+
+
+def read_projection_history(root):
+    import csv
+
+    lines = sorted(
+        (r for r in pq.read_table(f"{root}/history_lines.parquet").to_pylist() if r["file_name"] == "projecoes_ifi.csv"),
+        key=lambda r: r["line_no"],
+    )
+    out, years = [], None
+    for r in lines:
+        line = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if not line.strip():
+            continue
+        fields = next(csv.reader([line], delimiter=";", quotechar='"'))
+        if fields and fields[0] == "Data":
+            years = fields[2:]
+            continue
+        if years is None:
+            continue
+        try:
+            day = dt.datetime.strptime(fields[0].strip(), "%Y-%m-%d").date()
+        except (ValueError, IndexError):
+            day = None
+        topic = fields[1].strip() if len(fields) > 1 else None
+        for j, y in enumerate(years):
+            value = fields[j + 2].strip() if len(fields) > j + 2 else ""
+            if value:
+                y = y.strip()
+                out.append((r["line_no"], day, topic, int(y) if y.isdigit() else None, value))
+    return out
+
+
+def decode_bodies(root):
+    out = []
+    for r in distinct_snapshots(root):
+        if r["content"] is None:
+            continue
+        text = page_text(r)
+        out.append((r["snapshot_id"], r["source"], "utf-8" if r["body"] is not None else "iso-8859-1", len(text), text))
+    return out
+
+
+def find_dates(root):
+    out = []
+    for r in distinct_snapshots(root):
+        if r["status"] != 200 or r["content"] is None or r["source"] in ("pmi", "reservoir_levels"):
+            continue
+        m = re.search(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", page_text(r))
+        if not m:
+            continue
+        try:
+            value = dt.datetime.strptime(m.group(0), "%d/%m/%Y").date()
+        except ValueError:
+            value = None
+        out.append((r["snapshot_id"], m.group(0), value))
+    return out
+
+
+_A = re.compile(r"(?is)<a\b([^>]*)>(.*?)(?=</a>|<a\b|\Z)")
+_HREF = re.compile(r'(?is)\bhref\s*=\s*"([^"]*)"')
+_CLASS = re.compile(r'(?is)\bclass\s*=\s*"([^"]*)"')
+
+
+def extract_links(root):
+    import html as _html
+    from urllib.parse import urljoin
+
+    out = []
+    for r in distinct_snapshots(root):
+        if r["status"] != 200 or r["content"] is None or r["source"] in ("pmi", "reservoir_levels"):
+            continue
+        pos = 0
+        for attrs, inner in _A.findall(markup(page_text(r))):
+            h = _HREF.search(attrs)
+            if not h:
+                continue
+            pos += 1
+            href = _html.unescape(h.group(1))
+            url = href if re.match(r"(?i)https?://", href) else urljoin(r["url"], href)
+            c = _CLASS.search(attrs)
+            text = _html.unescape(re.sub(r"<[^>]+>", "", inner)).strip()
+            out.append((r["snapshot_id"], pos, href, url, _html.unescape(c.group(1)) if c else None, text))
+    return out

@@ -183,3 +183,29 @@ def test_open_interest(spark, data_dir, folder):
     got = Counter(tuple(r) for r in open_interest.query_open_interest(spark, root).collect())
     want = Counter(brute.open_interest(root))
     assert got == want and got, (got - want, want - got)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_read_projection_history(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in projections.query_read_history(spark, root).collect())
+    assert got == Counter(brute.read_projection_history(root)) and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_decode_bodies_and_dates(spark, data_dir, folder):
+    from safra.plans import landing
+
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in landing.query_decode_bodies(spark, root).collect())
+    assert got == Counter(brute.decode_bodies(root)) and got
+    got = Counter(tuple(r) for r in links.query_find_dates(spark, root).collect())
+    assert got == Counter(brute.find_dates(root)) and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_extract_links_values(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in links.query_extract_links(spark, root).collect())
+    want = Counter(brute.extract_links(root))
+    assert got == want and got, (list((got - want).items())[:3], list((want - got).items())[:3])
