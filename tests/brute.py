@@ -326,3 +326,75 @@ def extract_links(root):
             text = _html.unescape(re.sub(r"<[^>]+>", "", inner)).strip()
             out.append((r["snapshot_id"], pos, href, url, _html.unescape(c.group(1)) if c else None, text))
     return out
+
+
+def _inflation_rows(r):
+    """Body rows of the inflation table as lists of p texts (empties kept), or None without a table."""
+    import html as _html
+
+    t = markup(page_text(r))
+    m = re.search(r"(?s)<table\b.*?(?:</table>|\Z)", t)
+    if not m:
+        return None
+    body = re.sub(r"(?s)<thead>.*?</thead>", "", m.group(0))
+    rows = []
+    for row in re.split(r"(?i)<tr\b[^>]*>", body)[1:]:
+        ps = re.findall(r"(?s)<p>(.*?)(?=</p>|<p>|</td>|</tr>|</tbody>|</table>|\Z)", row)
+        rows.append([_html.unescape(re.sub(r"<[^>]+>", "", p)).strip() for p in ps])
+    return rows
+
+
+def _year(text):
+    y = re.sub(r"[\s*]", "", text or "")
+    return dt.date(int(y), 1, 1) if re.fullmatch(r"[0-9]{4}", y) else None
+
+
+def _width(text):
+    if text is None:
+        return None
+    v = text.split(" e ")[-1].strip().replace(",", ".")
+    return float(v) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) else None
+
+
+def inflation_target_bands(root):
+    out = []
+    for r in usable(distinct_snapshots(root), "inflation_bands"):
+        rows = _inflation_rows(r)
+        if rows is None:
+            continue
+        kept = [[t for t in row if t] for row in rows]
+        kept = [row for row in kept if row]
+        for pos, tokens in enumerate(kept, 1):
+            at = {5: 3, 6: 5, 7: 5, 12: 9, 13: 9}.get(len(tokens))
+            out.append((r["snapshot_id"], pos, _year(tokens[0]), _width(tokens[at - 1]) if at else None))
+    return out
+
+
+def fill_down_resolutions(root):
+    out = []
+    for r in usable(distinct_snapshots(root), "inflation_bands"):
+        rows = _inflation_rows(r)
+        if rows is None:
+            continue
+        kept = [[t for t in "\n".join(row).split("\n") if t] for row in rows]
+        kept = [row for row in kept if row]
+        last = {"norma": None, "data": None}
+        for pos, t in enumerate(kept, 1):
+            n = len(t)
+            if n == 7:
+                c = t[:7]
+            elif n == 6:
+                c = t[:6] + [None]
+            elif n == 5:
+                c = [t[0], None, None, t[1], t[2], t[3], t[4]]
+            elif n in (12, 13):
+                c = [t[0]] + [f"{t[i]} e {t[i + 1]}" for i in (1, 3, 5, 7, 9)] + [t[11]]
+            else:
+                c = [t[0]] + [None] * 6
+            for i, name in ((1, "norma"), (2, "data")):
+                if c[i] is None:
+                    c[i] = last[name]
+                else:
+                    last[name] = c[i]
+            out.append((r["snapshot_id"], pos, *c))
+    return out

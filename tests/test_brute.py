@@ -209,3 +209,15 @@ def test_extract_links_values(spark, data_dir, folder):
     got = Counter(tuple(r) for r in links.query_extract_links(spark, root).collect())
     want = Counter(brute.extract_links(root))
     assert got == want and got, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_inflation_tables(spark, data_dir, folder):
+    from safra.plans import inflation
+
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in inflation.query_inflation_target_bands(spark, root).collect())
+    assert got == Counter(brute.inflation_target_bands(root)) and got
+    got = Counter(tuple(r) for r in inflation.query_fill_down_resolutions(spark, root).collect())
+    want = Counter(brute.fill_down_resolutions(root))
+    assert got == want and got, (list((got - want).items())[:2], list((want - got).items())[:2])
