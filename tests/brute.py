@@ -398,3 +398,158 @@ def fill_down_resolutions(root):
                     last[name] = c[i]
             out.append((r["snapshot_id"], pos, *c))
     return out
+
+
+def extract_cells(root):
+    import html as _html
+
+    out = []
+    for r in usable(distinct_snapshots(root), "open_interest"):
+        t = markup(page_text(r))
+        for tpos, chunk in enumerate(re.findall(r"(?s)<table\b.*?(?:</table>|\Z)", t), 1):
+            cap = _texts(chunk, r"<caption>(.*?)</caption>")
+            caption = cap[0] if cap else None
+            head = re.search(r"(?s)<thead>(.*?)(?:</thead>|\Z)", chunk)
+            sections = [("thead", head.group(1) if head else ""), ("tbody", re.sub(r"(?s)<thead>.*?(?:</thead>|\Z)", "", chunk))]
+            for section, part in sections:
+                for rpos, row in enumerate(re.split(r"(?i)<tr\b[^>]*>", part)[1:], 1):
+                    cells = re.findall(r"(?is)<t[dh]\b([^>]*)>(.*?)(?=<t[dh]\b|</tr>|<tr\b|</tbody>|</table>|\Z)", row)
+                    for cpos, (attrs, inner) in enumerate(cells, 1):
+                        span = re.search(r'colspan="(\d+)"', attrs)
+                        text = _html.unescape(re.sub(r"<[^>]+>", "", inner)).strip()
+                        bold = bool(re.search(r"(?i)<(b|strong)[\s>]", inner))
+                        out.append((r["snapshot_id"], tpos, caption, section, rpos, cpos, int(span.group(1)) if span else 1, text, bold))
+    return out
+
+
+def updated_on_text(root):
+    out = []
+    for r in usable(distinct_snapshots(root), "open_interest"):
+        t = markup(page_text(r))
+        start = t.find('id="divContainerIframeBmf"')
+        form = re.search(r"(?s)<form\b.*?</form>", t[start:]) if start >= 0 else None
+        ps = _texts(form.group(0), r"<p>(.*?)</p>") if form else []
+        out.append((r["snapshot_id"], ps[2] if len(ps) >= 3 else None))
+    return out
+
+
+def rendered_rows(root):
+    out, shapes = [], []
+    for r in usable(distinct_snapshots(root), "inflation_bands"):
+        rows = _inflation_rows(r)
+        if rows is None:
+            continue
+        for pos, row in enumerate(rows, 1):
+            out.append((r["snapshot_id"], pos, "\n".join(row)))
+        sizes = [len([t for t in row if t]) for row in rows]
+        sizes = [n for n in sizes if n]
+        shapes.append((r["snapshot_id"], len(sizes), max(sizes) if sizes else None))
+    return out, shapes
+
+
+def file_manifests(root):
+    """(source, snapshot_id, pos, url, file_name) for the link-based manifests."""
+    import html as _html
+    from urllib.parse import urljoin
+
+    def absolute(base, href):
+        href = _html.unescape(href)
+        return href if re.match(r"(?i)https?://", href) else urljoin(base, href)
+
+    out = []
+    for r in distinct_snapshots(root):
+        if r["status"] != 200 or r["content"] is None:
+            continue
+        t = markup(page_text(r))
+        src, base = r["source"], r["url"]
+        if src == "household_debt":
+            for attrs in re.findall(r"(?is)<a\b([^>]*)>", t):
+                c = re.search(r'class="([^"]*)"', attrs)
+                h = re.search(r'href="([^"]*)"', attrs)
+                if c and h and "download" in c.group(1).split():
+                    url = absolute(base, h.group(1))
+                    name = re.sub(r"[?#].*$", "", url).rsplit("/", 1)[-1].replace("peic_link_download_", "peic_")
+                    out.append((src, r["snapshot_id"], 1, url, name))
+                    break
+        elif src == "proxy_rate":
+            for href in re.findall(r'(?is)<a\b[^>]*href="([^"]*)"', t):
+                href = _html.unescape(href)
+                if re.search(r"/wp-content/uploads/proxy-funds-rate-data\.xlsx\?[0-9]+", href):
+                    origin = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", base).group(0)
+                    url = href if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", href) else origin + "/" + href.lstrip("/")
+                    out.append((src, r["snapshot_id"], 1, url, url.split("?", 1)[0].rsplit("/", 1)[-1]))
+                    break
+        elif src == "policy_minutes":
+            m = re.search(r'(?s)<div id="publicacao">.*?<download>\s*<div>\s*<div>\s*<a\b[^>]*href="([^"]*)"', t)
+            if m:
+                url = absolute(base, m.group(1))
+                out.append((src, r["snapshot_id"], 1, url, re.sub(r"[?#].*$", "", url).rsplit("/", 1)[-1]))
+        elif src == "fuel_parity":
+            m = re.search(r'(?s)<div class="cards">\s*<div>\s*<a\b[^>]*>\s*<img\b[^>]*src="([^"]*)"[^>]*>\s*<div>\s*<h5>(.*?)</h5>', t)
+            if m:
+                d = re.search(r"\d{2}/\d{2}/\d{4}", m.group(2))
+                try:
+                    day = dt.datetime.strptime(d.group(0), "%d/%m/%Y").date() if d else None
+                except ValueError:
+                    day = None
+                if day:
+                    out.append((src, r["snapshot_id"], 1, absolute(base, m.group(1)), day.strftime("%Y%m%d") + "_abicom.png"))
+    return out
+
+
+def all_manifests(root, employment_template):
+    rows = list(file_manifests(root))
+    rows += [("treasury", *r) for r in treasury_workbooks(root)]
+    rows += [("employment", *r) for r in employment_workbooks(root, employment_template)]
+    return rows
+
+
+def collected_assets(root, employment_template):
+    downloads = pq.read_table(f"{root}/downloads.parquet").to_pylist()
+    last = {}
+    for d in downloads:
+        if d["snapshot_id"] is None:
+            continue
+        key = (d["snapshot_id"], d["url"])
+        if key not in last or (d["requested_at"], d["download_id"]) > (last[key]["requested_at"], last[key]["download_id"]):
+            last[key] = d
+    out = []
+    for source, sid, pos, url, name in all_manifests(root, employment_template):
+        d = last.get((sid, url))
+        out.append(
+            (sid, source, pos, url, name, d and d["download_id"], d and d["requested_at"], d and d["status"],
+             d["content"] if d and d["status"] == 200 else None)
+        )
+    return out
+
+
+def latest_and_versions(root, employment_template):
+    import hashlib
+
+    ok = [a for a in collected_assets(root, employment_template) if a[7] == 200]
+    latest = {}
+    for a in ok:
+        key = (a[1], a[4])
+        if key not in latest or (a[6], a[5]) > (latest[key][6], latest[key][5]):
+            latest[key] = a
+    def size(c):
+        return None if c is None else len(c)
+
+    def digest(c):
+        return None if c is None else hashlib.sha256(c).hexdigest()
+
+    latest_rows = [(k[0], k[1], a[3], a[5], size(a[8]), a[8]) for k, a in latest.items()]
+    groups = {}
+    for a in ok:
+        groups.setdefault((a[1], a[4], digest(a[8]), size(a[8])), []).append(a)
+    per_name = {}
+    for (src, name, _, n), items in groups.items():
+        first = min(items, key=lambda a: (a[6], a[5]))
+        per_name.setdefault((src, name), []).append(
+            (min(a[6] for a in items), first[5], max(a[6] for a in items), len(items), n)
+        )
+    versions = []
+    for (src, name), vs in per_name.items():
+        for v, (first_at, _, last_at, count, n) in enumerate(sorted(vs), 1):
+            versions.append((src, name, v, first_at, last_at, count, n))
+    return latest_rows, versions

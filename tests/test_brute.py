@@ -221,3 +221,52 @@ def test_inflation_tables(spark, data_dir, folder):
     got = Counter(tuple(r) for r in inflation.query_fill_down_resolutions(spark, root).collect())
     want = Counter(brute.fill_down_resolutions(root))
     assert got == want and got, (list((got - want).items())[:2], list((want - got).items())[:2])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_extract_cells_values(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in open_interest.query_extract_cells(spark, root).collect())
+    want = Counter(brute.extract_cells(root))
+    assert got == want and got, (list((got - want).items())[:2], list((want - got).items())[:2])
+    got = Counter(tuple(r) for r in open_interest.query_select_path(spark, root).collect())
+    assert got == Counter(brute.updated_on_text(root))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rendered_rows_and_shapes(spark, data_dir, folder):
+    from safra.plans import inflation
+
+    root = f"{data_dir}/{folder}"
+    rows, shapes = brute.rendered_rows(root)
+    assert Counter(tuple(r) for r in inflation.query_rendered_text(spark, root).collect()) == Counter(rows)
+    assert Counter(tuple(r) for r in inflation.query_table_shape(spark, root).collect()) == Counter(shapes)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_link_manifests(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    sources = ("household_debt", "proxy_rate", "policy_minutes", "fuel_parity")
+    got = Counter(
+        (r.source, r.snapshot_id, r.pos, r.url, r.file_name)
+        for r in assets.query_asset_manifest(spark, root).collect()
+        if r.source in sources
+    )
+    want = Counter(brute.file_manifests(root))
+    assert got == want and got, (list((got - want).items())[:2], list((want - got).items())[:2])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_assets_from_downloads(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    tmpl = assets.EMPLOYMENT_WORKBOOK_URL
+    want = Counter(
+        tuple(norm(v) for v in (a[0], a[1], a[2], a[3], a[4], a[5], a[7], a[8])) for a in brute.collected_assets(root, tmpl)
+    )
+    _, got = spark_rows(assets.query_collect_assets(spark, root))
+    assert got == want and got
+    latest, versions = brute.latest_and_versions(root, tmpl)
+    _, got = spark_rows(assets.query_latest_assets(spark, root))
+    assert got == _norm(latest) and got
+    _, got = spark_rows(assets.query_asset_versions(spark, root))
+    assert got == _norm(versions) and got
