@@ -553,3 +553,204 @@ def latest_and_versions(root, employment_template):
         for v, (first_at, _, last_at, count, n) in enumerate(sorted(vs), 1):
             versions.append((src, name, v, first_at, last_at, count, n))
     return latest_rows, versions
+
+
+def projection_lists(root):
+    """Per page: (snapshot_id, fetched_at, raw value texts, topics without blanks, values without blanks, Data)."""
+    out = []
+    for r in usable(distinct_snapshots(root), "fiscal_projections"):
+        t = markup(page_text(r))
+        raw_values = _texts(t, r'<div class="col-xs-1 linha-simples-dado">(.*?)</div>')
+        topics = [x for x in _texts(t, r'<div class="col-xs-8 linha-simples-titulo">(.*?)</div>') if x]
+        uls = [x for x in _texts(t, r'<ul class="projecoes-ul-linha">(.*?)</ul>') if x]
+        m = re.search(r"\d{2}/\d{2}/\d{4}", uls[0]) if uls else None
+        try:
+            day = dt.datetime.strptime(m.group(0), "%d/%m/%Y").date() if m else None
+        except ValueError:
+            day = None
+        out.append((r["snapshot_id"], r["fetched_at"], raw_values, topics, [v for v in raw_values if v], day))
+    return out
+
+
+def projection_parts(root):
+    select, blanks, pairs, zipped = [], [], [], []
+    for sid, _, raw, topics, values, _ in projection_lists(root):
+        select += [(sid, i, v) for i, v in enumerate(raw, 1)]
+        blanks += [(sid, i, t) for i, t in enumerate(topics, 1)]
+        if len(values) > 2:
+            y1 = int(values[0]) if values[0].isdigit() else None
+            y2 = int(values[1]) if values[1].isdigit() else None
+            page_pairs = []
+            for k in range(1, (len(values) - 1) // 2 + 1):
+                v2 = values[2 * k + 1] if 2 * k + 1 < len(values) else None
+                page_pairs.append((sid, k, y1, y2, values[2 * k], v2))
+            pairs += page_pairs
+            zipped += [(sid, k, topics[k - 1], v1, v2) for (_, k, _, _, v1, v2) in page_pairs if k <= len(topics)]
+    return select, blanks, pairs, zipped
+
+
+def projections_by_publication(root):
+    rows = fiscal_projections(root)
+    fetched = {sid: f for sid, f, *_ in projection_lists(root)}
+    best = {}
+    for sid, day, *_ in rows:
+        if day not in best or (fetched[sid], sid) > (fetched[best[day]], best[day]):
+            best[day] = sid
+    return [(day, k, y, topic, v, sid) for sid, day, k, topic, y, v in rows if best[day] == sid]
+
+
+def projection_revisions(root):
+    once = {}
+    for day, k, y, topic, v, _ in projections_by_publication(root):
+        key = (day, topic, y)
+        if key not in once or k < once[key][0]:
+            once[key] = (k, v)
+    series = {}
+    for (day, topic, y), (_, v) in once.items():
+        series.setdefault((topic, y), []).append((day, v))
+    out = []
+    for (topic, y), items in series.items():
+        prev = None
+        for day, v in sorted(items, key=lambda x: x[0]):
+            if prev is None or prev != v:
+                out.append((topic, y, day, v, prev))
+            prev = v
+    return out
+
+
+def projection_history(root):
+    old = read_projection_history(root)
+    stored = {day for _, day, *_ in old}
+    new = [(day, topic, y, v, None, sid) for day, k, y, topic, v, sid in projections_by_publication(root) if day not in stored]
+    return [(day, topic, y, v, line_no, None) for line_no, day, topic, y, v in old] + new
+
+
+def inflation_parts(root):
+    split, merged, short, years, latest = [], [], [], set(), []
+    for r in usable(distinct_snapshots(root), "inflation_bands"):
+        rows = _inflation_rows(r)
+        if rows is None:
+            continue
+        kept = [[t for t in "\n".join(row).split("\n") if t] for row in rows]
+        kept = [row for row in kept if row]
+        width = max((len(k) for k in kept), default=0)
+        for pos, t in enumerate(kept, 1):
+            sid = r["snapshot_id"]
+            split.append((sid, pos, len(t), tuple(t + [""] * (width - len(t)))))
+            years.add(t[0])
+            if len(t) in (12, 13):
+                pairs = [f"{t[i]} e {t[i + 1]}" for i in (1, 3, 5, 7, 9)]
+                merged.append((sid, pos, t[0], *pairs, t[11]))
+                for name, text in zip(("norma", "data", "meta", "tamanho_intervalo", "intervalo_tolerancia"), pairs):
+                    latest.append((sid, pos, name, text, text.split(" e ")[-1]))
+            if len(t) == 5:
+                short.append((sid, pos, t[0], None, None, t[1], t[2], t[3], t[4]))
+    return split, merged, short, [(y, _year(y)) for y in years], latest
+
+
+def inflation_band_table(root):
+    patches = {}
+    for p in pq.read_table(f"{root}/cell_patches.parquet").to_pylist():
+        if p["source"] == "inflation_bands" and p["value"] is not None:
+            key = (p["ano"], p["column_name"])
+            if key not in patches or p["patch_id"] > patches[key][0]:
+                patches[key] = (p["patch_id"], p["value"])
+    names = ("norma", "data", "meta", "tamanho_intervalo", "intervalo_tolerancia", "inflacao_efetiva")
+    out = []
+    for sid, pos, ano, *rest in fill_down_resolutions(root):
+        year = _year(ano)
+        values = dict(zip(names, rest))
+        values["tamanho_intervalo"] = _width(values["tamanho_intervalo"])
+        for name in names:
+            hit = patches.get((year.year if year else None, name))
+            if hit:
+                values[name] = _width(hit[1]) if name == "tamanho_intervalo" else hit[1]
+        out.append((sid, pos, year, *[values[n] for n in names]))
+    return out
+
+
+def open_interest_parts(root):
+    cells = extract_cells(root)
+    tables = {}
+    for sid, tpos, caption, section, rpos, cpos, span, text, bold in cells:
+        tables.setdefault(sid, {}).setdefault(tpos, {"caption": caption, "rows": {}})
+        if section == "tbody":
+            tables[sid][tpos]["rows"].setdefault(rpos, {})[cpos] = (text, bold)
+    n_tables = {}
+    for r in usable(distinct_snapshots(root), "open_interest"):
+        n_tables[r["snapshot_id"]] = len(re.findall(r"(?s)<table\b.*?(?:</table>|\Z)", markup(page_text(r))))
+    by_caption, records = [], []
+    for sid, ts in tables.items():
+        hits = sorted(t for t, v in ts.items() if v["caption"] == "MERCADO FUTURO DE DÓLAR")
+        if not hits:
+            continue
+        by_caption.append((sid, hits[0], len(hits), n_tables[sid]))
+        rows = ts[hits[0]]["rows"]
+        for rpos in sorted(rows):
+            row = rows[rpos]
+            records.append((sid, rpos, row.get(1, (None,))[0], row.get(2, (None,))[0], row.get(4, (None,))[0],
+                            bool(row.get(1, (None, False))[1]), len(rows)))
+    numbers = []
+    for sid, tpos, caption, section, rpos, cpos, span, text, bold in cells:
+        if section == "tbody" and cpos in (2, 4):
+            v = text.strip().replace(".", "")
+            numbers.append((sid, tpos, rpos, cpos, text, int(v) if re.fullmatch(r"[0-9]+", v) else None))
+    return by_caption, records, numbers
+
+
+def open_interest_derived(root):
+    rows = open_interest(root)
+    fetched = {r["snapshot_id"]: r["fetched_at"] for r in distinct_snapshots(root)}
+    pages = {}
+    for sid, day, pos, name, buy, sell in rows:
+        pages.setdefault(sid, []).append((pos, name, buy, sell, day))
+    totals, csv_lines, best = [], [], {}
+    for sid, items in pages.items():
+        items.sort()
+        day = items[0][4]
+        people = items[:-1]
+        buys = [i[2] for i in people if i[2] is not None]
+        sells = [i[3] for i in people if i[3] is not None]
+        totals.append((sid, day, sum(buys) if buys else None, sum(sells) if sells else None, len(people),
+                       sum(1 for i in people if i[2] is None or i[3] is None)))
+        csv_lines.append((sid, 1, (day.isoformat() if day else "") + ";Compra;Venda"))
+        for pos, name, buy, sell, _ in items:
+            csv_lines.append((sid, pos + 1, ";".join([name or "", "" if buy is None else str(buy), "" if sell is None else str(sell)])))
+        if day is not None and (day not in best or (fetched[sid], sid) > (fetched[best[day]], best[day])):
+            best[day] = sid
+    by_pub = [(day, pos, name, buy, sell, sid) for sid, day, pos, name, buy, sell in rows if day is not None and best.get(day) == sid]
+    return totals, csv_lines, by_pub
+
+
+def employment_titles(root):
+    titles, periods = [], []
+    for r in usable(distinct_snapshots(root), "employment"):
+        found = _texts(markup(page_text(r)), r'<h2 class="[^"]*\boutstanding-title\b[^"]*">(.*?)</h2>')
+        if not found:
+            continue
+        title = found[0]
+        titles.append((r["snapshot_id"], title, len(found)))
+        m = re.search(r"[^\W_]+ - (.*)$", title, re.S)
+        words = re.findall(r"[^\W_]+", m.group(1)) if m else []
+        month = MONTHS.index(words[0]) + 1 if words and words[0] in MONTHS else None
+        year = int(words[2]) if len(words) >= 3 and re.fullmatch(r"[0-9]{4}", words[2]) else None
+        periods.append((r["snapshot_id"], title, year if m else None, month if m else None))
+    return titles, periods
+
+
+def asset_names(root):
+    out = []
+    for sid, pos, href, url, cls, text in extract_links(root):
+        path = re.sub(r"[?#].*$", "", url)
+        if re.search(r"(?i)\.(xlsx|xls|pdf|png)$", path):
+            out.append((sid, pos, url, path.rsplit("/", 1)[-1]))
+    return out
+
+
+def decimal_values(root):
+    out = []
+    for sid, day, k, topic, y, v in fiscal_projections(root):
+        t = v.strip().replace(".", "").replace(",", ".")
+        num = float(t) if re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
+        out.append((sid, k, y, v, num))
+    return out

@@ -270,3 +270,91 @@ def test_assets_from_downloads(spark, data_dir, folder):
     assert got == _norm(latest) and got
     _, got = spark_rows(assets.query_asset_versions(spark, root))
     assert got == _norm(versions) and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_projection_parts(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    select, blanks, pairs, zipped = brute.projection_parts(root)
+    for query, want in [
+        (projections.query_select_elements, select),
+        (projections.query_drop_blank_tokens, blanks),
+        (projections.query_deinterleave_values, pairs),
+        (projections.query_zip_topics_values, zipped),
+    ]:
+        got = Counter(tuple(r) for r in query(spark, root).collect())
+        assert got == Counter(want) and got, query.__name__
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_projection_publications(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = Counter(tuple(r) for r in projections.query_by_publication(spark, root).collect())
+    assert got == Counter(brute.projections_by_publication(root)) and got
+    got = Counter(tuple(r) for r in projections.query_projection_revisions(spark, root).collect())
+    assert got == Counter(brute.projection_revisions(root)) and got
+    got = Counter(tuple(r) for r in projections.query_history(spark, root).collect())
+    assert got == Counter(brute.projection_history(root)) and got
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_inflation_parts(spark, data_dir, folder):
+    from safra.plans import inflation
+
+    root = f"{data_dir}/{folder}"
+    split, merged, short, years, latest = brute.inflation_parts(root)
+    got = Counter((r.snapshot_id, r.pos, r.n_tokens, tuple(r.tokens)) for r in inflation.query_split_and_pad_rows(spark, root).collect())
+    assert got == Counter(split) and got
+    for query, want in [
+        (inflation.query_merge_revision_pairs, merged),
+        (inflation.query_realign_short_rows, short),
+        (inflation.query_year_to_date, years),
+        (inflation.query_latest_revision, latest),
+        (inflation.query_inflation_band_table, brute.inflation_band_table(root)),
+    ]:
+        got = Counter(tuple(r) for r in query(spark, root).collect())
+        assert got == Counter(want) and got, query.__name__
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_open_interest_parts(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    by_caption, records, numbers = brute.open_interest_parts(root)
+    totals, csv_lines, by_pub = brute.open_interest_derived(root)
+    for query, want in [
+        (open_interest.query_table_by_caption, by_caption),
+        (open_interest.query_open_interest_records, records),
+        (open_interest.query_open_interest_cell_numbers, numbers),
+        (open_interest.query_open_interest_totals, totals),
+        (open_interest.query_csv_export, csv_lines),
+        (open_interest.query_open_interest_by_publication, by_pub),
+    ]:
+        got = Counter(tuple(r) for r in query(spark, root).collect())
+        want = Counter(want)
+        assert got == want and got, (query.__name__, list((got - want).items())[:2], list((want - got).items())[:2])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_titles_names_and_decimals(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    titles, periods = brute.employment_titles(root)
+    for query, want in [
+        (assets.query_first_outstanding_title, titles),
+        (assets.query_parse_period_pt, periods),
+        (links.query_asset_names, brute.asset_names(root)),
+        (projections.query_parse_decimal_br, brute.decimal_values(root)),
+    ]:
+        got = Counter(tuple(r) for r in query(spark, root).collect())
+        assert got == Counter(want) and got, query.__name__
+
+
+def test_backfill_counts_match_the_queries(spark, data_dir, scratch):
+    from safra.plans import backfill
+    from safra.sources import tables
+
+    root = f"{data_dir}/sf0.01"
+    summary = {r.table: r.n_rows for r in backfill.rebuild(spark, root, f"{scratch}/backfill").collect()}
+    snaps = tables.snapshots(spark, root)
+    built = backfill.outputs(snaps, tables.downloads(spark, root), tables.history_lines(spark, root), tables.cell_patches(spark, root))
+    assert summary == {name: df.count() for name, df in built.items()}
+    assert summary["open_interest"] == open_interest.query_open_interest(spark, root).count()
