@@ -295,29 +295,34 @@ def _mapper_for(probes: dict, probe_sources: dict | None, keep: tuple):
     wanted = {name: frozenset(srcs) for name, srcs in (probe_sources or {}).items()}
 
     def parse_batches(batches):
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            bases = batch.column("url").to_pylist()
-            sources = batch.column("source").to_pylist() if wanted else [None] * len(texts)
-            docs = []
-            for text, base, source in zip(texts, bases, sources):
-                if text is None:
-                    docs.append(None)
-                    continue
-                try:
-                    tree = dom.parse(text)
-                    docs.append(
-                        {
-                            name: probe.extract(tree, base)
-                            for name, probe in items
-                            if name not in wanted or source in wanted[name]
-                        }
-                    )
-                except Exception:
-                    # One broken page gives a null result; it never fails the job.
-                    docs.append(None)
-            columns = [batch.column(k) for k in keep] + [pa.array(docs, type=arrow_doc)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "doc"])
+        for whole in batches:
+            # Output batches of at most 256 pages, whatever size Spark sends in.
+            for start in range(0, whole.num_rows, 256):
+                yield parse_slice(whole.slice(start, 256))
+
+    def parse_slice(batch):
+        texts = batch.column("text").to_pylist()
+        bases = batch.column("url").to_pylist()
+        sources = batch.column("source").to_pylist() if wanted else [None] * len(texts)
+        docs = []
+        for text, base, source in zip(texts, bases, sources):
+            if text is None:
+                docs.append(None)
+                continue
+            try:
+                tree = dom.parse(text)
+                docs.append(
+                    {
+                        name: probe.extract(tree, base)
+                        for name, probe in items
+                        if name not in wanted or source in wanted[name]
+                    }
+                )
+            except Exception:
+                # One broken page gives a null result; it never fails the job.
+                docs.append(None)
+        columns = [batch.column(k) for k in keep] + [pa.array(docs, type=arrow_doc)]
+        return pa.RecordBatch.from_arrays(columns, names=[*keep, "doc"])
 
     _MAPPERS[key] = (parse_batches, doc_type)
     return _MAPPERS[key]

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs assume. AQE re-plans joins and coalesces shuffle partitions
 # from runtime sizes; small Arrow batches bound the memory one Python worker
-# holds when pages are large (some carry 90 KB of inline script).
+# holds when pages are large (some carry 90 KB of inline script); Spark also caps
+# each Arrow batch at spark.sql.execution.arrow.maxBytesPerBatch (64 MB by default).
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

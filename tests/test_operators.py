@@ -100,3 +100,17 @@ def test_previous_long_carries_across_buckets(spark):
     assert got[("k", 5)] == (None, True)
     assert got[("k", 6)] == (5.0, True)
     assert got[("j", 5)] == (None, False)
+
+
+def test_parse_step_slices_large_input_batches(spark):
+    from safra.operators.html import Elements, parse_pages
+
+    # Made-up pages: 700 small documents in one partition.
+    rows = [(i, "https://s.test/", f"<html><body><p class='v'>{i}</p><p>x</p></body></html>") for i in range(700)]
+    pages = spark.createDataFrame(rows, "snapshot_id long, url string, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    try:
+        got = parse_pages(pages, {"v": Elements(tag="p", cls="v")}).select("snapshot_id", F.col("doc.v")[0]["text"].alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+    assert sorted((r.snapshot_id, r.t) for r in got) == [(i, str(i)) for i in range(700)]
