@@ -2,8 +2,8 @@
 
 A pipeline describes what it needs from each page as a dict of *probes*
 (elements by tag and class, elements at a child-step path, tables, token rows
-of a table). `parse_html` evaluates all of them in **one parse per page**,
-inside an Arrow-batched UDF, and returns a struct with one field per probe.
+of a table). `parse_pages` evaluates all of them in **one parse per page**,
+in an Arrow-batched `mapInArrow` step, and adds a struct with one field per probe.
 Everything after that (picking positions, filtering, numbering, exploding)
 is ordinary Spark code over arrays, so it stays in the JVM.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -188,88 +188,6 @@ class RowTokens:
         return rows
 
 
-def _make_udf(probes: dict, probe_sources: dict | None):
-    import pyarrow as pa
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    ship_by_value()
-    items = tuple(probes.items())
-    for _, probe in items:
-        if isinstance(probe, Elements) and probe.path is not None:
-            dom.compile_path(probe.path)  # fail fast on a malformed path
-    spark_type = StructType([StructField(name, p.spark_type) for name, p in items])
-    arrow_type = to_arrow_type(spark_type)
-    wanted = {name: frozenset(srcs) for name, srcs in (probe_sources or {}).items()}
-
-    def run(texts, bases, sources):
-        out = []
-        for text, base, source in zip(texts, bases, sources):
-            if text is None:
-                out.append(None)
-                continue
-            try:
-                doc = dom.parse(text)
-                out.append(
-                    {
-                        name: probe.extract(doc, base)
-                        for name, probe in items
-                        if name not in wanted or source in wanted[name]
-                    }
-                )
-            except Exception:
-                # One broken page gives a null result; it never fails the job.
-                out.append(None)
-        return pa.array(out, type=arrow_type)
-
-    if probe_sources is None:
-
-        def parse_batch(texts: pa.Array, bases: pa.Array) -> pa.Array:
-            n = len(texts)
-            return run(texts.to_pylist(), bases.to_pylist(), [None] * n)
-
-        parse_batch.__annotations__ = {"texts": pa.Array, "bases": pa.Array, "return": pa.Array}
-        return F.arrow_udf(parse_batch, spark_type)
-
-    def parse_batch_by_source(texts: pa.Array, bases: pa.Array, sources: pa.Array) -> pa.Array:
-        return run(texts.to_pylist(), bases.to_pylist(), sources.to_pylist())
-
-    # Spark reads the UDF kind from real (not postponed) annotations.
-    parse_batch_by_source.__annotations__ = {
-        "texts": pa.Array,
-        "bases": pa.Array,
-        "sources": pa.Array,
-        "return": pa.Array,
-    }
-    return F.arrow_udf(parse_batch_by_source, spark_type)
-
-
-_UDFS: dict = {}
-
-
-def _udf_for(probes: dict, probe_sources: dict | None):
-    """One UDF per distinct probe set, so equal requests give equal plans (and can share a cache)."""
-    key = (
-        tuple(probes.items()),
-        None if probe_sources is None else tuple((k, tuple(v)) for k, v in sorted(probe_sources.items())),
-    )
-    if key not in _UDFS:
-        _UDFS[key] = _make_udf(probes, probe_sources)
-    return _UDFS[key]
-
-
-def parse_html(text: Column, base_url: Column, probes: dict, source: Column | None = None,
-               probe_sources: dict | None = None) -> Column:
-    """Struct with one field per probe, from one parse of each page.
-
-    With `source` and `probe_sources` (probe name -> sources), a probe is
-    evaluated only on pages of its sources and is null on the others, so
-    pages of several sources share one scan and one parse.
-    """
-    if probe_sources is None:
-        return _udf_for(probes, None)(text, base_url)
-    return _udf_for(probes, probe_sources)(text, base_url, source)
-
-
 _MAPPERS: dict = {}
 
 
