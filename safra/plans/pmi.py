@@ -20,8 +20,9 @@ from safra.sources.tables import snapshots as read_snapshots
 
 SOURCE = "pmi"
 ELEMENT = StructType([StructField("timestamp", LongType()), StructField("actual", DoubleType())])
-# Elements are read as raw JSON first, so one element that is not an object
-# gives a row of nulls instead of voiding the whole series.
+FEED = StructType([StructField("attr", ArrayType(ELEMENT))])
+# When one element is not an object the typed parse voids the whole series;
+# only then are the elements read as raw JSON one by one (a row of nulls each).
 RAW_FEED = StructType([StructField("attr", ArrayType(StringType()))])
 
 
@@ -31,7 +32,10 @@ def feeds(snapshots: DataFrame) -> DataFrame:
         "snapshot_id",
         "fetched_at",
         T.pmi_code(F.col("url")).alias("code"),
-        F.transform(F.from_json(F.col("body"), RAW_FEED)["attr"], lambda e: F.from_json(e, ELEMENT)).alias("attr"),
+        F.coalesce(
+            F.from_json(F.col("body"), FEED)["attr"],
+            F.transform(F.from_json(F.col("body"), RAW_FEED)["attr"], lambda e: F.from_json(e, ELEMENT)),
+        ).alias("attr"),
     )
     return S.distinct_snapshots(parsed.filter(F.col("attr").isNotNull())).withColumn(
         "series", T.pmi_series_name(F.col("code"))

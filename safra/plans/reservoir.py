@@ -38,10 +38,10 @@ LEVELS = tuple(LEVEL_POS)
 
 def feeds(snapshots: DataFrame) -> DataFrame:
     """(snapshot_id, fetched_at, recs) for every distinct feed whose body is a JSON array."""
-    # Elements are read as raw JSON first, so one element that is not an object
-    # (a number, null) gives a record of nulls instead of voiding the whole feed.
+    # When one element is not an object (a number) the typed parse voids the
+    # whole feed; only then are the elements read as raw JSON one by one.
     raw = F.from_json(F.col("body"), ArrayType(StringType()))
-    recs = F.transform(raw, lambda e: F.from_json(e, RECORD))
+    recs = F.coalesce(F.from_json(F.col("body"), FEED), F.transform(raw, lambda e: F.from_json(e, RECORD)))
     ok = S.usable(snapshots, sources=[SOURCE]).select("snapshot_id", "fetched_at", recs.alias("recs"))
     return S.distinct_snapshots(ok.filter(F.col("recs").isNotNull()))
 
