@@ -281,6 +281,7 @@ _TOKEN = re.compile(
 )
 _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+)))?""")
 _RAW_TEXT = ("script", "style")
+_RAW_END = {tag: re.compile(r"</" + tag + r"[\s/>]", re.I) for tag in _RAW_TEXT}
 
 
 def _attributes(text: str):
@@ -320,7 +321,7 @@ def parse(html: str) -> Node:
             tag = opening.lower()
             start_tag(tag, _attributes(attr_text) if attr_text and not attr_text.isspace() else ())
             if tag in _RAW_TEXT:
-                end = re.compile(r"</" + tag + r"[\s/>]", re.I).search(html, pos)
+                end = _RAW_END[tag].search(html, pos)
                 stop = end.start() if end else n
                 if stop > pos:
                     data(html[pos:stop])
@@ -397,8 +398,8 @@ _ABSOLUTE_HTTP = re.compile(r"^https?://", re.I)
 _STEP = re.compile(r"^([^\[\]]+)(?:\[(\d+)\])?$")
 
 
-def compile_path(path: str):
-    """`#id/a/b[2]/c` or `/html/body/...` into (anchor id or None, [(name, index or None)])."""
+def _compile_path(path: str):
+    """`#id/a/b[2]/c` or `/html/body/...` into (anchor id or None, ((name, index or None), ...))."""
     if path.startswith("#"):
         head, _, rest = path[1:].partition("/")
         anchor = head
@@ -412,7 +413,18 @@ def compile_path(path: str):
         if not m:
             raise ValueError(f"bad path step {step!r}")
         steps.append((m.group(1), int(m.group(2)) if m.group(2) else None))
-    return anchor, steps
+    return anchor, tuple(steps)
+
+
+_PATHS: dict = {}
+
+
+def compile_path(path: str):
+    """Compiled form of a path, computed once per path (a plain dict, so it ships with the code)."""
+    hit = _PATHS.get(path)
+    if hit is None:
+        hit = _PATHS[path] = _compile_path(path)
+    return hit
 
 
 def walk_steps(start: list, steps) -> list:
