@@ -1,10 +1,11 @@
 """Landed fetches: which ones later steps read, and their text.
 
 A snapshot that landed twice is two identical rows with one `snapshot_id`.
-Jobs that parse pages spread them over tasks by `snapshot_id` (one shuffle,
-which also balances the Python parse) and drop the copies inside each
-partition before parsing, so copies are never parsed and no second shuffle
-is needed. Jobs that need no parse deduplicate their compact output instead.
+Jobs that parse pages drop copies with one shuffle on `snapshot_id` that has
+partial aggregation before it (a snapshot landed many times sends at most one
+copy per map task) and parse the unique pages where that shuffle left them,
+so copies are never parsed. Jobs that need no parse deduplicate their compact
+output instead.
 """
 
 from __future__ import annotations
@@ -34,22 +35,24 @@ def usable(snapshots: DataFrame, sources=None, exclude=None) -> DataFrame:
 
 
 def parse_partitions(spark) -> int:
-    """How many tasks share the page parsing: every core, at least."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """Partitions of the pages to parse: the session's shuffle partitions, so that
+    the dedupe and the spread share one exchange."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pages(snapshots: DataFrame, sources=None, exclude=None, keep=()) -> DataFrame:
     """(snapshot_id, url, text, *keep): one row per usable snapshot, hash-partitioned by snapshot_id.
 
     Parsing a page in Python costs far more than moving it, so pages are
-    spread over all tasks whatever the layout of the landed files. Copies of
-    a snapshot land in the same partition and are dropped there.
+    spread over all tasks whatever the layout of the landed files.
     """
     chosen = usable(snapshots, sources, exclude).select("snapshot_id", "url", page_text().alias("text"), *keep)
-    spread = chosen.repartition(parse_partitions(snapshots.sparkSession), "snapshot_id")
-    # Already clustered by snapshot_id, so dropping copies adds no shuffle.
-    return distinct_snapshots(spread)
+    # Copies are first dropped inside each map task (partial aggregation), so a
+    # snapshot landed many times sends at most one copy per task through the
+    # shuffle. The repartition folds into the dedupe's own exchange (same key,
+    # same count), so pages move once; AQE, parallelism first, keeps at least
+    # one partition per core for the parse.
+    return distinct_snapshots(chosen).repartition(parse_partitions(snapshots.sparkSession), "snapshot_id")
 
 
 def distinct_snapshots(df: DataFrame) -> DataFrame:

@@ -66,3 +66,10 @@ def test_parsing_plans(spark, sf001, name):
     assert windows_partitioned(plan)
     for scan in re.findall(r"ReadSchema: struct<(\S*)", plan):
         assert "error:" not in scan, scan
+
+
+def test_copies_are_collapsed_before_the_only_page_shuffle(spark, sf001):
+    plan = plan_text(open_interest.query_open_interest(spark, sf001))
+    below_parse = plan[plan.index("MapInArrow"):]
+    assert below_parse.count("Exchange") == 1
+    assert "partial_first" in below_parse.split("Exchange", 1)[1]
