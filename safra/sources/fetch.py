@@ -53,17 +53,33 @@ def _decode(content):
         return None
 
 
-def fetch(targets: DataFrame, transport=http_transport, timeout: float = 10.0, pause: float = 0.0) -> DataFrame:
+def by_host(df: DataFrame, per_host: int) -> DataFrame:
+    """Group URLs by host into tasks, each host split over `per_host` tasks.
+
+    One task per host keeps requests to a site sequential; a host holding a
+    large share of the URLs can be split (salted by URL) to fetch faster.
+    """
+    host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
+    salt = F.pmod(F.xxhash64("url"), F.lit(max(per_host, 1)))
+    # A fixed count: AQE never merges these tasks back together.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, host, salt)
+
+
+def fetch(targets: DataFrame, transport=http_transport, timeout: float = 10.0, pause: float = 0.0,
+          per_host: int = 1) -> DataFrame:
     """One row per target: the last attempt's response (up to 1 + retries attempts).
 
-    Attempts stop at the first HTTP 200. `pause` seconds separate requests to
-    the same host.
+    Attempts stop at the first HTTP 200. `pause` seconds separate requests in
+    one task; `per_host` tasks share each host.
     """
     ship_by_value()
-    host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
-    work = targets.select(
-        "target_id", "source", "url", "headers", F.coalesce(F.col("retries"), F.lit(0)).alias("retries")
-    ).repartition(host)
+    work = by_host(
+        targets.select(
+            "target_id", "source", "url", "headers", F.coalesce(F.col("retries"), F.lit(0)).alias("retries")
+        ),
+        per_host,
+    )
 
     def run(batches):
         import pandas as pd

@@ -114,3 +114,13 @@ def test_parse_step_slices_large_input_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     assert sorted((r.snapshot_id, r.t) for r in got) == [(i, str(i)) for i in range(700)]
+
+
+def test_host_groups_can_be_split(spark):
+    from safra.sources.fetch import by_host
+
+    urls = spark.createDataFrame([(f"https://big.test/f{i}",) for i in range(200)] + [("https://small.test/x",)], "url string")
+    tasks = by_host(urls, 4).withColumn("task", F.spark_partition_id())
+    per_task = {r.task for r in tasks.filter(F.col("url").startswith("https://big.test")).collect()}
+    assert 1 < len(per_task) <= 4
+    assert len({r.task for r in by_host(urls, 1).withColumn("task", F.spark_partition_id()).filter(F.col("url").startswith("https://big")).collect()}) == 1
