@@ -133,16 +133,17 @@ ASSET_SCHEMA = (
 )
 
 
-def download_assets(manifest: DataFrame, transport=http_transport, timeout: float = 30.0, retries: int = 1) -> DataFrame:
+def download_assets(manifest: DataFrame, transport=http_transport, timeout: float = 30.0, retries: int = 1,
+                    per_host: int = 1) -> DataFrame:
     """Download every manifest URL; keep the bytes only on HTTP 200.
 
-    Rows are grouped by host like `fetch`, and one failed download gives a
-    row with its status and null content, never a failed job. Write the
-    result before reading it again, so a recomputed task cannot download twice.
+    Rows are grouped by host like `fetch` (`per_host` tasks share each host),
+    and one failed download gives a row with its status and null content,
+    never a failed job. Write the result before reading it again, so a
+    recomputed task cannot download twice.
     """
     ship_by_value()
-    host = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
-    work = manifest.select("snapshot_id", "source", "pos", "url", "file_name").repartition(host)
+    work = by_host(manifest.select("snapshot_id", "source", "pos", "url", "file_name"), per_host)
     names = [f.split()[0] for f in ASSET_SCHEMA.split(", ")]
 
     def run(batches):

@@ -84,7 +84,7 @@ def test_fetch_and_download_with_made_up_transport(spark):
     assert got["https://b.test/none"].status is None and got["https://b.test/none"].error == "name resolution failed"
     manifest = spark.createDataFrame([(1, "x", 1, "https://a.test/ok", "ok.xlsx"), (2, "x", 1, "https://b.test/none", "n.pdf")],
                                      "snapshot_id long, source string, pos int, url string, file_name string")
-    assets = {r.file_name: r for r in download_assets(manifest, transport).collect()}
+    assets = {r.file_name: r for r in download_assets(manifest, transport, per_host=2).collect()}
     assert assets["ok.xlsx"].content == bytearray(b"hello") and assets["n.pdf"].content is None
 
 
