@@ -46,7 +46,7 @@ def agreement(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
     n = fingerprints.count()
     one = np.broadcast_to(np.diag(both), both.shape)
     cells = both, one - both, one.T - both, n - one - one.T + both
-    return n, sum((c / max(n, 1)) ** 2 for c in cells)
+    return n, np.maximum(sum((c / max(n, 1)) ** 2 for c in cells), 1e-12)
 
 
 def split_bits(agree: np.ndarray, parts: int) -> list[list[int]]:

@@ -29,8 +29,8 @@ TERMS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "
 TERM_WEIGHT = 6.0
 SHORTEST = 4
 LONGEST = 10
-# A term must occur in this share of the toxic texts, and in at least three.
-LEAST_TEXTS = 0.01
+# A term must occur in this share of the toxic texts, and in at least four.
+LEAST_TEXTS = 0.02
 # Labelled texts that terms and weights are learned from, at most.
 SAMPLE = 6_000
 
@@ -80,7 +80,7 @@ def learn_terms(texts: list[str | None], toxic: list[int]) -> dict[str, float]:
     """Beginnings of words that nearly only toxic texts have, weighted by how much likelier they are there."""
     bad = Counter(t for text, label in zip(texts, toxic, strict=True) if label for t in _terms(text))
     n_bad, n_clean = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
-    often = {t: n for t, n in bad.items() if n >= max(3, LEAST_TEXTS * n_bad)}
+    often = {t: n for t, n in bad.items() if n >= max(4, LEAST_TEXTS * n_bad)}
     clean = Counter(t for text, label in zip(texts, toxic, strict=True) if not label for t in _terms(text) & often.keys())
     given = {fold(t): TERM_WEIGHT for t in TERMS}
     chosen = dict(given)
