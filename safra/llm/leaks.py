@@ -48,13 +48,10 @@ def rarest_words(windows: DataFrame, corpus: DataFrame) -> DataFrame:
     placed = windows.select("window", "items", F.posexplode("window").alias("offset", "word")).select(
         "window", "items", "offset", F.xxhash64("word").alias("token")
     )
-    counts = (
-        corpus.select(F.explode("words").alias("word"))
-        .select(F.xxhash64("word").alias("token"))
-        .join(placed.select("token").distinct(), "token")
-        .groupBy("token")
-        .agg(F.count("*").alias("uses"))
-    )
+    used = corpus.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("token"))
+    if windows.count() <= WINDOWS_PER_PASS:  # then so few words matter that every task can leave the others out
+        used = used.join(F.broadcast(placed.select("token").distinct()), "token")
+    counts = used.groupBy("token").agg(F.count("*").alias("uses"))
     rank = F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "token", "offset")
     return (
         placed.join(counts, "token", "left")

@@ -56,7 +56,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     for match in SENSITIVE.finditer(text):
         start, end = match.span(1)
         string = match[1]
-        if any(a < end and start < b for a, b in known) or string.isalpha() and (string.islower() or string.isupper() or string.istitle()):
+        plain = string in (string.lower(), string.upper()) and not any(c.isdigit() for c in string)
+        if plain or any(a < end and start < b for a, b in known):
             continue
         if novelty(string, text[max(0, start - AROUND) : start] + text[end : end + AROUND]) >= NOVEL_BITS:
             spans.append((start, end, "novel"))
