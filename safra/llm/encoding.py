@@ -18,7 +18,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 ASCII_SPACES = " \t\n\v\f\r"
 OTHER_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # Words a worker remembers; later new ones are encoded each time they come up, so its memory stays bounded.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 TEXTS_AT_ONCE = 256
 
 
