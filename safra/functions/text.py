@@ -39,6 +39,8 @@ PMI_SERIES = {
     "831": "china_pmi_nao_manufatura",
 }
 PMI_UNKNOWN = "tipo_pmi_desconhecido"
+# JSON reading options under which texts such as "NaN" are not numbers.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 
 
 def _c(x) -> Column:
@@ -47,7 +49,7 @@ def _c(x) -> Column:
 
 def strip_space(x) -> Column:
     """Remove leading and trailing white space (not only the ' ' that `trim` removes)."""
-    return F.regexp_replace(_c(x), r"^\s+|\s+$", "")
+    return F.regexp_replace(_c(x), r"(?U)^\s+|\s+$", "")
 
 
 def find_date(text) -> Column:
@@ -119,7 +121,7 @@ def timestamp_to_date(text) -> Column:
 
 def year_to_date(text) -> Column:
     """`2003*` or ` 2010 ` as 1 January of that year; null unless four digits remain."""
-    y = F.regexp_replace(_c(text), r"[\s*]", "")
+    y = F.regexp_replace(_c(text), r"(?U)[\s*]", "")
     return F.when(y.rlike(r"^[0-9]{4}$"), F.make_date(y.cast("int"), F.lit(1), F.lit(1)))
 
 

@@ -125,7 +125,8 @@ def proxy_rate_rows() -> Column:
 
 def treasury_rows() -> Column:
     """Every annual card link except the first two, renumbered from 1."""
-    rest = F.slice(F.coalesce(F.col("doc.treasury_links"), F.array()), 3, 1 << 20)
+    links = F.coalesce(F.col("doc.treasury_links"), F.array())
+    rest = F.slice(links, 3, F.size(links))
     return F.transform(
         rest,
         lambda e, i: F.struct(

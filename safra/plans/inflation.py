@@ -191,15 +191,17 @@ def patch_cells(df: DataFrame, patches: DataFrame, year_col: str = "ano") -> Dat
     wide = live.groupBy(F.col("ano").alias("_year")).agg(
         *[
             F.max_by(F.when(F.col("column_name") == c, F.col("value")), F.when(F.col("column_name") == c, F.col("patch_id"))).alias(f"_p_{c}")
-            for c in COLUMNS[1:]
+            for c in COLUMNS
         ]
     )
     joined = df.join(wide, F.year(F.col(year_col)) == F.col("_year"), "left")
     out = []
     for c in df.columns:
-        if c in COLUMNS[1:]:
+        if c in COLUMNS:
             patch = F.col(f"_p_{c}")
-            if dict(df.dtypes)[c] == "double":
+            if dict(df.dtypes)[c] == "date":
+                out.append(F.coalesce(T.year_to_date(patch), F.col(c)).alias(c))
+            elif dict(df.dtypes)[c] == "double":
                 patch = F.when(patch.isNotNull(), T.parse_decimal_comma(T.latest_revision(patch)))
                 out.append(F.when(F.col(f"_p_{c}").isNotNull(), patch).otherwise(F.col(c)).alias(c))
             else:

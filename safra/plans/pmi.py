@@ -33,8 +33,10 @@ def feeds(snapshots: DataFrame) -> DataFrame:
         "fetched_at",
         T.pmi_code(F.col("url")).alias("code"),
         F.coalesce(
-            F.from_json(F.col("body"), FEED)["attr"],
-            F.transform(F.from_json(F.col("body"), RAW_FEED)["attr"], lambda e: F.from_json(e, ELEMENT)),
+            F.from_json(F.col("body"), FEED, T.STRICT_NUMBERS)["attr"],
+            F.transform(
+                F.from_json(F.col("body"), RAW_FEED)["attr"], lambda e: F.from_json(e, ELEMENT, T.STRICT_NUMBERS)
+            ),
         ).alias("attr"),
     )
     return S.distinct_snapshots(parsed.filter(F.col("attr").isNotNull())).withColumn(

@@ -72,7 +72,7 @@ def read_projection_history(lines: DataFrame) -> DataFrame:
         "line_no",
         "f",
         is_header.alias("is_header"),
-        F.when(is_header, F.slice("f", 3, 1 << 20)).alias("years"),
+        F.when(is_header, F.slice("f", 3, F.size("f"))).alias("years"),
     )
     carried = fill_down_long(marked, "years", ["file_name"], "line_no")
     data = carried.filter(~F.col("is_header") & F.col("years").isNotNull())
