@@ -158,6 +158,20 @@ def format_percent(x) -> Column:
     return F.concat(d.cast("string"), F.lit("%"))
 
 
+def plain_number(x) -> Column:
+    """A double as its shortest decimal text without exponent, such as `50.0`; null gives an empty text."""
+    text = _c(x).cast("string")
+    long = F.regexp_replace(F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.coalesce(F.when(text.contains("E"), long), text, F.lit(""))
+
+
+def csv_field(x) -> Column:
+    """A text as a field of a `;` CSV line: quoted if it holds `;`, quotes or line breaks; null gives an empty field."""
+    text = _c(x)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[;"\r\n]'), quoted).otherwise(text), F.lit(""))
+
+
 def fill_template(template: str, *cols) -> Column:
     """A URL or file name from a printf-style template."""
     return F.format_string(template, *[_c(c) for c in cols])
@@ -202,15 +216,6 @@ def pmi_series_name(code) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), _c(code)), F.lit(PMI_UNKNOWN))
 
 
-def lookup(col, mapping: dict, default=None) -> Column:
-    """Map values through a literal dictionary, with a default."""
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    found = F.try_element_at(F.create_map(*pairs), _c(col))
-    return found if default is None else F.coalesce(found, F.lit(default))
-
-
 def normalize_name(label) -> Column:
     """Lowercased, with every space removed; other punctuation kept."""
     return F.lower(F.replace(_c(label), F.lit(" "), F.lit("")))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 VOID = frozenset(
@@ -280,7 +279,12 @@ _TOKEN = re.compile(
     re.S,
 )
 _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
-_RAW_TEXT = ("script", "style")
+# Elements whose content is text up to their end tag; entities count only in those of the second kind.
+_RAW_TEXT = ("script", "style", "textarea", "title")
+_WITH_ENTITIES = ("textarea", "title")
+# Roots of drawings and formulas, in which a trailing slash does close an element.
+_FOREIGN = ("svg", "math")
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 _RAW_END = {tag: re.compile(r"</" + tag + r"[\s/>]", re.I) for tag in _RAW_TEXT}
 
 
@@ -324,55 +328,20 @@ def parse(html: str) -> Node:
                 end = _RAW_END[tag].search(html, pos)
                 stop = end.start() if end else n
                 if stop > pos:
-                    data(html[pos:stop])
+                    data(unescape(html[pos:stop]) if tag in _WITH_ENTITIES else html[pos:stop])
                 if end is None:
                     pos = n
                 else:
                     close = html.find(">", end.start())
                     pos = n if close < 0 else close + 1
                 end_tag(tag)
+            elif attr_text and _SELF_CLOSED.search(attr_text) and any(n.tag in _FOREIGN for n in builder.stack):
+                end_tag(tag)
     if builder.html is None:
         builder._ensure_html()
     return builder.root
 
 
-class _StdlibFeed(HTMLParser):
-    """Drives the same tree builder from the standard library tokenizer."""
-
-    def __init__(self, builder):
-        super().__init__(convert_charrefs=True)
-        self.handle_starttag = builder.handle_starttag
-        self.handle_startendtag = builder.handle_startendtag
-        self.handle_endtag = builder.handle_endtag
-        self.handle_data = builder.handle_data
-
-
-def parse_with_stdlib(html: str) -> Node:
-    """The same tree, tokenized by `html.parser` (slower; used to check `parse`)."""
-    builder = _TreeBuilder()
-    feed = _StdlibFeed(builder)
-    feed.feed(html)
-    feed.close()
-    if builder.html is None:
-        builder._ensure_html()
-    return builder.root
-
-
-def dump(node: Node) -> list:
-    """A nested-list form of a tree, for comparing two parses."""
-    out = []
-    for c in node.children:
-        if type(c) is str:
-            out.append(c)
-        else:
-            out.append([c.tag, sorted(c.attrs.items()), dump(c)])
-    return out
-
-
-# ---------------------------------------------------------------------------
-# Lookups
-
-
 def class_matches(node: Node, cls: str, mode: str) -> bool:
     """`exact`: the class attribute equals `cls`; `token`: `cls` is one of its tokens;
     `auto`: exact when `cls` contains a space, else token."""

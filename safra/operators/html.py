@@ -222,8 +222,9 @@ def _mapper_for(probes: dict, probe_sources: dict | None, keep: tuple):
         texts = batch.column("text").to_pylist()
         bases = batch.column("url").to_pylist()
         sources = batch.column("source").to_pylist() if wanted else [None] * len(texts)
-        docs = []
+        docs, errors = [], []
         for text, base, source in zip(texts, bases, sources):
+            errors.append(None)
             if text is None:
                 docs.append(None)
                 continue
@@ -236,18 +237,21 @@ def _mapper_for(probes: dict, probe_sources: dict | None, keep: tuple):
                         if name not in wanted or source in wanted[name]
                     }
                 )
-            except Exception:
-                # One broken page gives a null result; it never fails the job.
+            except Exception as err:
+                # One broken page never fails the job; its error is reported with it.
                 docs.append(None)
-        columns = [batch.column(k) for k in keep] + [pa.array(docs, type=arrow_doc)]
-        return pa.RecordBatch.from_arrays(columns, names=[*keep, "doc"])
+                errors[-1] = f"{type(err).__name__}: {err}"
+        columns = [batch.column(k) for k in keep] + [pa.array(docs, type=arrow_doc), pa.array(errors, type=pa.string())]
+        return pa.RecordBatch.from_arrays(columns, names=[*keep, "doc", "parse_error"])
 
     _MAPPERS[key] = (parse_batches, doc_type)
     return _MAPPERS[key]
 
 
 def parse_pages(pages: DataFrame, probes: dict, keep=("snapshot_id",), probe_sources: dict | None = None) -> DataFrame:
-    """(keep..., doc): one parse per page in a `mapInArrow` step, one struct field per probe.
+    """(keep..., doc, parse_error): one parse per page in a `mapInArrow` step, one struct field per probe.
+
+    A page that cannot be parsed has a null `doc` and says why in `parse_error`.
 
     `pages` has `text` and `url` (and `source` when `probe_sources` maps probe
     names to the sources they apply to). Being a plan step rather than an
@@ -258,7 +262,7 @@ def parse_pages(pages: DataFrame, probes: dict, keep=("snapshot_id",), probe_sou
     fn, doc_type = _mapper_for(probes, probe_sources, keep)
     needed = ["text", "url", *(["source"] if probe_sources else [])]
     inputs = [*keep, *[c for c in needed if c not in keep]]
-    schema = StructType([pages.schema[c] for c in keep] + [StructField("doc", doc_type)])
+    schema = StructType([pages.schema[c] for c in keep] + [StructField("doc", doc_type), StructField("parse_error", StringType())])
     return pages.select(*inputs).mapInArrow(fn, schema)
 
 

@@ -9,15 +9,18 @@ and a failed or missing download keeps the row with a null content.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safra.functions import text as T
 from safra.operators.html import Elements, parse_pages
+from safra.session import run_folder
+from safra.sources import sinks
 from safra.sources import snapshots as S
+from safra.sources.fetch import download_links
 from safra.sources.tables import downloads as read_downloads
 from safra.sources.tables import snapshots as read_snapshots
+from safra.sources.tables import targets as read_targets
 
 EMPLOYMENT_WORKBOOK_URL = "https://emprego.ministerio-exemplo.test/images/painel/%s/%s%s/3-tabelas.xlsx"
 PROXY_RATE_LINK = r"/wp-content/uploads/proxy-funds-rate-data\.xlsx\?[0-9]+"
@@ -52,7 +55,8 @@ def parsed_file_pages(snapshots: DataFrame, sources) -> DataFrame:
             probes[name] = probe
             probe_sources[name] = [src]
     pages = S.pages(snapshots, sources=list(sources), keep=("fetched_at", "source"))
-    return parse_pages(pages, probes, keep=("snapshot_id", "url", "source", "fetched_at"), probe_sources=probe_sources)
+    keep = ("snapshot_id", "url", "source", "fetched_at")
+    return S.distinct_snapshots(parse_pages(pages, probes, keep=keep, probe_sources=probe_sources))
 
 
 ROWS_TYPE = "array<struct<pos:int,url:string,file_name:string>>"
@@ -64,10 +68,6 @@ def _single(url: Column, file_name: Column) -> Column:
     return F.when(url.isNotNull() & file_name.isNotNull(), F.array(row)).otherwise(F.array().cast(ROWS_TYPE))
 
 
-def _manifest(parsed: DataFrame, rows: Column) -> DataFrame:
-    return parsed.select("snapshot_id", F.inline(rows)).select("snapshot_id", "pos", "url", "file_name")
-
-
 # -- employment ------------------------------------------------------------
 
 
@@ -168,9 +168,31 @@ MANIFEST_ROWS = {
 }
 
 
+def page_links(snapshots: DataFrame, sources=tuple(MANIFEST_ROWS)) -> DataFrame:
+    """(snapshot_id, source, fetched_at, parse_error, links): the manifest rows of each page as an array.
+
+    All sources share one scan and one parse: each page's links come from its own source's expression.
+    """
+    links = F.array().cast(ROWS_TYPE)
+    for source in sources:
+        links = F.when(F.col("source") == source, MANIFEST_ROWS[source]()).otherwise(links)
+    found = F.coalesce(links, F.array().cast(ROWS_TYPE)).alias("links")
+    return parsed_file_pages(snapshots, list(sources)).select("snapshot_id", "source", "fetched_at", "parse_error", found)
+
+
+def dated_manifest(snapshots: DataFrame, sources=tuple(MANIFEST_ROWS)) -> DataFrame:
+    """The manifest rows of the given sources with the time their page was fetched."""
+    return page_links(snapshots, sources).select("snapshot_id", "source", "fetched_at", F.inline("links"))
+
+
 def manifest_of(snapshots: DataFrame, source: str) -> DataFrame:
     """The manifest of one file source."""
-    return _manifest(parsed_file_pages(snapshots, [source]), MANIFEST_ROWS[source]())
+    return dated_manifest(snapshots, [source]).select("snapshot_id", "pos", "url", "file_name")
+
+
+def current_links(manifest: DataFrame) -> DataFrame:
+    """The url of each (source, file_name), as linked from the page fetched last."""
+    return S.latest_by(manifest, ["source", "file_name"], ["fetched_at", "snapshot_id", "pos"], ["url"])
 
 
 def employment_workbooks(snapshots: DataFrame) -> DataFrame:
@@ -198,64 +220,48 @@ def fuel_parity_images(snapshots: DataFrame) -> DataFrame:
 
 
 def asset_manifest(snapshots: DataFrame) -> DataFrame:
-    """All six manifests in one table, tagged by source; nothing deduplicated.
+    """All six manifests in one table, tagged by source; nothing deduplicated."""
+    return dated_manifest(snapshots).select("snapshot_id", "source", "pos", "url", "file_name")
 
-    The six file sources share one scan and one parse: each page's manifest
-    rows come from its own source's expression, chosen per row.
-    """
-    parsed = parsed_file_pages(snapshots, list(MANIFEST_ROWS))
-    choose = None
-    for src, rows in MANIFEST_ROWS.items():
-        cond = F.col("source") == src
-        choose = F.when(cond, rows()) if choose is None else choose.when(cond, rows())
-    out = parsed.select("snapshot_id", "source", F.inline(choose.otherwise(F.array().cast(ROWS_TYPE))))
-    return out.select("snapshot_id", "source", "pos", "url", "file_name")
-
-
-def last_attempts(downloads: DataFrame) -> DataFrame:
-    """The last request per (snapshot_id, url): latest requested_at, ties to the larger id.
 
-    `max_by` keeps one candidate per key in each map task, so a URL requested
-    from many snapshots never gathers all its attempts in one place.
-    """
+def attempts(downloads: DataFrame) -> DataFrame:
+    """The last request per (snapshot_id, url), by requested_at and then the larger id, and the number of requests."""
     linked = downloads.filter(F.col("snapshot_id").isNotNull())
-    return S.latest_by(
-        linked,
-        ["snapshot_id", "url"],
-        ["requested_at", "download_id"],
-        ["download_id", "requested_at", "status", "content"],
+    order = F.struct("requested_at", "download_id")
+    last = F.max_by(F.struct("download_id", "requested_at", "status"), order).alias("_last")
+    return linked.groupBy("snapshot_id", "url").agg(last, F.count(F.lit(1)).alias("n_attempts")).select(
+        "snapshot_id", "url", "_last.*", "n_attempts"
     )
 
 
-def _collected(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
-    manifest = asset_manifest(snapshots)
-    last = last_attempts(downloads)
-    joined = manifest.join(last, ["snapshot_id", "url"], "left")
-    return joined.select(
-        "snapshot_id",
-        "source",
-        "pos",
-        "url",
-        "file_name",
-        "download_id",
-        "requested_at",
-        "status",
-        F.when(F.col("status") == 200, F.col("content")).alias("content"),
+def attempted(manifest: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Every manifest row with the outcome of its last attempt, without the bytes."""
+    return manifest.join(attempts(downloads), ["snapshot_id", "url"], "left").select(
+        "snapshot_id", "source", "pos", "url", "file_name", "download_id", "status", "requested_at", "n_attempts"
     )
 
 
+def with_content(rows: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The rows with the bytes of their `download_id` where that download succeeded.
+
+    File bytes pass through this one join only, and are not sorted for it: the hash table is built from `rows`.
+    """
+    good = downloads.filter(F.col("status") == 200).select("download_id", "content")
+    return rows.hint("shuffle_hash").join(good, "download_id", "left")
+
+
 def collect_assets(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
     """File bytes for every manifest row with the outcome of its last attempt."""
-    return _collected(snapshots, downloads).drop("requested_at")
+    return with_content(attempted(asset_manifest(snapshots), downloads), downloads).select(
+        "snapshot_id", "source", "pos", "url", "file_name", "download_id", "status", "content"
+    )
 
 
 def latest_assets(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
     """The current copy of each (source, file_name): its latest successful download."""
-    ok = _collected(snapshots, downloads).filter(F.col("status") == 200)
-    best = S.latest_by(
-        ok, ["source", "file_name"], ["requested_at", "download_id"], ["url", "download_id", "content"]
-    )
-    return best.select(
+    ok = attempted(asset_manifest(snapshots), downloads).filter(F.col("status") == 200)
+    best = S.latest_by(ok, ["source", "file_name"], ["requested_at", "download_id"], ["url", "download_id"])
+    return with_content(best, downloads).select(
         "source", "file_name", "url", "download_id", F.length("content").cast("int").alias("n_bytes"), "content"
     )
 
@@ -263,17 +269,12 @@ def latest_assets(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
 def asset_versions(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
     """Distinct contents of each stored file name, with first and last download times.
 
-    Contents are grouped by their SHA-256 and length rather than by the bytes
-    themselves, so the shuffle carries 32-byte digests, not files.
+    Contents are told apart by SHA-256 and length, computed where the downloads are read, so no shuffle carries files.
     """
-    ok = _collected(snapshots, downloads).filter(F.col("status") == 200).select(
-        "source",
-        "file_name",
-        "download_id",
-        "requested_at",
-        F.sha2(F.col("content"), 256).alias("digest"),
-        F.length("content").cast("int").alias("n_bytes"),
+    digests = downloads.filter(F.col("status") == 200).select(
+        "download_id", F.sha2("content", 256).alias("digest"), F.length("content").cast("int").alias("n_bytes")
     )
+    ok = attempted(asset_manifest(snapshots), downloads).filter(F.col("status") == 200).join(digests, "download_id")
     versions = ok.groupBy("source", "file_name", "digest", "n_bytes").agg(
         F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"),
@@ -292,54 +293,79 @@ def asset_versions(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def write_assets(assets: DataFrame, path: str) -> None:
-    """Write the assets table as Parquet with the file bytes in a binary column."""
-    assets.write.mode("overwrite").parquet(path)
-
-
-def write_latest_assets(latest: DataFrame, path: str) -> None:
-    """One folder per (source, file_name); a rerun rewrites only names whose bytes changed."""
-    spark = latest.sparkSession
-    changed = latest.withColumn("digest", F.sha2("content", 256))
-    try:
-        stored = spark.read.parquet(path).select("source", "file_name", "digest")
-    except AnalysisException:
-        stored = None  # nothing stored yet
-    if stored is not None:
-        changed = changed.join(stored, ["source", "file_name", "digest"], "left_anti")
-    (
-        changed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "file_name")
-        .parquet(path)
+def asset_download_retries(snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Manifest rows whose last download failed and whose url did not succeed later, from whichever page."""
+    order = F.struct("requested_at", "download_id")
+    success = downloads.filter(F.col("status") == 200).groupBy("url").agg(F.max(order).alias("_success"))
+    failed = attempted(asset_manifest(snapshots), downloads).filter(
+        F.col("download_id").isNotNull() & ~F.col("status").eqNullSafe(200)
+    )
+    waiting = failed.join(success, "url", "left").filter(F.col("_success").isNull() | (F.col("_success") < order))
+    return waiting.select(
+        "snapshot_id", "source", "pos", "url", "file_name", "download_id", "status", "requested_at", "n_attempts"
     )
 
 
+def recorded_answers(downloads: DataFrame) -> DataFrame:
+    """The latest stored response of each url (`url`, `status`, `content`), to replay downloads without a network."""
+    last = S.latest_by(downloads, ["url"], ["requested_at", "download_id"], ["download_id", "status"])
+    return with_content(last, downloads).select("url", "status", "content")
+
+
+def download_current(manifest: DataFrame, targets: DataFrame, folder: str, **request) -> DataFrame:
+    """Download the current file of each name in a dated manifest and store it under `folder/files/source/file_name`.
+
+    A file stored earlier stays when its request fails. Returns one row per name with the outcome and the bytes.
+    """
+    got = download_links(current_links(manifest), targets, f"{folder}/responses", **request)
+    sinks.write_files(got, f"{folder}/files")
+    return got
+
+
 # -- queries over a folder of tables -------------------------------------------
 
 
+def _download(spark: SparkSession, root: str, folder: str, manifest: DataFrame) -> DataFrame:
+    """Download a manifest's files, taking the folder's `downloads` table as the recorded responses of the network."""
+    return download_current(manifest, read_targets(spark, root), folder, recorded=recorded_answers(read_downloads(spark, root)))
+
+
+def _collected(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The manifest of one source, after its current files have been downloaded and stored."""
+    folder = run_folder(spark, source)
+    manifest = sinks.store(dated_manifest(read_snapshots(spark, root), [source]), f"{folder}/manifest")
+    _download(spark, root, folder, manifest)
+    return manifest.select("snapshot_id", "pos", "url", "file_name")
+
+
 def query_employment_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return employment_workbooks(read_snapshots(spark, root))
+    return _collected(spark, root, "employment")
 
 
 def query_household_debt_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return household_debt_workbooks(read_snapshots(spark, root))
+    return _collected(spark, root, "household_debt")
 
 
 def query_proxy_rate_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return proxy_rate_workbooks(read_snapshots(spark, root))
+    return _collected(spark, root, "proxy_rate")
 
 
 def query_treasury_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return treasury_workbooks(read_snapshots(spark, root))
+    return _collected(spark, root, "treasury")
 
 
 def query_policy_minutes(spark: SparkSession, root: str) -> DataFrame:
-    return policy_minutes(read_snapshots(spark, root))
+    return _collected(spark, root, "policy_minutes")
 
 
 def query_fuel_parity_images(spark: SparkSession, root: str) -> DataFrame:
-    return fuel_parity_images(read_snapshots(spark, root))
+    return _collected(spark, root, "fuel_parity")
+
+
+def query_download_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Download the current file of every name linked from any file page."""
+    folder = run_folder(spark, "downloads")
+    return _download(spark, root, folder, sinks.store(dated_manifest(read_snapshots(spark, root)), f"{folder}/manifest"))
 
 
 def query_asset_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -347,17 +373,27 @@ def query_asset_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_collect_assets(spark: SparkSession, root: str) -> DataFrame:
-    return collect_assets(read_snapshots(spark, root), read_downloads(spark, root))
+    """Collect the assets into a Parquet table with the file bytes in a binary column."""
+    assets = collect_assets(read_snapshots(spark, root), read_downloads(spark, root))
+    return sinks.store(assets, f"{run_folder(spark, 'assets')}/assets")
 
 
 def query_latest_assets(spark: SparkSession, root: str) -> DataFrame:
-    return latest_assets(read_snapshots(spark, root), read_downloads(spark, root))
+    """Write the current copy of every file under its name."""
+    folder = run_folder(spark, "latest_assets")
+    latest = sinks.store(latest_assets(read_snapshots(spark, root), read_downloads(spark, root)), f"{folder}/table")
+    sinks.write_files(latest, f"{folder}/files")
+    return latest
 
 
 def query_asset_versions(spark: SparkSession, root: str) -> DataFrame:
     return asset_versions(read_snapshots(spark, root), read_downloads(spark, root))
 
 
+def query_asset_download_retries(spark: SparkSession, root: str) -> DataFrame:
+    return asset_download_retries(read_snapshots(spark, root), read_downloads(spark, root))
+
+
 def query_first_outstanding_title(spark: SparkSession, root: str) -> DataFrame:
     return first_outstanding_title(read_snapshots(spark, root))
 

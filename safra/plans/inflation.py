@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from safra.functions import text as T
 from safra.operators.html import RowTokens, parse_pages
+from safra.session import run_folder
+from safra.sources import sinks
 from safra.sources import snapshots as S
 from safra.sources.tables import cell_patches as read_patches
 from safra.sources.tables import snapshots as read_snapshots
@@ -33,10 +35,10 @@ PAIRED = ("norma", "data", "meta", "tamanho_intervalo", "intervalo_tolerancia")
 
 
 def parsed_pages(snapshots: DataFrame) -> DataFrame:
-    """(snapshot_id, fetched_at, rows): the p-token lists of each body row, null without a table."""
+    """(snapshot_id, fetched_at, parse_error, rows): the p-token lists of each body row, null without a table."""
     pages = S.pages(snapshots, sources=[SOURCE], keep=("fetched_at",))
-    parsed = parse_pages(pages, {"rows": RowTokens(TABLE_PATH)}, keep=("snapshot_id", "fetched_at"))
-    return parsed.select("snapshot_id", "fetched_at", F.col("doc.rows").alias("rows"))
+    parsed = S.distinct_snapshots(parse_pages(pages, {"rows": RowTokens(TABLE_PATH)}, keep=("snapshot_id", "fetched_at")))
+    return parsed.select("snapshot_id", "fetched_at", "parse_error", F.col("doc.rows").alias("rows"))
 
 
 def _nonempty(tokens: Column) -> Column:
@@ -149,34 +151,26 @@ def realign_short_rows(snapshots: DataFrame) -> DataFrame:
     return _rows_by_count(snapshots, (5,))
 
 
-def _fill_down_rows(rows: Column, cols) -> Column:
-    """Fill down inside one page's array: a null field takes the nearest non-null value above it.
+ROW_TYPE = "struct<pos:int," + ",".join(f"{c}:string" for c in COLUMNS) + ">"
 
-    Pages hold a few dozen rows, so looking back over the prefix is cheap, and
-    the page never leaves its own row (no shuffle, no window).
-    """
-    def filled(r, i):
-        prefix = F.slice(rows, 1, i + 1)
-        fields = []
-        for c in COLUMNS:
-            if c in cols:
-                above = F.try_element_at(F.filter(prefix, lambda x: x[c].isNotNull()), F.lit(-1))[c]
-                fields.append(above.alias(c))
-            else:
-                fields.append(r[c].alias(c))
-        return F.struct(r["pos"].alias("pos"), *fields)
 
-    return F.transform(rows, filled)
+def fill_down(rows: Column, cols) -> Column:
+    """The rows of one page, in which a null in `cols` takes the nearest value above it. One pass over the array."""
+    start = F.struct(F.array().cast(f"array<{ROW_TYPE}>").alias("rows"), *[F.lit(None).cast("string").alias(c) for c in cols])
+
+    def add(done, row):
+        last = {c: F.coalesce(row[c], done[c]) for c in cols}
+        filled = F.struct(row["pos"].alias("pos"), *[last.get(c, row[c]).alias(c) for c in COLUMNS])
+        return F.struct(F.concat(done["rows"], F.array(filled)).alias("rows"), *[last[c].alias(c) for c in cols])
+
+    return F.aggregate(rows, start, add, lambda done: done["rows"])
 
 
 def fill_down_resolutions(snapshots: DataFrame) -> DataFrame:
     """Seven text columns, missing resolution and date taken from the row above."""
-    t = table_rows(snapshots)
-    cols = F.transform("rows", lambda r: F.struct(r["pos"].alias("pos"), seven_columns(r["tokens"], r["n_tokens"]).alias("c")))
-    flat = F.transform(cols, lambda x: F.struct(x["pos"].alias("pos"), *[x["c"][c].alias(c) for c in COLUMNS]))
-    return t.select("snapshot_id", F.inline(_fill_down_rows(flat, ("norma", "data")))).select(
-        "snapshot_id", "pos", *COLUMNS
-    )
+    wide = F.transform("rows", lambda r: F.struct(r["pos"].alias("pos"), seven_columns(r["tokens"], r["n_tokens"]).alias("c")))
+    flat = F.transform(wide, lambda x: F.struct(x["pos"].alias("pos"), *[x["c"][c].alias(c) for c in COLUMNS]))
+    return table_rows(snapshots).select("snapshot_id", F.inline(fill_down(flat, ("norma", "data"))))
 
 
 def patch_cells(df: DataFrame, patches: DataFrame, year_col: str = "ano") -> DataFrame:
@@ -195,20 +189,14 @@ def patch_cells(df: DataFrame, patches: DataFrame, year_col: str = "ano") -> Dat
         ]
     )
     joined = df.join(wide, F.year(F.col(year_col)) == F.col("_year"), "left")
-    out = []
-    for c in df.columns:
+    # How a correction is read for a column of each type; other columns stay text.
+    read = {"date": T.year_to_date, "double": band_width}
+    out = [F.col(c) for c in df.columns if c not in COLUMNS]
+    for c, kind in df.dtypes:
         if c in COLUMNS:
             patch = F.col(f"_p_{c}")
-            if dict(df.dtypes)[c] == "date":
-                out.append(F.coalesce(T.year_to_date(patch), F.col(c)).alias(c))
-            elif dict(df.dtypes)[c] == "double":
-                patch = F.when(patch.isNotNull(), T.parse_decimal_comma(T.latest_revision(patch)))
-                out.append(F.when(F.col(f"_p_{c}").isNotNull(), patch).otherwise(F.col(c)).alias(c))
-            else:
-                out.append(F.coalesce(patch, F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
+            out.append(F.when(patch.isNotNull(), read.get(kind, lambda x: x)(patch)).otherwise(F.col(c)).alias(c))
+    return joined.select(*out).select(*df.columns)
 
 
 def band_width(text: Column) -> Column:
@@ -234,21 +222,31 @@ def inflation_band_table(snapshots: DataFrame, patches: DataFrame) -> DataFrame:
     return patch_cells(typed, mine)
 
 
-def inflation_target_bands(snapshots: DataFrame) -> DataFrame:
-    """Width of the tolerance band by year, from each snapshot of the table."""
-    p = parsed_pages(snapshots).filter(F.col("rows").isNotNull())
+def page_rows(snapshots: DataFrame) -> DataFrame:
+    """(snapshot_id, fetched_at, parse_error, kept): the non-empty token lists of each page, null without a table."""
     kept = F.filter(F.transform("rows", _nonempty), lambda r: F.size(r) > 0)
-    rows = p.select("snapshot_id", F.posexplode(kept).alias("i", "t"))
+    return parsed_pages(snapshots).select("snapshot_id", "fetched_at", "parse_error", kept.alias("kept"))
+
+
+def dated_bands(snapshots: DataFrame) -> DataFrame:
+    """Width of the tolerance band by year, with the time each page was fetched."""
+    rows = page_rows(snapshots).select("snapshot_id", "fetched_at", F.posexplode("kept").alias("i", "t"))
     n = F.size("t")
     width_at = F.when(n == 5, 3).when(n.isin(6, 7), 5).when(n.isin(12, 13), 9)
     return rows.select(
         "snapshot_id",
+        "fetched_at",
         (F.col("i") + 1).cast("int").alias("pos"),
         T.year_to_date(_t(F.col("t"), 1)).alias("ano"),
         F.when(width_at.isNotNull(), band_width(F.try_element_at("t", width_at))).alias("tamanho_intervalo"),
     )
 
 
+def inflation_target_bands(snapshots: DataFrame) -> DataFrame:
+    """Width of the tolerance band by year, from each snapshot of the table."""
+    return dated_bands(snapshots).drop("fetched_at")
+
+
 def year_to_date_table(snapshots: DataFrame) -> DataFrame:
     """Every distinct first token of the table rows as a 1 January date."""
     first = split_and_pad_rows(snapshots).select(_t(F.col("tokens"), 1).alias("ano_text")).distinct()
@@ -268,25 +266,22 @@ def latest_revision_cells(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def write_bands_csv(bands: DataFrame, path: str) -> None:
-    """Write the bands as a `,` CSV indexed by year, one file per snapshot."""
-    (
-        bands.select("snapshot_id", T.format_date(F.col("ano"), "iso").alias("ano"), "tamanho_intervalo")
-        .repartition("snapshot_id")
-        .sortWithinPartitions("snapshot_id", "ano")
-        .write.mode("overwrite")
-        .partitionBy("snapshot_id")
-        .option("header", True)
-        .option("sep", ",")
-        .csv(path)
-    )
+def newest_file(bands: DataFrame) -> DataFrame:
+    """The lines of the `,` CSV that a daily run replaces: the bands by year of the page fetched last."""
+    line = F.concat_ws(",", F.coalesce(T.format_date(F.col("ano"), "iso"), F.lit("")), T.plain_number(F.col("tamanho_intervalo")))
+    name = F.lit("df_intervalo_ipca.csv").alias("file_name")
+    return sinks.numbered_lines(S.of_newest(bands), [name], F.lit("ano,tamanho_intervalo"), line)
 
 
 # -- queries over a folder of tables -------------------------------------------
 
 
 def query_inflation_target_bands(spark: SparkSession, root: str) -> DataFrame:
-    return inflation_target_bands(read_snapshots(spark, root))
+    """Extract all pages, and write the CSV file of the page fetched last."""
+    folder = run_folder(spark, "inflation_bands")
+    bands = sinks.store(dated_bands(read_snapshots(spark, root)), f"{folder}/table")
+    sinks.write_line_files(newest_file(bands), f"{folder}/files")
+    return bands.drop("fetched_at")
 
 
 def query_inflation_band_table(spark: SparkSession, root: str) -> DataFrame:

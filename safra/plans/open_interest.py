@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from safra.functions import text as T
 from safra.operators.html import Elements, Tables, cells_of, parse_pages
+from safra.session import run_folder
+from safra.sources import sinks
 from safra.sources import snapshots as S
 from safra.sources.tables import snapshots as read_snapshots
 
@@ -29,11 +31,14 @@ CAPTION = "MERCADO FUTURO DE DÓLAR"
 LAYOUTS = {10: (2, 3, 4, 5, 7, 9, 10), 9: (2, 3, 4, 6, 8, 9)}
 
 
+def _parsed(snapshots: DataFrame, **probes) -> DataFrame:
+    pages = S.pages(snapshots, sources=[SOURCE], keep=("fetched_at",))
+    return S.distinct_snapshots(parse_pages(pages, probes, keep=("snapshot_id", "fetched_at")))
+
+
 def parsed_pages(snapshots: DataFrame) -> DataFrame:
     """One row per distinct open-interest page: date paragraphs and all tables."""
-    probes = {"date_p": Elements(path=DATE_PATH), "tables": Tables(within=TABLES_PATH)}
-    pages = S.pages(snapshots, sources=[SOURCE], keep=("fetched_at",))
-    return parse_pages(pages, probes, keep=("snapshot_id", "fetched_at"))
+    return _parsed(snapshots, date_p=Elements(path=DATE_PATH), tables=Tables(within=TABLES_PATH))
 
 
 def extract_cells(snapshots: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def table_by_caption(snapshots: DataFrame) -> DataFrame:
 
 def select_path_text(snapshots: DataFrame) -> DataFrame:
     """Text of the first element at the 'updated on' path, per page."""
-    p = parsed_pages(snapshots)
+    p = _parsed(snapshots, date_p=Elements(path=DATE_PATH))
     return p.select("snapshot_id", F.try_element_at("doc.date_p", F.lit(1))["text"].alias("text"))
 
 
@@ -96,13 +101,11 @@ def open_interest_records(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _participant_rows(table: Column) -> Column:
-    """The layout's rows as (pos, participante, Compra, Venda) structs."""
-    body = _body_rows(table)
-    n = F.size(body)
-    picks = F.when(n == 10, F.array(*[F.lit(i) for i in LAYOUTS[10]])).when(
-        n == 9, F.array(*[F.lit(i) for i in LAYOUTS[9]])
-    ).otherwise(F.array().cast("array<int>"))
+def _participant_rows(body: str) -> Column:
+    """The layout's rows as (pos, participante, Compra, Venda) structs, from the column of body rows."""
+    picks = F.array().cast("array<int>")
+    for n, places in LAYOUTS.items():
+        picks = F.when(F.size(body) == n, F.array(*[F.lit(i) for i in places])).otherwise(picks)
 
     def one(k, i):
         row = F.try_element_at(body, k)
@@ -137,26 +140,27 @@ def with_total(rows: Column, label: str = "Total") -> Column:
 
 
 def page_tables(snapshots: DataFrame) -> DataFrame:
-    """One row per page: snapshot_id, fetched_at, data and its output rows as an array."""
-    p = parsed_pages(snapshots)
+    """One row per page: snapshot_id, fetched_at, parse_error, data and its output rows as an array."""
     date_text = F.try_element_at("doc.date_p", F.lit(1))["text"]
     target = F.try_element_at(_target(F.col("doc.tables"), in_scope_only=True), F.lit(1))
-    rows = F.when(target.isNull(), F.array().cast("array<struct<pos:int,participante:string,Compra:bigint,Venda:bigint>>")).otherwise(
-        _participant_rows(target)
-    )
-    return p.select(
-        "snapshot_id",
-        "fetched_at",
-        T.first_date_br(date_text).alias("data"),
-        with_total(rows).alias("rows"),
-    )
+    keep = ("snapshot_id", "fetched_at", "parse_error", "data")
+    # Each array is a column of its own before the next step reads it, so it is built once per page.
+    body = parsed_pages(snapshots).select(*keep[:3], T.first_date_br(date_text).alias("data"), _body_rows(target).alias("body"))
+    people = body.select(*keep, _participant_rows("body").alias("rows"))
+    return people.select(*keep, with_total(F.col("rows")).alias("rows"))
+
+
+COLUMNS = ("snapshot_id", "data", "pos", "participante", "Compra", "Venda")
+
+
+def dated_rows(snapshots: DataFrame) -> DataFrame:
+    """Participant rows and a Total row for every published page, with the time it was fetched."""
+    return page_tables(snapshots).select("snapshot_id", "fetched_at", "data", F.inline("rows"))
 
 
 def open_interest(snapshots: DataFrame) -> DataFrame:
     """Participant rows and a Total row for every published page."""
-    return page_tables(snapshots).select("snapshot_id", "data", F.inline("rows")).select(
-        "snapshot_id", "data", "pos", "participante", "Compra", "Venda"
-    )
+    return dated_rows(snapshots).select(*COLUMNS)
 
 
 def open_interest_totals(snapshots: DataFrame) -> DataFrame:
@@ -190,28 +194,24 @@ def open_interest_by_publication(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def csv_lines(rows: DataFrame) -> DataFrame:
+    """Text lines of each page's CSV: the date as header of the labels, then the rows, Total last."""
+    def fmt(c):
+        return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
+    header = F.concat(F.coalesce(T.format_date(F.col("data"), "iso"), F.lit("")), F.lit(";Compra;Venda"))
+    line = F.concat_ws(";", fmt("participante"), fmt("Compra"), fmt("Venda"))
+    return sinks.numbered_lines(rows, ["snapshot_id"], header, line)
+
+
 def csv_export(snapshots: DataFrame) -> DataFrame:
     """Text lines of the open-interest CSV of every page with rows."""
-    pt = page_tables(snapshots).filter(F.size("rows") > 0)
-    def fmt(x):
-        return F.coalesce(x.cast("string"), F.lit(""))
-
-    lines = F.concat(
-        F.array(
-            F.struct(
-                F.lit(1).alias("line_no"),
-                F.concat(F.coalesce(T.format_date(F.col("data"), "iso"), F.lit("")), F.lit(";Compra;Venda")).alias("line"),
-            )
-        ),
-        F.transform(
-            "rows",
-            lambda r: F.struct(
-                (r["pos"] + 1).cast("int").alias("line_no"),
-                F.concat_ws(";", F.coalesce(r["participante"], F.lit("")), fmt(r["Compra"]), fmt(r["Venda"])).alias("line"),
-            ),
-        ),
-    )
-    return pt.select("snapshot_id", F.inline(lines))
+    return csv_lines(open_interest(snapshots))
+
+
+def newest_file(rows: DataFrame) -> DataFrame:
+    """The lines of the file that a daily run replaces: those of the page fetched last."""
+    return csv_lines(S.of_newest(rows)).select(F.lit("contratos_aberto_dolar.csv").alias("file_name"), "line_no", "line")
 
 
 def net_positions(snapshots: DataFrame) -> DataFrame:
@@ -238,23 +238,21 @@ def net_positions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def write_csv_per_snapshot(lines: DataFrame, path: str) -> None:
-    """Write one `;` CSV file per snapshot (folder `snapshot_id=N`), lines in order."""
-    (
-        lines.repartition("snapshot_id")
-        .sortWithinPartitions("snapshot_id", "line_no")
-        .select("snapshot_id", "line")
-        .write.mode("overwrite")
-        .partitionBy("snapshot_id")
-        .text(path)
-    )
+def write_csv_per_snapshot(lines: DataFrame, folder: str) -> None:
+    """Write one `;` CSV file per page, named by its snapshot."""
+    name = F.concat(F.lit("contratos_aberto_dolar_"), F.col("snapshot_id").cast("string"), F.lit(".csv"))
+    sinks.write_line_files(lines.select(name.alias("file_name"), "line_no", "line"), folder)
 
 
 # -- queries over a folder of tables -------------------------------------------
 
 
 def query_open_interest(spark: SparkSession, root: str) -> DataFrame:
-    return open_interest(read_snapshots(spark, root))
+    """Extract all pages, and write the CSV file of the page fetched last."""
+    folder = run_folder(spark, "open_interest")
+    rows = sinks.store(dated_rows(read_snapshots(spark, root)), f"{folder}/table")
+    sinks.write_line_files(newest_file(rows), f"{folder}/files")
+    return rows.select(*COLUMNS)
 
 
 def query_extract_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +284,11 @@ def query_open_interest_by_publication(spark: SparkSession, root: str) -> DataFr
 
 
 def query_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return csv_export(read_snapshots(spark, root))
+    """Write one CSV file per page and return the files' lines."""
+    folder = run_folder(spark, "open_interest_csv")
+    lines = sinks.store(csv_export(read_snapshots(spark, root)), f"{folder}/lines")
+    write_csv_per_snapshot(lines, f"{folder}/files")
+    return lines
 
 
 def query_net_positions(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from safra.functions import text as T
 from safra.operators.tables import previous_long
+from safra.session import run_folder
+from safra.sources import sinks
 from safra.sources import snapshots as S
 from safra.sources.tables import snapshots as read_snapshots
 
@@ -25,6 +27,8 @@ FEED = StructType([StructField("attr", ArrayType(ELEMENT))])
 # only then are the elements read as raw JSON one by one (a row of nulls each).
 RAW_FEED = StructType([StructField("attr", ArrayType(StringType()))])
 
+YEARS_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
 
 def feeds(snapshots: DataFrame) -> DataFrame:
     """(snapshot_id, fetched_at, code, series, attr) of distinct feeds whose body has an `attr` array."""
@@ -120,18 +124,24 @@ def epoch_ms_dates(snapshots: DataFrame) -> DataFrame:
     return ms.distinct().select("epoch_ms", T.epoch_ms_to_date(F.col("epoch_ms")).alias("utc_date"))
 
 
-def write_by_series(df: DataFrame, path: str) -> None:
-    """One `;` CSV folder per code; a rerun replaces only the codes it contains."""
-    (
-        df.repartition("code")
-        .sortWithinPartitions("code", "pos")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .option("sep", ";")
-        .partitionBy("code")
-        .csv(path)
-    )
+def release_calendar(snapshots: DataFrame) -> DataFrame:
+    """Releases that each index's newest feed lists after its last value: `code, series, release_at, snapshot_id, fetched_at`."""
+    f = feeds(snapshots).filter(F.size("attr") > 0)
+    newest = S.latest_by(f, ["code"], ["fetched_at", "snapshot_id"], ["series", "snapshot_id", "fetched_at", "attr"])
+    known = F.filter("attr", lambda a: a["actual"].isNotNull())
+    last = F.array_max(F.transform(known, lambda a: a["timestamp"]))
+    when = newest.select("code", "series", "snapshot_id", "fetched_at", last.alias("last"), F.explode(F.array_distinct("attr.timestamp")).alias("ms"))
+    # Instants outside the years 1 to 9999 have no timestamp.
+    ahead = F.col("ms").between(*YEARS_MS) & (F.col("last").isNull() | (F.col("ms") > F.col("last")))
+    return when.filter(ahead).select("code", "series", F.timestamp_millis("ms").alias("release_at"), "snapshot_id", "fetched_at")
+
+
+def series_files(rows: DataFrame) -> DataFrame:
+    """Lines of the `;` CSV file of each code, from its current series. Unknown codes are told apart in the name."""
+    known = F.col("series") != T.PMI_UNKNOWN
+    name = F.concat(F.when(known, F.col("series")).otherwise(F.concat_ws("_", "series", "code")), F.lit(".csv"))
+    line = F.concat_ws(";", F.coalesce(T.format_date(F.col("timestamp"), "iso"), F.lit("")), T.plain_number(F.col("actual")))
+    return sinks.numbered_lines(rows, [name.alias("file_name")], F.lit("timestamp;actual"), line)
 
 
 # Statements of two index queries in DuckDB SQL over the snapshots table,
@@ -228,7 +238,11 @@ FROM t WHERE epoch_ms IS NOT NULL
 
 
 def query_pmi_series(spark: SparkSession, root: str) -> DataFrame:
-    return pmi_series(read_snapshots(spark, root))
+    """Extract all feeds, and write one CSV folder per code."""
+    folder = run_folder(spark, "pmi_series")
+    rows = sinks.store(pmi_series(read_snapshots(spark, root)), f"{folder}/table")
+    sinks.write_keyed(rows, f"{folder}/files", "code", spread="snapshot_id")
+    return rows
 
 
 def query_pmi_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +250,15 @@ def query_pmi_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_pmi_by_series(spark: SparkSession, root: str) -> DataFrame:
-    return pmi_by_series(read_snapshots(spark, root))
+    """Write the current series of each code into a folder of its own."""
+    folder = run_folder(spark, "pmi_by_series")
+    rows = sinks.store(pmi_by_series(read_snapshots(spark, root)), f"{folder}/table")
+    sinks.write_keyed(rows, f"{folder}/series", "code")
+    return rows
+
+
+def query_release_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return release_calendar(read_snapshots(spark, root))
 
 
 def query_pmi_revisions(spark: SparkSession, root: str) -> DataFrame:

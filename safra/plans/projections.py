@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from safra.functions import text as T
 from safra.operators.html import Elements, parse_pages
 from safra.operators.tables import deinterleave
+from safra.session import run_folder
 from safra.sources import history as H
+from safra.sources import sinks
 from safra.sources import snapshots as S
 from safra.sources.tables import history_lines as read_lines
 from safra.sources.tables import snapshots as read_snapshots
@@ -27,7 +29,7 @@ UPDATED_CLASS = "projecoes-ul-linha"
 
 
 def parsed_pages(snapshots: DataFrame) -> DataFrame:
-    """(snapshot_id, fetched_at, topics, values, values_any, updated) per distinct page."""
+    """(snapshot_id, fetched_at, parse_error, topics, values, values_any, updated) per distinct page."""
     probes = {
         "topics": Elements(tag="div", cls=TOPIC_CLASS, class_mode="exact"),
         "values": Elements(tag="div", cls=VALUE_CLASS, class_mode="exact"),
@@ -35,10 +37,11 @@ def parsed_pages(snapshots: DataFrame) -> DataFrame:
         "updated": Elements(tag="ul", cls=UPDATED_CLASS, class_mode="exact"),
     }
     pages = S.pages(snapshots, sources=[SOURCE], keep=("fetched_at",))
-    parsed = parse_pages(pages, probes, keep=("snapshot_id", "fetched_at"))
+    parsed = S.distinct_snapshots(parse_pages(pages, probes, keep=("snapshot_id", "fetched_at")))
     return parsed.select(
         "snapshot_id",
         "fetched_at",
+        "parse_error",
         F.col("doc.topics.text").alias("topics"),
         F.col("doc.values.text").alias("values"),
         F.col("doc.values_any.text").alias("values_any"),
@@ -106,35 +109,45 @@ ROW_TYPE = "array<struct<pos:int,Topics:string,year:int,value:string>>"
 
 
 def page_rows(snapshots: DataFrame) -> DataFrame:
-    """(snapshot_id, fetched_at, Data, rows) per page; rows is empty for a rejected page."""
-    p = parsed_pages(snapshots)
-    topics = _nonblank(F.col("topics"))
-    values = _nonblank(F.col("values"))
-    y1 = _int_or_null(F.try_element_at(values, F.lit(1)))
-    y2 = _int_or_null(F.try_element_at(values, F.lit(2)))
-    first_ul = F.try_element_at(_nonblank(F.col("updated")), F.lit(1))
-    data = T.first_date_br(first_ul)
-    n = F.size(topics)
-    ok = y1.isNotNull() & y2.isNotNull() & data.isNotNull() & (F.size(values) - 2 == 2 * n) & (n > 0)
-    rows = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-            lambda k: F.array(
-                F.struct(k.alias("pos"), F.try_element_at(topics, k).alias("Topics"), y1.alias("year"), F.try_element_at(values, 2 * k + 1).alias("value")),
-                F.struct(k.alias("pos"), F.try_element_at(topics, k).alias("Topics"), y2.alias("year"), F.try_element_at(values, 2 * k + 2).alias("value")),
-            ),
-        )
-    )
-    return p.select(
-        "snapshot_id", "fetched_at", data.alias("Data"), F.when(ok, rows).otherwise(F.array().cast(ROW_TYPE)).alias("rows")
+    """(snapshot_id, fetched_at, parse_error, Data, rows) per page; rows is empty for a rejected page."""
+    keep = ("snapshot_id", "fetched_at", "parse_error")
+    data = T.first_date_br(F.try_element_at(_nonblank(F.col("updated")), F.lit(1)))
+    # The lists are columns of their own before the rows are made from them, so each is built once per page.
+    lists = parsed_pages(snapshots).select(
+        *keep, data.alias("Data"), _nonblank(F.col("topics")).alias("topics"), _nonblank(F.col("values")).alias("values")
     )
+    years = [_int_or_null(F.try_element_at("values", F.lit(i))) for i in (1, 2)]
+    p = lists.select(*keep, "Data", "topics", "values", *[y.alias(f"y{i}") for i, y in enumerate(years, 1)])
+
+    def pair(topic, i):
+        return F.array(
+            *[
+                F.struct(
+                    (i + 1).cast("int").alias("pos"),
+                    topic.alias("Topics"),
+                    F.col(f"y{k}").alias("year"),
+                    F.try_element_at("values", 2 * i + 2 + k).alias("value"),
+                )
+                for k in (1, 2)
+            ]
+        )
+
+    ok = F.col("y1").isNotNull() & F.col("y2").isNotNull() & F.col("Data").isNotNull() & (F.size("values") - 2 == 2 * F.size("topics"))
+    rows = F.when(ok, F.flatten(F.transform("topics", pair))).otherwise(F.array().cast(ROW_TYPE))
+    return p.select(*keep, "Data", rows.alias("rows"))
+
+
+COLUMNS = ("snapshot_id", "Data", "pos", "Topics", "year", "value")
+
+
+def dated_rows(snapshots: DataFrame) -> DataFrame:
+    """Each topic's values for the two forecast years of each page, with the time it was fetched."""
+    return page_rows(snapshots).select("snapshot_id", "fetched_at", "Data", F.inline("rows"))
 
 
 def fiscal_projections(snapshots: DataFrame) -> DataFrame:
     """Each topic's values for the two forecast years of each page."""
-    return page_rows(snapshots).select("snapshot_id", "Data", F.inline("rows")).select(
-        "snapshot_id", "Data", "pos", "Topics", "year", "value"
-    )
+    return dated_rows(snapshots).select(*COLUMNS)
 
 
 def parse_decimal_values(snapshots: DataFrame) -> DataFrame:
@@ -178,57 +191,50 @@ def history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def history_csv_lines(rows: DataFrame) -> DataFrame:
-    """Lines of the projection history CSV: `Data;Topics;years...`, one line per (Data, Topics).
+def write_history_csv(rows: DataFrame, path: str) -> None:
+    """Rewrite the projection history as a `;` CSV: `Data;Topics;years...`, one line per (Data, Topics).
 
-    The year columns are the distinct years present (a handful).
+    Stored lines come first, new publications after them. `rows` are read twice, so pass a stored table. The year
+    columns are the distinct years present, a handful.
     """
     years = sorted(r["year"] for r in rows.select("year").distinct().collect() if r["year"] is not None)
     wide = rows.groupBy("Data", "Topics").agg(
         *[F.max(F.when(F.col("year") == y, F.col("value"))).alias(str(y)) for y in years],
         F.min("line_no").alias("_first"),
     )
-
-    def quote(c):
-        return F.when(c.contains(";") | c.contains('"'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
-
-    line = F.concat_ws(
-        ";",
-        T.format_date(F.col("Data"), "iso"),
-        quote(F.col("Topics")),
-        *[F.coalesce(F.col(str(y)), F.lit("")) for y in years],
-    )
+    line = F.concat_ws(";", T.format_date(F.col("Data"), "iso"), T.csv_field("Topics"), *[T.csv_field(str(y)) for y in years])
     header = ";".join(["Data", "Topics", *[str(y) for y in years]])
     body = wide.select(F.col("_first").isNull().alias("_new"), "_first", "Data", "Topics", line.alias("line"))
     head = rows.sparkSession.createDataFrame([(False, -1, None, None, header)], body.schema)
-    return head.unionByName(body)
+    sinks.write_lines(head.unionByName(body), path, order=("_new", "_first", "Data", "Topics"))
 
 
-def write_history_csv(rows: DataFrame, path: str) -> None:
-    """Rewrite the projection history as one `;` CSV, stored lines first, new publications after."""
-    lines = history_csv_lines(rows).coalesce(1).sortWithinPartitions("_new", "_first", "Data", "Topics")
-    lines.select("line").write.mode("overwrite").text(path)
-
-
-def write_by_publication(df: DataFrame, path: str) -> None:
-    """One `;` CSV per publication date (folder `Data=yyyy-MM-dd`); a rerun replaces that date only."""
-    (
-        df.repartition("Data")
-        .sortWithinPartitions("Data", "pos", "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .option("sep", ";")
-        .partitionBy("Data")
-        .csv(path)
-    )
+def of_publications(rows: DataFrame) -> DataFrame:
+    """Of dated rows, those from the page of each publication date that was fetched last."""
+    last = rows.groupBy("Data").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_n")).select("_n.snapshot_id")
+    return rows.join(last, "snapshot_id", "left_semi")
+
+
+def publication_files(rows: DataFrame) -> DataFrame:
+    """Lines of the `;` CSV file of each publication date, `projecoes_ifi_yyyyMMdd.csv`, a line per topic."""
+    pair = F.array_sort(F.collect_list(F.struct("year", "value")))  # a topic has one value for each of two years
+    topics = rows.groupBy("Data", "pos", "Topics").agg(pair.alias("_v"))
+    header = F.concat_ws(";", F.lit("Data"), F.lit("Topics"), *[F.get("_v", F.lit(i))["year"].cast("string") for i in (0, 1)])
+    values = [T.csv_field(F.get("_v", F.lit(i))["value"]) for i in (0, 1)]
+    line = F.concat_ws(";", T.format_date(F.col("Data"), "iso"), T.csv_field("Topics"), *values)
+    name = F.concat(F.lit("projecoes_ifi_"), T.format_date(F.col("Data"), "compact"), F.lit(".csv"))
+    return sinks.numbered_lines(topics, [name.alias("file_name")], header, line)
 
 
 # -- queries over a folder of tables -------------------------------------------
 
 
 def query_fiscal_projections(spark: SparkSession, root: str) -> DataFrame:
-    return fiscal_projections(read_snapshots(spark, root))
+    """Extract all pages, and write one CSV file per publication date."""
+    folder = run_folder(spark, "fiscal_projections")
+    rows = sinks.store(dated_rows(read_snapshots(spark, root)), f"{folder}/table")
+    sinks.write_line_files(publication_files(of_publications(rows)), f"{folder}/files")
+    return rows.select(*COLUMNS)
 
 
 def query_select_elements(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +258,11 @@ def query_parse_decimal_br(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_by_publication(spark: SparkSession, root: str) -> DataFrame:
-    return by_publication(read_snapshots(spark, root))
+    """Write the current rows of each publication date into a folder of its own."""
+    folder = run_folder(spark, "projections_by_publication")
+    rows = sinks.store(by_publication(read_snapshots(spark, root)), f"{folder}/table")
+    sinks.write_keyed(rows, f"{folder}/publications", "Data")
+    return rows
 
 
 def query_projection_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +270,11 @@ def query_projection_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_history(spark: SparkSession, root: str) -> DataFrame:
-    return history(read_snapshots(spark, root), read_lines(spark, root))
+    """Add new publications to the history, and write it as CSV again."""
+    folder = run_folder(spark, "projection_history")
+    rows = sinks.store(history(read_snapshots(spark, root), read_lines(spark, root)), f"{folder}/table")
+    write_history_csv(rows, f"{folder}/{H.PROJECTION_FILE}")
+    return rows
 
 
 def query_read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from safra.functions import text as T
-from safra.operators.tables import number_rows, union_history
+from safra.operators.tables import number_rows
+from safra.session import run_folder
 from safra.sources import history as H
+from safra.sources import sinks
 from safra.sources import snapshots as S
 from safra.sources.tables import history_lines as read_lines
 from safra.sources.tables import snapshots as read_snapshots
@@ -93,6 +95,25 @@ def reservoir_levels(snapshots: DataFrame) -> DataFrame:
     return levels_per_feed(snapshots).select("snapshot_id", "data", *LEVELS)
 
 
+def levels_by_label(snapshots: DataFrame) -> DataFrame:
+    """One row per feed with the latest date and the level found under each subsystem's label, in whatever order.
+
+    A level is null when its records have no number or disagree. Feeds without any of the labels give no row.
+    """
+    def values(label):
+        own = F.filter("recs", lambda r: (T.normalize_name(r["Subsistema"]) == label) & r["SubsistemaValorUtil"].isNotNull())
+        return F.array_distinct(F.transform(own, lambda r: r["SubsistemaValorUtil"]))
+
+    labels = dict(zip(LEVELS, H.RESERVOIR_LABELS))
+    listed = F.exists("recs", lambda r: F.coalesce(T.normalize_name(r["Subsistema"]).isin(*H.RESERVOIR_LABELS), F.lit(False)))
+    found = feeds(snapshots).filter(listed).select(
+        "snapshot_id",
+        F.array_max(F.transform("recs", lambda r: T.timestamp_to_date(r["Data"]))).alias("data"),
+        *[values(label).alias(c) for c, label in labels.items()],
+    )
+    return found.select("snapshot_id", "data", *[F.when(F.size(c) == 1, F.get(c, F.lit(0))).alias(c) for c in LEVELS])
+
+
 def reservoir_daily(snapshots: DataFrame) -> DataFrame:
     """One row per date, from the most recently fetched snapshot of that date."""
     rows = levels_per_feed(snapshots).filter(F.col("data").isNotNull())
@@ -164,15 +185,10 @@ def csv_lines(rows: DataFrame) -> DataFrame:
     return header.unionByName(numbered)
 
 
-def csv_export(snapshots: DataFrame) -> DataFrame:
-    return csv_lines(reservoir_daily(snapshots))
-
-
 def write_history_csv(rows: DataFrame, path: str) -> None:
-    """Rewrite the history as a `;` CSV: header, stored lines in order, then new dates.
+    """Rewrite the history as a `;` CSV: header, stored lines in order, then new rows by date.
 
-    Levels are written as two decimals and '%'. The history is one line per
-    day, so the single output file is bounded by the calendar.
+    Levels are written as two decimals and '%'.
     """
     def level(c):
         return F.coalesce(T.format_percent(F.col(c)), F.lit(""))
@@ -182,11 +198,10 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
         F.col("line_no").isNull().alias("_new"),
         "line_no",
         "data",
-        F.concat_ws(";", T.format_date(F.col("data"), "br"), *[level(c) for c in LEVELS]).alias("line"),
+        F.concat_ws(";", F.coalesce(T.format_date(F.col("data"), "br"), F.lit("")), *[level(c) for c in LEVELS]).alias("line"),
     )
     header = rows.sparkSession.createDataFrame([(0, False, None, None, CSV_HEADER)], body.schema)
-    lines = header.unionByName(body).coalesce(1).sortWithinPartitions("_part", "_new", "line_no", "data")
-    lines.select("line").write.mode("overwrite").text(path)
+    sinks.write_lines(header.unionByName(body), path, order=("_part", "_new", "line_no", "data"))
 
 
 def union_with_history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
@@ -194,7 +209,7 @@ def union_with_history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     old = H.read_reservoir_history(lines).withColumn("snapshot_id", F.lit(None).cast("long"))
     new = reservoir_levels(snapshots).withColumn("line_no", F.lit(None).cast("long"))
     cols = ["data", *LEVELS, "line_no", "snapshot_id"]
-    return union_history(old.select(*cols), new.select(*cols))
+    return old.select(*cols).unionByName(new.select(*cols))
 
 
 def history_append(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
@@ -331,7 +346,15 @@ FROM ({RESERVOIR_DAILY_SQL}) d WHERE data NOT IN (SELECT data FROM h)
 
 
 def query_reservoir_levels(spark: SparkSession, root: str) -> DataFrame:
-    return reservoir_levels(read_snapshots(spark, root))
+    """Append the levels of all feeds to a history, and export it as CSV."""
+    folder = run_folder(spark, "reservoir_levels")
+    rows = sinks.append_history(reservoir_levels(read_snapshots(spark, root)), f"{folder}/history")
+    write_history_csv(rows.withColumn("line_no", F.lit(None).cast("long")), f"{folder}/{H.RESERVOIR_FILE}")
+    return rows
+
+
+def query_levels_by_label(spark: SparkSession, root: str) -> DataFrame:
+    return levels_by_label(read_snapshots(spark, root))
 
 
 def query_reservoir_records(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +382,13 @@ def query_format_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return csv_export(read_snapshots(spark, root))
+    """Write the daily levels as one CSV file and return its lines."""
+    folder = run_folder(spark, "reservoir_csv")
+    daily = sinks.store(reservoir_daily(read_snapshots(spark, root)), f"{folder}/daily")
+    lines = sinks.store(csv_lines(daily), f"{folder}/lines")
+    # One line per day, so the file is bounded by the calendar.
+    sinks.write_line_files(lines.withColumn("file_name", F.lit(H.RESERVOIR_FILE)), f"{folder}/files")
+    return lines
 
 
 def query_read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +400,11 @@ def query_union_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_history_append(spark: SparkSession, root: str) -> DataFrame:
-    return history_append(read_snapshots(spark, root), read_lines(spark, root))
+    """Add new dates to the history, and write it as CSV again."""
+    folder = run_folder(spark, "reservoir_history")
+    rows = sinks.store(history_append(read_snapshots(spark, root), read_lines(spark, root)), f"{folder}/table")
+    write_history_csv(rows, f"{folder}/{H.RESERVOIR_FILE}")
+    return rows
 
 
 def query_reservoir_monthly(spark: SparkSession, root: str) -> DataFrame:

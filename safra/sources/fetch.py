@@ -16,10 +16,12 @@ from __future__ import annotations
 import time
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safra.shipping import ship_by_value
+from safra.sources.sinks import read_stored
 from safra.sources.tables import SNAPSHOTS
 
 FETCHED_SCHEMA = (
@@ -114,60 +116,77 @@ def fetch(targets: DataFrame, transport=http_transport, timeout: float = 10.0, p
     return work.mapInPandas(run, FETCHED_SCHEMA)
 
 
-def as_snapshots(fetched: DataFrame) -> DataFrame:
-    """Fetched rows in the snapshots schema; ids grow with fetch time."""
-    sid = F.unix_micros("fetched_at") * F.lit(1000) + F.pmod(F.col("target_id"), F.lit(1000))
+def as_snapshots(fetched: DataFrame, first_id: int = 0) -> DataFrame:
+    """Fetched rows in the snapshots schema, with distinct ids from `first_id` on."""
+    sid = F.monotonically_increasing_id() + F.lit(first_id)
     return fetched.select(sid.alias("snapshot_id"), *[f.name for f in SNAPSHOTS.fields if f.name != "snapshot_id"])
 
 
-def fetch_and_land(targets: DataFrame, path: str, transport=http_transport, timeout: float = 10.0) -> DataFrame:
-    """Fetch every target once, append the snapshots under `path` and return what was landed."""
-    landed = as_snapshots(fetch(targets, transport, timeout))
+def fetch_and_land(targets: DataFrame, path: str, transport=http_transport, timeout: float = 10.0, pause: float = 0.0,
+                   per_host: int = 1) -> DataFrame:
+    """Fetch every target once, append the snapshots under `path` and return what has landed there.
+
+    Ids go on from the largest one stored, so later landings have larger ids. One run at a time may write to `path`.
+    """
+    stored = read_stored(targets.sparkSession, path, SNAPSHOTS)
+    last = None if stored is None else stored.agg(F.max("snapshot_id")).first()[0]
+    landed = as_snapshots(fetch(targets, transport, timeout, pause, per_host), 0 if last is None else last + 1)
     landed.write.mode("append").parquet(path)
     return targets.sparkSession.read.schema(SNAPSHOTS).parquet(path)
 
 
-ASSET_SCHEMA = (
-    "snapshot_id bigint, source string, pos int, url string, file_name string, "
-    "requested_at timestamp, status int, content binary"
-)
+RESPONSE_SCHEMA = "url string, requested_at timestamp, status int, content binary"
 
 
-def download_assets(manifest: DataFrame, transport=http_transport, timeout: float = 30.0, retries: int = 1,
-                    per_host: int = 1) -> DataFrame:
-    """Download every manifest URL; keep the bytes only on HTTP 200.
+def request_urls(urls: DataFrame, transport=http_transport, timeout: float = 30.0, retries: int = 1, pause: float = 0.0,
+                 per_host: int = 1, recorded: DataFrame | None = None) -> DataFrame:
+    """One response for each row of `urls` (`url`, `headers`): its time, status and, on status 200, its bytes.
 
-    Rows are grouped by host like `fetch` (`per_host` tasks share each host),
-    and one failed download gives a row with its status and null content,
-    never a failed job. Write the result before reading it again, so a
-    recomputed task cannot download twice.
+    Requests to one host are at least `pause` seconds apart in each of the `per_host` tasks that share it. A failed
+    request gives a row without content, never a failed job. With `recorded` (`url`, `status`, `content`, one row
+    per url) the stored responses are given back instead of asking the network. Write the result before reading it,
+    since a task that runs again asks again.
     """
     ship_by_value()
-    work = by_host(manifest.select("snapshot_id", "source", "pos", "url", "file_name"), per_host)
-    names = [f.split()[0] for f in ASSET_SCHEMA.split(", ")]
+    replay = recorded is not None
+    answer = F.struct("status", "content").alias("answer")
+    work = urls.join(recorded.select("url", answer), "url", "left") if replay else urls
 
     def run(batches):
-        import pandas as pd
-
+        last: dict[str, float] = {}
+        schema = pa.schema([("url", pa.string()), ("requested_at", pa.timestamp("us", "UTC")), ("status", pa.int32()), ("content", pa.binary())])
         for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
+            for row in batch.to_pylist():
+                url, status, content = row["url"], None, None
+                host = url.partition("://")[2].partition("/")[0]
                 for _ in range(1 + max(retries, 0)):
-                    status, content, _ = transport(row.url, {}, timeout)
+                    time.sleep(max(0.0, last.get(host, -pause) + pause - time.monotonic()) if pause else 0)
+                    last[host] = time.monotonic()
+                    at = datetime.now(timezone.utc)
+                    if replay:
+                        found = row["answer"] or {}
+                        status, content = found.get("status"), found.get("content")
+                        break
+                    status, content, _ = transport(url, dict(row["headers"] or {}), timeout)
                     if status == 200:
                         break
-                out.append(
-                    {
-                        "snapshot_id": row.snapshot_id,
-                        "source": row.source,
-                        "pos": row.pos,
-                        "url": row.url,
-                        "file_name": row.file_name,
-                        "requested_at": datetime.now(timezone.utc).replace(tzinfo=None),
-                        "status": status,
-                        "content": content if status == 200 else None,
-                    }
-                )
-            yield pd.DataFrame(out, columns=names)
+                out = {"url": url, "requested_at": at, "status": status, "content": content if status == 200 else None}
+                yield pa.RecordBatch.from_pylist([out], schema=schema)
 
-    return work.mapInPandas(run, ASSET_SCHEMA)
+    return by_host(work, per_host).mapInArrow(run, RESPONSE_SCHEMA)
+
+
+def download_links(links: DataFrame, targets: DataFrame, path: str, **request) -> DataFrame:
+    """Download every link (`source`, `file_name`, `url`), asking once for each distinct url; keep the result at `path`.
+
+    Requests carry the headers that `targets` lists for the link's source. `request` goes to `request_urls`.
+    Returns `source, file_name, url, status, content`; a link without a good response keeps its row.
+    """
+    headers = targets.filter(F.col("headers").isNotNull()).groupBy("source").agg(F.min_by("headers", "target_id").alias("headers"))
+    urls = links.select("source", "url").distinct().join(headers, "source", "left")
+    urls = urls.groupBy("url").agg(F.min_by("headers", "source").alias("headers"))
+    request_urls(urls, **request).write.mode("overwrite").parquet(path)
+    responses = links.sparkSession.read.schema(RESPONSE_SCHEMA).parquet(path)
+    # Built from the links, so that file bytes are not sorted.
+    joined = links.hint("shuffle_hash").join(responses, "url", "left")
+    return joined.select("source", "file_name", "url", "status", "content")

@@ -1,11 +1,8 @@
 """Landed fetches: which ones later steps read, and their text.
 
 A snapshot that landed twice is two identical rows with one `snapshot_id`.
-Jobs that parse pages drop copies with one shuffle on `snapshot_id` that has
-partial aggregation before it (a snapshot landed many times sends at most one
-copy per map task) and parse the unique pages where that shuffle left them,
-so copies are never parsed. Jobs that need no parse deduplicate their compact
-output instead.
+Copies are rare and pages are large, so jobs parse every landed page and drop
+copies from the compact result; page text is never sorted or aggregated.
 """
 
 from __future__ import annotations
@@ -14,6 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NON_HTML_SOURCES = ("pmi", "reservoir_levels")
+# Session setting: "false" parses pages in the tasks that read them, without moving them first.
+SPREAD = "safra.spreadPages"
+# Landed files get row groups of about this many bytes, so that many tasks can share a file.
+ROW_GROUP_BYTES = 16 << 20
+# Extra copies up to this number are sent to every task; more are dropped by a shuffle.
+COPIES_AT_ONCE = 1_000_000
 
 
 def page_text() -> Column:
@@ -34,25 +37,19 @@ def usable(snapshots: DataFrame, sources=None, exclude=None) -> DataFrame:
     return snapshots.filter(cond)
 
 
-def parse_partitions(spark) -> int:
-    """Partitions of the pages to parse: the session's shuffle partitions, so that
-    the dedupe and the spread share one exchange."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def pages(snapshots: DataFrame, sources=None, exclude=None, keep=()) -> DataFrame:
-    """(snapshot_id, url, text, *keep): one row per usable snapshot, hash-partitioned by snapshot_id.
+    """(snapshot_id, url, text, *keep): usable pages to parse, copies included.
 
-    Parsing a page in Python costs far more than moving it, so pages are
-    spread over all tasks whatever the layout of the landed files.
+    Parsing a page costs far more than moving it, so pages are dealt evenly over the session's shuffle partitions
+    whatever the layout of the landed files. Tables written by `land_snapshots` have small row groups and need no
+    such shuffle: set `safra.spreadPages` to "false" for them.
     """
     chosen = usable(snapshots, sources, exclude).select("snapshot_id", "url", page_text().alias("text"), *keep)
-    # Copies are first dropped inside each map task (partial aggregation), so a
-    # snapshot landed many times sends at most one copy per task through the
-    # shuffle. The repartition folds into the dedupe's own exchange (same key,
-    # same count), so pages move once; AQE, parallelism first, keeps at least
-    # one partition per core for the parse.
-    return distinct_snapshots(chosen).repartition(parse_partitions(snapshots.sparkSession), "snapshot_id")
+    conf = snapshots.sparkSession.conf
+    if conf.get(SPREAD, "true") == "false":
+        return chosen
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    return chosen.withColumn("_row", F.monotonically_increasing_id()).repartition(tasks, "_row").drop("_row")
 
 
 def distinct_snapshots(df: DataFrame) -> DataFrame:
@@ -102,30 +99,52 @@ def snapshot_landing(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def land_snapshots(snapshots: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the deduplicated snapshots (all columns) and the unusable ones with a reason.
+def without_copies(snapshots: DataFrame) -> DataFrame:
+    """Every column of each distinct snapshot, for tables read from Parquet files.
 
-    Copies are co-located by one shuffle on snapshot_id. The table is written
-    partitioned by source, so each pipeline's scan reads only its source's
-    folder; the quarantine is derived from the written table, not recomputed.
+    Copies are found by their place in the files, so page text takes no part in the search. Only the places of the
+    extra copies are joined back; they are few, and are sent to every task only after counting them.
     """
-    distinct_snapshots(snapshots).write.mode("overwrite").partitionBy("source").parquet(table_path)
-    landed = snapshots.sparkSession.read.parquet(table_path)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = snapshots.select("*", place.alias("_place"))
+    first = placed.groupBy("snapshot_id").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = first.filter(F.col("_n") > 1).select("snapshot_id", "_first")
+    n = repeated.count()
+    if n == 0:
+        return snapshots
+    repeated = F.broadcast(repeated) if n <= COPIES_AT_ONCE else repeated.hint("shuffle_hash")
+    kept = placed.join(repeated, "snapshot_id", "left").filter(F.col("_first").isNull() | (F.col("_place") == F.col("_first")))
+    return kept.select(*snapshots.columns)
+
+
+def land_snapshots(snapshots: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write the distinct snapshots (all columns) and the unusable ones with a reason; return the written table.
+
+    `snapshots` are read from Parquet files. The table is partitioned by source, so each pipeline's scan reads only
+    its source's folder; the quarantine is derived from the written table, not recomputed.
+    """
+    (
+        without_copies(snapshots)
+        .write.mode("overwrite")
+        .option("parquet.block.size", ROW_GROUP_BYTES)
+        .partitionBy("source")
+        .parquet(table_path)
+    )
+    landed = snapshots.sparkSession.read.schema(snapshots.schema).parquet(table_path)
     bad = landed.withColumn("reason", landing_reason()).filter(F.col("reason").isNotNull())
     bad.write.mode("overwrite").parquet(quarantine_path)
+    return landed
 
 
 def decode_bodies(snapshots: DataFrame) -> DataFrame:
     """Text of every response with bytes; bytes that are not UTF-8 read as ISO-8859-1."""
-    decoded = snapshots.filter(F.col("content").isNotNull()).select(
+    return without_copies(snapshots).filter(F.col("content").isNotNull()).select(
         "snapshot_id",
         "source",
         F.when(F.col("body").isNotNull(), F.lit("utf-8")).otherwise(F.lit("iso-8859-1")).alias("charset"),
+        F.char_length(page_text()).cast("int").alias("n_chars"),
         page_text().alias("text"),
     )
-    return distinct_snapshots(decoded).select(
-        "snapshot_id", "source", "charset", F.char_length("text").cast("int").alias("n_chars"), "text"
-    )
 
 
 def utc_date(ts: Column) -> Column:
@@ -160,14 +179,20 @@ def fetch_outcomes(snapshots: DataFrame) -> DataFrame:
 def latest_by(df: DataFrame, keys, order, value_cols) -> DataFrame:
     """One row per `keys`: the values of the row with the largest `order` struct.
 
-    Uses `max_by` in a hash aggregate, so each map task keeps one candidate
-    per key before the shuffle: a key holding a third of all rows still sends
-    one row per task, never the whole group to one place.
+    `max_by` keeps one candidate per key in each map task before the shuffle: a key holding a third of all rows
+    still sends one row per task, never the whole group to one place. Keep wide values out of `value_cols`, since
+    each task sorts its rows by key first.
     """
     picked = F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_v")
     return df.groupBy(*keys).agg(picked).select(*keys, "_v.*")
 
 
+def of_newest(rows: DataFrame) -> DataFrame:
+    """The rows of the most recently fetched snapshot that has any (`fetched_at`, ties to the larger `snapshot_id`)."""
+    newest = rows.agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_n")).select("_n.snapshot_id")
+    return rows.join(newest, "snapshot_id", "left_semi")
+
+
 def latest_snapshot_per_url(snapshots: DataFrame) -> DataFrame:
     """Newest usable page per URL and how many usable snapshots the URL has."""
     good = snapshots.filter(
