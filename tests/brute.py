@@ -665,7 +665,8 @@ def inflation_band_table(root):
             hit = patches.get((year.year if year else None, name))
             if hit:
                 values[name] = _width(hit[1]) if name == "tamanho_intervalo" else hit[1]
-        out.append((sid, pos, year, *[values[n] for n in names]))
+        hit = patches.get((year.year if year else None, "ano"))
+        out.append((sid, pos, _year(hit[1]) if hit else year, *[values[n] for n in names]))
     return out
 
 
@@ -754,3 +755,79 @@ def decimal_values(root):
         num = float(t) if re.fullmatch(r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
         out.append((sid, k, y, v, num))
     return out
+
+
+def levels_by_label(root):
+    labels = ("sudeste/centro-oeste", "sul", "nordeste", "norte")
+    out = []
+    for r in usable(distinct_snapshots(root), "reservoir_levels"):
+        arr = _json(r["body"])
+        recs = [x for x in arr if isinstance(x, dict)] if isinstance(arr, list) else []
+        named = [((_string(x.get("Subsistema")) or "").replace(" ", "").lower(), _number(x.get("SubsistemaValorUtil"))) for x in recs]
+        if not any(name in labels for name, _ in named):
+            continue
+        days = [d for d in (_local_date(_string(x.get("Data"))) for x in recs) if d]
+        levels = [{v for name, v in named if name == label and v is not None} for label in labels]
+        out.append((r["snapshot_id"], max(days, default=None), *[next(iter(v)) if len(v) == 1 else None for v in levels]))
+    return out
+
+
+def release_calendar(root):
+    newest = {}
+    for r in usable(distinct_snapshots(root), "pmi"):
+        doc = _json(r["body"])
+        if isinstance(doc, dict) and isinstance(doc.get("attr"), list) and doc["attr"]:
+            code = re.sub(r"\.json$", "", re.sub(r"[?#].*$", "", r["url"]).rsplit("/", 1)[-1])
+            if code not in newest or (r["fetched_at"], r["snapshot_id"]) > newest[code][:2]:
+                newest[code] = (r["fetched_at"], r["snapshot_id"], doc["attr"])
+    out = []
+    for code, (_, sid, attr) in newest.items():
+        dated = [e for e in attr if isinstance(e, dict) and isinstance(e.get("timestamp"), int)]
+        last = max((e["timestamp"] for e in dated if _number(e.get("actual")) is not None), default=None)
+        out += [(code, sid, ms) for ms in {e["timestamp"] for e in dated} if last is None or ms > last]
+    return out
+
+
+def collection_gaps(root):
+    def page(url):
+        return re.sub(r"/\Z", "", re.sub(r"(?s)[?#].*", "", url))
+
+    snaps = distinct_snapshots(root)
+    days = [r["fetched_at"].date() for r in snaps]
+    covered = {
+        (page(r["url"]), r["fetched_at"].date()) for r in snaps
+        if r["status"] == 200 and r["content"] is not None and r["error"] is None
+    }
+    out = []
+    for source, url in {(t["source"], page(t["url"])) for t in pq.read_table(f"{root}/targets.parquet").to_pylist()}:
+        run = []
+        for n in range((max(days) - min(days)).days + 2):
+            day = min(days) + dt.timedelta(days=n)
+            if day <= max(days) and (url, day) not in covered:
+                run.append(day)
+            elif run:
+                out.append((source, url, run[0], run[-1], len(run)))
+                run = []
+    return out
+
+
+def download_retries(root, employment_template):
+    downloads = pq.read_table(f"{root}/downloads.parquet").to_pylist()
+    out = []
+    for source, sid, pos, url, name in all_manifests(root, employment_template):
+        tries = sorted((d["requested_at"], d["download_id"], d["status"] or 0) for d in downloads if (d["snapshot_id"], d["url"]) == (sid, url))
+        later = [d for d in downloads if d["url"] == url and d["status"] == 200 and tries and (d["requested_at"], d["download_id"]) > tries[-1][:2]]
+        if tries and tries[-1][2] != 200 and not later:
+            out.append((sid, source, pos, url, name, tries[-1][1], len(tries)))
+    return out
+
+
+def current_downloads(root, employment_template):
+    """(source, file_name, url, status, content) of the current link of each name, from the last response of its url."""
+    fetched = {r["snapshot_id"]: r["fetched_at"] for r in distinct_snapshots(root)}
+    links, answers = {}, {}
+    for source, sid, pos, url, name in all_manifests(root, employment_template):
+        links[source, name] = max(links.get((source, name), ()), (fetched[sid], sid, pos, url))
+    for d in sorted(pq.read_table(f"{root}/downloads.parquet").to_pylist(), key=lambda d: (d["requested_at"], d["download_id"])):
+        answers[d["url"]] = (d["status"], d["content"] if d["status"] == 200 else None)
+    return [(*key, link[3], *answers.get(link[3], (None, None))) for key, link in links.items()]

@@ -144,12 +144,15 @@ def test_pmi_revisions_from_series(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_page_fill_down_equals_window_fill_down(spark, data_dir, folder):
-    from safra.operators.tables import fill_down
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
     from safra.plans import inflation
     from safra.sources.tables import snapshots
 
     snaps = snapshots(spark, f"{data_dir}/{folder}")
-    by_window = fill_down(inflation._rows_by_count(snaps), ["norma", "data"], ["snapshot_id"], "pos")
+    above = Window.partitionBy("snapshot_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_window = inflation._rows_by_count(snaps).withColumns({c: F.last(c, ignorenulls=True).over(above) for c in ("norma", "data")})
     by_array = inflation.fill_down_resolutions(snaps)
     cols = ["snapshot_id", "pos", *inflation.COLUMNS]
     a, b = by_window.select(*cols), by_array.select(*cols)
@@ -356,5 +359,5 @@ def test_backfill_counts_match_the_queries(spark, data_dir, scratch):
     summary = {r.table: r.n_rows for r in backfill.rebuild(spark, root, f"{scratch}/backfill").collect()}
     snaps = tables.snapshots(spark, root)
     built = backfill.outputs(snaps, tables.downloads(spark, root), tables.history_lines(spark, root), tables.cell_patches(spark, root))
-    assert summary == {name: df.count() for name, df in built.items()}
+    assert summary == {name: df.count() for _, group in built for name, df in group.items()}
     assert summary["open_interest"] == open_interest.query_open_interest(spark, root).count()

@@ -1,6 +1,7 @@
 """The page tree: implied elements, closing rules and lookups."""
 
 from safra.operators import dom
+from stdlib_tree import parse_with_stdlib
 
 
 def texts(nodes):
@@ -87,7 +88,7 @@ def test_fast_tokenizer_builds_the_stdlib_tree_on_real_pages(data_dir):
             if r["content"] is None or r["source"] in ("pmi", "reservoir_levels"):
                 continue
             text = r["body"] if r["body"] is not None else r["content"].decode("latin-1")
-            assert _elements(dom.parse(text)) == _elements(dom.parse_with_stdlib(text))
+            assert _elements(dom.parse(text)) == _elements(parse_with_stdlib(text))
 
 
 def test_fast_tokenizer_edge_cases():
@@ -101,4 +102,12 @@ def test_fast_tokenizer_edge_cases():
     assert ps[0].attrs == {"class": "a", "id": "b", "data-x": "1 > 2"}
     img = next(n for n in doc.iter() if n.tag == "img")
     assert img.attrs == {"src": "a.png", "alt": ""}
-    assert _elements(doc) == _elements(dom.parse_with_stdlib(html))
+    assert _elements(doc) == _elements(parse_with_stdlib(html))
+
+
+def test_drawings_close_and_text_areas_hold_text():
+    doc = dom.parse("<body><div><svg/><p>a</p></div><svg><path d='x'/><g/></svg><div/><p>b</p><textarea><p>&amp;</p></textarea><p>c</p>")
+    assert texts(n for n in doc.iter() if n.tag == "p") == ["a", "b", "c"]
+    assert texts(dom.by_path(doc, dom.compile_path("/html/body/div[1]/p"))) == ["a"]
+    assert [n.tag for n in next(n for n in doc.iter() if n.tag == "path").parent.elements()] == ["path", "g"]
+    assert texts(n for n in doc.iter() if n.tag == "textarea") == ["<p>&</p>"]

@@ -1,49 +1,21 @@
-"""Generic operators: JSON records, totals, names, rendered text, fetching with a made-up transport."""
+"""Generic operators: positions, numbering, rendered text, fetching with a made-up transport."""
 
 import datetime as dt
+import pathlib
+import time
+import uuid
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from safra.operators import dom
-from safra.operators.records import attach_scalar, json_records, normalize_columns, with_total_row
-from safra.operators.tables import deinterleave, fill_down_long, first_match, number_rows, skip_first, to_wide
-from safra.sources.fetch import as_snapshots, download_assets, fetch
+from safra.operators.tables import deinterleave, fill_down_long, number_rows
+from safra.plans.assets import download_current
+from safra.sources.fetch import as_snapshots, fetch, fetch_and_land, request_urls
 
 
-def test_json_records_top_level_and_under_a_field(spark):
-    df = spark.createDataFrame(
-        [(1, '{"attr": [{"t": 1, "a": 2.5}, {"t": 2, "a": "x"}]}'), (2, "<html>blocked</html>"), (3, '{"attr": 5}')],
-        "snapshot_id long, body string",
-    )
-    element = StructType([StructField("t", LongType()), StructField("a", DoubleType())])
-    got = [tuple(r) for r in json_records(df, "body", element, path="attr").orderBy("pos").collect()]
-    assert got == [(1, 1, 1, 2.5), (1, 2, 2, None)]
-    arr = spark.createDataFrame([(9, '[{"t": 7}]')], "snapshot_id long, body string")
-    assert [tuple(r) for r in json_records(arr, "body", element).collect()] == [(9, 1, 7, None)]
-
-
-def test_total_rows_and_scalars(spark):
-    df = spark.createDataFrame(
-        [(1, 1, "a", 10, None), (1, 2, "b", 5, None), (2, 1, "c", None, 3)],
-        "snapshot_id long, pos int, participante string, Compra long, Venda long",
-    )
-    got = sorted(tuple(r) for r in with_total_row(df, "snapshot_id", "participante", "pos", ["Compra", "Venda"]).collect())
-    assert (1, 3, "Total", 15, None) in got and (2, 2, "Total", None, 3) in got
-    dates = spark.createDataFrame([(1, dt.date(2024, 1, 2))], "snapshot_id long, data date")
-    assert attach_scalar(df, dates).filter("snapshot_id = 1").select("data").distinct().collect()[0][0] == dt.date(2024, 1, 2)
-    assert normalize_columns(spark.createDataFrame([(1,)], "`Sudeste / Centro-Oeste` int")).columns == ["sudeste/centro-oeste"]
-
-
-def test_positional_operators(spark):
-    df = spark.createDataFrame([(1, p, f"v{p}") for p in range(1, 6)] + [(2, 3, "w")], "snapshot_id long, pos int, v string")
-    assert sorted(tuple(r) for r in skip_first(df, 2).filter("snapshot_id = 1").collect()) == [(1, 1, "v3"), (1, 2, "v4"), (1, 3, "v5")]
-    assert sorted(tuple(r) for r in first_match(df, ["snapshot_id"]).collect()) == [(1, 1, "v1"), (2, 3, "w")]
+def test_flat_values_pair_up(spark):
     vals = spark.createDataFrame([(["2023", "2024", "a", "b", "c"],)], "v array<string>")
     assert [tuple(p) for p in vals.select(deinterleave(F.col("v"))).collect()[0][0]] == [(1, "a", "b"), (2, "c", None)]
-    pairs = spark.createDataFrame([(1, "sul", 1.0, 1), (1, "sul", 2.0, 2), (1, "norte", 3.0, 1)], "k long, name string, v double, o int")
-    wide = to_wide(pairs, ["k"], "name", "v", ["sul", "norte"], "o").collect()[0]
-    assert (wide.sul, wide.norte) == (2.0, 3.0)
 
 
 def test_bucketed_fill_down_and_numbering(spark):
@@ -63,7 +35,7 @@ def test_rendered_text_breaks_at_blocks():
     assert td.rendered_text() == "1999\nResolução nº 2.615\nx\ny"
 
 
-def test_fetch_and_download_with_made_up_transport(spark):
+def test_fetch_with_made_up_transport(spark, scratch):
     # Made-up responses for the test: no network is used.
     answers = {"https://a.test/ok": [(200, b"hello", None)], "https://a.test/flaky": [(503, b"busy", "HTTP 503"), (200, b"\xff", None)]}
     calls = {}
@@ -82,10 +54,49 @@ def test_fetch_and_download_with_made_up_transport(spark):
     assert got["https://a.test/ok"].body == "hello" and got["https://a.test/ok"].status == 200
     assert got["https://a.test/flaky"].status == 200 and got["https://a.test/flaky"].body is None
     assert got["https://b.test/none"].status is None and got["https://b.test/none"].error == "name resolution failed"
-    manifest = spark.createDataFrame([(1, "x", 1, "https://a.test/ok", "ok.xlsx"), (2, "x", 1, "https://b.test/none", "n.pdf")],
-                                     "snapshot_id long, source string, pos int, url string, file_name string")
-    assets = {r.file_name: r for r in download_assets(manifest, transport, per_host=2).collect()}
-    assert assets["ok.xlsx"].content == bytearray(b"hello") and assets["n.pdf"].content is None
+    for _ in range(2):
+        landed = fetch_and_land(targets, f"{scratch}/fetched", transport)
+    ids = [r.snapshot_id for r in landed.orderBy("fetched_at").collect()]
+    assert len(set(ids)) == 6 and max(ids[:3]) < min(ids[3:])
+
+
+MANIFEST = "snapshot_id long, source string, fetched_at timestamp, pos int, url string, file_name string"
+TARGETS = "target_id long, source string, url string, headers map<string,string>, retries int, schedule string"
+
+
+def test_each_url_is_downloaded_once_and_stored_only_on_success(spark, scratch):
+    # Made-up responses for the test: each request leaves a file with the headers it carried.
+    folder, calls = f"{scratch}/made-downloads", pathlib.Path(f"{scratch}/made-calls")
+    calls.mkdir()
+
+    def site(good):
+        def transport(url, headers, timeout):
+            (calls / uuid.uuid4().hex).write_text(f"{url} {headers}")
+            return (200, url.encode(), None) if good in url else (503, b"busy", "HTTP 503")
+
+        return transport
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, "x", day, 1, "https://a.test/old", "f.pdf"), (2, "x", day + dt.timedelta(1), 1, "https://a.test/one", "f.pdf"),
+            (2, "x", day, 2, "https://a.test/one", "same.pdf"), (2, "y", day, 1, "https://b.test/two", "../g.pdf")]
+    manifest = spark.createDataFrame(rows, MANIFEST)
+    targets = spark.createDataFrame([(1, "x", "https://a.test", {"Accept": "text/html"}, 0, None)], TARGETS)
+    got = {(r.source, r.file_name): (r.url, r.status) for r in download_current(manifest, targets, folder, transport=site("one"), retries=0).collect()}
+    assert got == {("x", "f.pdf"): ("https://a.test/one", 200), ("x", "same.pdf"): ("https://a.test/one", 200), ("y", "../g.pdf"): ("https://b.test/two", 503)}
+    assert sorted(f.read_text() for f in calls.iterdir()) == ["https://a.test/one {'Accept': 'text/html'}", "https://b.test/two {}"]
+    files = pathlib.Path(folder, "files")
+    assert (files / "x/f.pdf").read_bytes() == b"https://a.test/one" and not (files / "y").exists()
+    # A later run, in which only the other site answers, keeps the files stored before.
+    download_current(manifest, targets, folder, transport=site("two"), retries=0)
+    assert (files / "x/f.pdf").read_bytes() == b"https://a.test/one" and (files / "y/..%2Fg.pdf").read_bytes() == b"https://b.test/two"
+
+
+def test_requests_to_one_host_are_paced(spark):
+    urls = spark.createDataFrame([(f"https://a.test/{i}", None) for i in range(4)], "url string, headers map<string,string>")
+    start = time.monotonic()
+    times = sorted(r.requested_at for r in request_urls(urls, lambda *_: (200, b"x", None), pause=0.2).collect())
+    assert time.monotonic() - start >= 0.6
+    assert all((b - a).total_seconds() > 0.15 for a, b in zip(times, times[1:]))
 
 
 def test_previous_long_carries_across_buckets(spark):

@@ -88,7 +88,7 @@ def test_reservoir_levels_daily_and_csv(spark):
     assert levels[1].norte == 1.0 and levels[1].sul is None and levels[1].sudeste_centro_oeste == 45.125
     daily = {r.data: r for r in R.reservoir_daily(snaps).collect()}
     assert daily[D(2024, 1, 2)].snapshot_id == 2
-    lines = [r.line for r in R.csv_export(snaps).orderBy("line_no").collect()]
+    lines = [r.line for r in R.csv_lines(R.reservoir_daily(snaps)).orderBy("line_no").collect()]
     assert lines == [
         ";sudeste/centro-oeste;sul;nordeste;norte",
         "01/01/2024;45.13%;;3.00%;3.00%",

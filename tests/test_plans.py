@@ -7,28 +7,36 @@ import re
 import pytest
 
 from safra.plans import assets, inflation, landing, links, open_interest, pmi, projections, reservoir
+from safra.sources import snapshots as S
+from safra.sources import tables
+
+
+def over_snapshots(job, *others):
+    """A job as a query over a folder, without the files that the full query writes."""
+    return lambda spark, root: job(tables.snapshots(spark, root), *[read(spark, root) for read in others])
+
 
 NO_PYTHON = {
-    "snapshot_landing": landing.query_snapshot_landing,
+    "snapshot_landing": over_snapshots(S.snapshot_landing),
     "decode_bodies": landing.query_decode_bodies,
     "fetch_outcomes": landing.query_fetch_outcomes,
     "latest_snapshot_per_url": landing.query_latest_snapshot_per_url,
-    "reservoir_levels": reservoir.query_reservoir_levels,
+    "reservoir_levels": over_snapshots(reservoir.reservoir_levels),
     "reservoir_daily": reservoir.query_reservoir_daily,
     "reservoir_changes": reservoir.query_reservoir_changes,
-    "csv_export_reservoir": reservoir.query_csv_export,
-    "reservoir_history_append": reservoir.query_history_append,
+    "csv_export_reservoir": over_snapshots(lambda snaps: reservoir.csv_lines(reservoir.reservoir_daily(snaps))),
+    "reservoir_history_append": over_snapshots(reservoir.history_append, tables.history_lines),
     "read_history": reservoir.query_read_history,
-    "pmi_series": pmi.query_pmi_series,
+    "pmi_series": over_snapshots(pmi.pmi_series),
     "pmi_latest": pmi.query_pmi_latest,
-    "pmi_by_series": pmi.query_pmi_by_series,
+    "pmi_by_series": over_snapshots(pmi.pmi_by_series),
     "pmi_revisions": pmi.query_pmi_revisions,
     "read_projection_history": projections.query_read_history,
     "find_dates": links.query_find_dates,
 }
 
 PARSING = {
-    "open_interest": open_interest.query_open_interest,
+    "open_interest": over_snapshots(open_interest.open_interest),
     "fill_down_resolutions": inflation.query_fill_down_resolutions,
     "projection_revisions": projections.query_projection_revisions,
     "asset_versions": assets.query_asset_versions,
@@ -68,8 +76,20 @@ def test_parsing_plans(spark, sf001, name):
         assert "error:" not in scan, scan
 
 
-def test_copies_are_collapsed_before_the_only_page_shuffle(spark, sf001):
-    plan = plan_text(open_interest.query_open_interest(spark, sf001))
+def test_page_text_is_never_sorted_or_aggregated(spark, sf001):
+    plan = plan_text(over_snapshots(open_interest.open_interest)(spark, sf001))
     below_parse = plan[plan.index("MapInArrow"):]
-    assert below_parse.count("Exchange") == 1
-    assert "partial_first" in below_parse.split("Exchange", 1)[1]
+    assert below_parse.count("Exchange") == 1 and "Sort" not in below_parse and "Aggregate" not in below_parse
+    spark.conf.set(S.SPREAD, "false")
+    try:
+        plan = plan_text(over_snapshots(open_interest.open_interest)(spark, sf001))
+    finally:
+        spark.conf.unset(S.SPREAD)
+    assert "Exchange" not in plan[plan.index("MapInArrow"):]
+
+
+def test_file_bytes_take_part_in_one_join_only(spark, sf001):
+    for job in (assets.collect_assets, assets.latest_assets):
+        plan = plan_text(over_snapshots(job, tables.downloads)(spark, sf001))
+        reads = [scan for scan in re.findall(r"ReadSchema: struct<(\S*)", plan) if "content:" in scan and "download_id:" in scan]
+        assert len(reads) == 1 and not re.search(r"(Sort|Aggregate)[^\n]*content", plan[: plan.index("MapInArrow")])

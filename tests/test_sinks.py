@@ -2,7 +2,10 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pages import frame, open_interest_page, snapshot
@@ -79,7 +82,7 @@ def test_open_interest_csv_per_snapshot(spark, scratch):
     snaps = frame(spark, [snapshot(7, "open_interest", open_interest_page("02/01/2024", rows))])
     path = fresh(scratch, "oi-csv")
     OI.write_csv_per_snapshot(OI.csv_export(snaps), path)
-    lines = [r.value for r in spark.read.text(f"{path}/snapshot_id=7").collect()]
+    lines = Path(path, "contratos_aberto_dolar_7.csv").read_text().splitlines()
     assert lines[0] == "2024-01-02;Compra;Venda" and lines[-1] == "Total;32;64"
 
 
@@ -89,6 +92,7 @@ def test_landing_dedupes_and_quarantines(spark, scratch):
         [snapshot(1, "x", "ok"), snapshot(1, "x", "ok"), snapshot(2, "x", None, status=None, error="timeout"),
          snapshot(3, "x", "short", error="incomplete read"), snapshot(4, "x", "", status=200)],
     )
+    snaps = sinks.store(snaps, fresh(scratch, "fetched"))
     table, quarantine = fresh(scratch, "landed"), fresh(scratch, "quarantine")
     S.land_snapshots(snaps, table, quarantine)
     assert sorted(r.snapshot_id for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
@@ -96,3 +100,22 @@ def test_landing_dedupes_and_quarantines(spark, scratch):
     assert reasons == {2: "no_response", 3: "incomplete", 4: "empty"}
     assert "source" in spark.read.parquet(table).columns
     assert spark.read.parquet(table).filter(F.col("source") == "x").count() == 4
+
+
+def test_named_files_are_replaced_and_others_left(spark, scratch):
+    path = fresh(scratch, "named")
+    schema = "file_name string, line_no int, line string"
+    sinks.write_line_files(spark.createDataFrame([("a.csv", 2, "x"), ("a.csv", 1, "h"), ("b.csv", 1, "h")], schema), path)
+    kept = Path(path, "b.csv").stat().st_mtime_ns
+    sinks.write_line_files(spark.createDataFrame([("a.csv", 1, "é"), ("b.csv", 1, "h")], schema), path)
+    assert Path(path, "a.csv").read_text() == "é\n" and Path(path, "b.csv").read_text() == "h\n"
+    assert Path(path, "b.csv").stat().st_mtime_ns == kept
+    assert {f.name for f in Path(path).iterdir()} == {"a.csv", "b.csv"}
+
+
+def test_stored_table_that_cannot_be_read_is_not_taken_for_a_missing_one(spark, scratch):
+    path = Path(fresh(scratch, "broken"))
+    assert sinks.read_stored(spark, str(path)) is None
+    path.mkdir()
+    with pytest.raises(AnalysisException):
+        sinks.read_stored(spark, str(path))
