@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,7 +64,7 @@ def test_token_files_hold_all_documents_in_order(spark, scratch, made_documents,
 
 def test_packed_pieces_cover_every_document(made_documents, ids):
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packing.pack(made_documents, encoding.default_tokenizer()).collect():
+    for r in packing.read_pieces(packing.pack(made_documents, encoding.default_tokenizer())).collect():
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append(r)
     for doc_id, own in ids.items():
@@ -84,6 +85,21 @@ def test_packed_pieces_cover_every_document(made_documents, ids):
     assert packing.pack(made_documents.limit(0), encoding.default_tokenizer()).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens(made_documents, ids):
+    rows = packing.pack(made_documents.repartition(5), encoding.default_tokenizer()).collect()
+    assert sorted(r.sequence_id for r in rows) == list(range(len(rows)))
+    found = defaultdict(dict)
+    for row in rows:
+        tokens, at = np.frombuffer(row["ids"], "<u2").tolist(), 0
+        assert len(tokens) == row.n_tokens <= 1024
+        for p in row.pieces:
+            assert p.offset == at
+            found[p.doc_id][p.start] = tokens[at : at + p.length]
+            at += p.length
+        assert at == len(tokens)
+    assert {i: sum((p[s] for s in sorted(p)), []) for i, p in found.items()} == {i: [*own, 0] for i, own in ids.items()}
+
+
 @pytest.mark.parametrize("counts", [{}, {64: 3}, {1: 1000}, {33: 10, 31: 9, 20: 50, 7: 400}])
 def test_plan_covers_all_pieces(counts):
     plan, got = cutting_stock.plan_bins(counts, 64), defaultdict(int)
@@ -93,3 +109,16 @@ def test_plan_covers_all_pieces(counts):
             got[size] += n * times
     assert got == counts
     assert sum(t for _, t in plan) <= 1.05 * sum(s * n for s, n in counts.items()) / 64 + 1
+
+
+def test_sequences_may_span_batches():
+    names = ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id"]
+    rows = [(i, 0, 1 + i % 2, 5, bytes([i] * 2 * (1 + i % 2)), (0, 0, 3, 3, 3, 3, 3, 7)[i]) for i in range(8)]
+    table = pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows])
+    for size in (1, 2, 3, 8):
+        out = [r for b in packing._join(table.slice(at, size) for at in range(0, 8, size)) for r in b.to_pylist()]
+        assert [(r["sequence_id"], r["n_tokens"], r["ids"]) for r in out] == [
+            (s, sum(r[2] for r in rows if r[5] == s), b"".join(r[4] for r in rows if r[5] == s)) for s in (0, 3, 7)
+        ]
+        assert [p["offset"] for r in out for p in r["pieces"]] == [0, 1, 0, 1, 3, 4, 6, 0]
+    assert not list(packing._join([]))
