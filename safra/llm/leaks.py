@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safra.llm.row_keys import keyed_rows
+
 WINDOW = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Windows sent to every executor at once; a larger benchmark is matched in several passes of this size.
@@ -125,6 +127,8 @@ def query_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`documents` without those that contain a benchmark window. Documents without an id are kept."""
-    leaked = find_leaks(documents, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+    """`documents` without the rows whose text contains a benchmark window, whatever their ids."""
+    rows = keyed_rows(documents)
+    found = find_leaks(rows.select(F.col("row").alias("doc_id"), "document.text"), benchmark)
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("row"))
+    return rows.join(leaked, "row", "left_anti").select("document.*")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from safra.llm.components import components
 from safra.llm.fingerprints import SHINGLE, with_fingerprints
+from safra.llm.row_keys import keyed_rows
 from safra.llm.tasks import map_batches
 
 BITS = 64
@@ -151,9 +152,12 @@ def find_copies(documents: DataFrame, shingle: int = SHINGLE, distance: int = DI
 
 
 def drop_copies(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """`documents` with only the smallest id of each group of near-copies. Documents without an id are kept."""
-    copies = find_copies(documents, shingle, distance).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """`documents` with one row of each group of near-copies: one with the smallest id, or any if none has an id."""
+    rows = keyed_rows(documents)
+    order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("id"), "row")
+    found = find_copies(rows.select(order.alias("doc_id"), "document.text"), shingle, distance)
+    copies = found.where("doc_id.row != component_id.row").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def query_copies(spark: SparkSession, folder: str) -> DataFrame:
