@@ -181,32 +181,41 @@ def projection_revisions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_COLUMNS = ("Data", "Topics", "year", "value", "line_no", "snapshot_id")
+
+
 def history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
     """Stored history rows plus publications not yet stored, each once."""
+    return placed_history(snapshots, lines).select(*HISTORY_COLUMNS)
+
+
+def placed_history(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
+    """The history with the position `pos` of each new row's topic on its page."""
     old = H.read_projection_history(lines)
     new = by_publication(snapshots).join(old.select("Data").distinct(), "Data", "left_anti")
-    cols = ["Data", "Topics", "year", "value", "line_no", "snapshot_id"]
-    return old.withColumn("snapshot_id", F.lit(None).cast("long")).select(*cols).unionByName(
+    cols = [*HISTORY_COLUMNS, "pos"]
+    return old.withColumns({"snapshot_id": F.lit(None).cast("long"), "pos": F.lit(None).cast("int")}).select(*cols).unionByName(
         new.withColumn("line_no", F.lit(None).cast("long")).select(*cols)
     )
 
 
 def write_history_csv(rows: DataFrame, path: str) -> None:
-    """Rewrite the projection history as a `;` CSV: `Data;Topics;years...`, one line per (Data, Topics).
+    """Rewrite the projection history as a `;` CSV: `Data;Topics;years...`.
 
-    Stored lines come first, new publications after them. `rows` are read twice, so pass a stored table. The year
+    Every stored line is written again, repeats included, then a line for each topic of the new publications. Topics
+    that repeat on a page are told apart by the column `pos`, if there is one. `rows` are read twice, so pass a stored table. The year
     columns are the distinct years present, a handful.
     """
     years = sorted(r["year"] for r in rows.select("year").distinct().collect() if r["year"] is not None)
-    wide = rows.groupBy("Data", "Topics").agg(
-        *[F.max(F.when(F.col("year") == y, F.col("value"))).alias(str(y)) for y in years],
-        F.min("line_no").alias("_first"),
+    place = [c for c in ("line_no", "snapshot_id", "pos") if c in rows.columns]
+    wide = rows.groupBy("Data", "Topics", *place).agg(
+        *[F.max(F.when(F.col("year") == y, F.col("value"))).alias(str(y)) for y in years]
     )
     line = F.concat_ws(";", T.format_date(F.col("Data"), "iso"), T.csv_field("Topics"), *[T.csv_field(str(y)) for y in years])
     header = ";".join(["Data", "Topics", *[str(y) for y in years]])
-    body = wide.select(F.col("_first").isNull().alias("_new"), "_first", "Data", "Topics", line.alias("line"))
+    body = wide.select(F.col("line_no").isNull().alias("_new"), "line_no", "Data", "Topics", line.alias("line"))
     head = rows.sparkSession.createDataFrame([(False, -1, None, None, header)], body.schema)
-    sinks.write_lines(head.unionByName(body), path, order=("_new", "_first", "Data", "Topics"))
+    sinks.write_lines(head.unionByName(body), path, order=("_new", "line_no", "Data", "Topics"))
 
 
 def of_publications(rows: DataFrame) -> DataFrame:
@@ -272,9 +281,9 @@ def query_projection_revisions(spark: SparkSession, root: str) -> DataFrame:
 def query_history(spark: SparkSession, root: str) -> DataFrame:
     """Add new publications to the history, and write it as CSV again."""
     folder = run_folder(spark, "projection_history")
-    rows = sinks.store(history(read_snapshots(spark, root), read_lines(spark, root)), f"{folder}/table")
+    rows = sinks.store(placed_history(read_snapshots(spark, root), read_lines(spark, root)), f"{folder}/table")
     write_history_csv(rows, f"{folder}/{H.PROJECTION_FILE}")
-    return rows
+    return rows.select(*HISTORY_COLUMNS)
 
 
 def query_read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -77,6 +77,18 @@ def test_projection_history_csv_round_trip(spark, scratch):
     assert got == want
 
 
+def test_projection_history_csv_keeps_repeated_lines(spark, scratch):
+    day = dt.date(2023, 5, 25)
+    stored = [(day, "PIB", 2023, v, n, None, None) for n, v in ((2, "1,0"), (3, "1,0"), (5, "0,9"))]
+    new = [(dt.date(2023, 6, 25), "PIB", 2023, v, None, 7, p) for p, v in ((1, "1,1"), (2, "1,2"))]
+    rows = spark.createDataFrame([*stored, *new], "Data date, Topics string, year int, value string, line_no long, snapshot_id long, pos int")
+    path = fresh(scratch, "proj-csv")
+    PR.write_history_csv(rows, path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines[:4] == ["Data;Topics;2023", "2023-05-25;PIB;1,0", "2023-05-25;PIB;1,0", "2023-05-25;PIB;0,9"]
+    assert sorted(lines[4:]) == ["2023-06-25;PIB;1,1", "2023-06-25;PIB;1,2"]
+
+
 def test_open_interest_csv_per_snapshot(spark, scratch):
     rows = [([f"P{i}", str(i), "", str(2 * i), ""], False) for i in range(1, 10)]
     snaps = frame(spark, [snapshot(7, "open_interest", open_interest_page("02/01/2024", rows))])
