@@ -17,7 +17,7 @@ from safra.operators.html import Elements, parse_pages
 from safra.session import run_folder
 from safra.sources import sinks
 from safra.sources import snapshots as S
-from safra.sources.fetch import download_links
+from safra.sources.fetch import RESPONSE_SCHEMA, download_links
 from safra.sources.tables import downloads as read_downloads
 from safra.sources.tables import snapshots as read_snapshots
 from safra.sources.tables import targets as read_targets
@@ -322,19 +322,36 @@ def download_current(manifest: DataFrame, targets: DataFrame, folder: str, **req
     return got
 
 
+def download_all(manifest: DataFrame, targets: DataFrame, folder: str, **request) -> DataFrame:
+    """Request every url of a dated manifest once, and store each name's newest file as `folder/files/source/file_name`.
+
+    The newest file is that of the url linked last among those that answered 200, so a broken link does not hide an
+    older good one. Returns the stored files; all responses are kept in `folder/responses`.
+    """
+    linked = F.max(F.struct("fetched_at", "snapshot_id", "pos")).alias("linked")
+    links = manifest.filter(F.col("url").isNotNull()).groupBy("source", "file_name", "url").agg(linked)
+    download_links(links, targets, f"{folder}/responses", **request)
+    good = manifest.sparkSession.read.schema(RESPONSE_SCHEMA).parquet(f"{folder}/responses").filter(F.col("status") == 200)
+    newest = S.latest_by(links.join(good.select("url"), "url"), ["source", "file_name"], ["linked"], ["url"])
+    # Built from the links, so that file bytes are not sorted.
+    files = newest.hint("shuffle_hash").join(good, "url").select("source", "file_name", "url", "status", "content")
+    sinks.write_files(files, f"{folder}/files")
+    return files
+
+
 # -- queries over a folder of tables -------------------------------------------
 
 
-def _download(spark: SparkSession, root: str, folder: str, manifest: DataFrame) -> DataFrame:
+def _download(spark: SparkSession, root: str, folder: str, manifest: DataFrame, download=download_current) -> DataFrame:
     """Download a manifest's files, taking the folder's `downloads` table as the recorded responses of the network."""
-    return download_current(manifest, read_targets(spark, root), folder, recorded=recorded_answers(read_downloads(spark, root)))
+    return download(manifest, read_targets(spark, root), folder, recorded=recorded_answers(read_downloads(spark, root)))
 
 
 def _collected(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """The manifest of one source, after its current files have been downloaded and stored."""
+    """The manifest of one source, after all its urls have been requested and the files stored."""
     folder = run_folder(spark, source)
     manifest = sinks.store(dated_manifest(read_snapshots(spark, root), [source]), f"{folder}/manifest")
-    _download(spark, root, folder, manifest)
+    _download(spark, root, folder, manifest, download_all)
     return manifest.select("snapshot_id", "pos", "url", "file_name")
 
 

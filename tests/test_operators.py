@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from safra.operators import dom
 from safra.operators.tables import deinterleave, fill_down_long, number_rows
-from safra.plans.assets import download_current
+from safra.plans.assets import download_all, download_current
 from safra.sources.fetch import as_snapshots, fetch, fetch_and_land, request_urls
 
 
@@ -91,6 +91,24 @@ def test_each_url_is_downloaded_once_and_stored_only_on_success(spark, scratch):
     assert (files / "x/f.pdf").read_bytes() == b"https://a.test/one" and (files / "y/..%2Fg.pdf").read_bytes() == b"https://b.test/two"
 
 
+def test_every_url_is_requested_and_the_newest_good_file_stored(spark, scratch):
+    # Made-up responses for the test: each request leaves a file.
+    folder, calls = f"{scratch}/all-downloads", pathlib.Path(f"{scratch}/all-calls")
+    calls.mkdir()
+
+    def transport(url, headers, timeout):
+        (calls / uuid.uuid4().hex).write_text(url)
+        return (503, b"busy", "HTTP 503") if url.endswith("3") else (200, url.encode(), None)
+
+    day = dt.datetime(2024, 1, 1)
+    rows = [(n, "x", day + dt.timedelta(n), 1, f"https://a.test/f?{n}", "f") for n in (1, 2, 3)] + [(4, "x", day, 1, "https://a.test/f?1", "f")]
+    manifest = spark.createDataFrame(rows, MANIFEST)
+    got = download_all(manifest, spark.createDataFrame([], TARGETS), folder, transport=transport, retries=0).collect()
+    assert [(r.file_name, r.url) for r in got] == [("f", "https://a.test/f?2")]
+    assert sorted(f.read_text() for f in calls.iterdir()) == [f"https://a.test/f?{n}" for n in (1, 2, 3)]
+    assert pathlib.Path(folder, "files/x/f").read_bytes() == b"https://a.test/f?2"
+
+
 def test_requests_to_one_host_are_paced(spark):
     urls = spark.createDataFrame([(f"https://a.test/{i}", None) for i in range(4)], "url string, headers map<string,string>")
     start = time.monotonic()
