@@ -21,11 +21,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGNED = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A sensitive word, a short way on, and a string with a digit or two cases that could be a secret.
+# A sensitive word, a short way on, and a string that could be a secret.
 SENSITIVE = re.compile(r"(?:secret|token|passw|credential|auth|private|api|access|key|signature)[^\n]{0,24}?[\s\"'=:]([A-Za-z0-9+/_=-]{16,})", re.ASCII | re.IGNORECASE)
 AROUND = 400
 # Compressed bits for each character of a string; random hex needs 4, random base 64 needs 6.
 NOVEL_BITS = 3.6
+# The same for strings without digits in one case, which may be long words. How well letters compress depends on the
+# text around them, so these must also be novel in a plain sentence.
+NOVEL_LETTER_BITS = 4.5
+SENTENCE = "the mail account credential:  is needed on the next page."
 IDENTIFIERS = (
     "def class return import from self function const let var public private static void string int null true false "
     "username user_name email address config settings environment production development localhost database connection "
@@ -34,13 +38,53 @@ IDENTIFIERS = (
     "BEGIN RSA PRIVATE KEY END CERTIFICATE getElementById addEventListener toString valueOf constructor prototype "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0123456789abcdef 00000000000000000000000000000000"
 ).encode()
-
-
-def novelty(candidate: str, around: str) -> float:
-    """Bits for each character that the candidate adds to the compressed text around it."""
+# Words and word parts that long words are made of, in several languages.
+WORDS = (
+    "ability able about above access account action active address administration after against agreement alternative "
+    "analysis anti application approach approximately architecture argument arrangement association attention "
+    "authentication authorization automatic available based because before behaviour between business calculation "
+    "category centre change character chemical circumstances classification collection commercial communication "
+    "community company comparison compatibility complete computer concentration condition configuration connection "
+    "consequence consideration construction content control convention cooperation correspondence counter country "
+    "creation customer decision default definition democratic department description destination determination "
+    "development difference digital dimension direction discrimination distribution document economic education "
+    "effective electronic element employment engineering entertainment environment equipment establishment european "
+    "evaluation example exception experience experimental expression extraordinary feature financial following "
+    "foundation framework function fundamental general generation geographical government graphical group guarantee "
+    "handling historical however identification implementation important improvement independent individual "
+    "industrial information infrastructure initialization input institution instruction insurance integration "
+    "intelligence interest interface intermediate international interpretation introduction investigation knowledge "
+    "language learning legislation library literature location logical machine maintenance management manufacturer "
+    "material mathematical measurement mechanism medical message method microscopic minimum misunderstanding "
+    "modification multiple national natural necessary negotiation neighbourhood network normalization number "
+    "observation operation opportunity optimization option organization original output over package parameter "
+    "parliament particular performance permission personal philosophical photograph physical political popular "
+    "population position possible practical preparation presentation preservation previous principle procedure "
+    "process production professional program project property protection psychological public publication quality "
+    "question reader reasonable recognition recommendation reference registration relationship replacement "
+    "representative requirement research resolution resource response responsibility restriction revolutionary "
+    "satisfaction schedule scientific section selection sensitive separate sequence service session several "
+    "significance simple situation social software solution something specification standard statement statistical "
+    "storage straightforward strength structure subject substitution successful support surface symbol system "
+    "technical technology telecommunication temperature template temporary themselves theoretical therefore thorough "
+    "through together traditional transaction transformation translation transportation treatment under understanding "
+    "unfortunately university unnecessary unprecedented update validation value variable verification version "
+    "visualization warning whatever window without world writing yesterday -ness -less -fully -ically -istically "
+    "-ation -ations -ization -izations -ibility -ously -ement -ments arbeit bedienung beschreibung bundes datenschutz "
+    "einstellung entwicklung freundlich gemeinschaft geschichte geschwindigkeit gesellschaft gesundheit grundstück "
+    "keit keiten lichkeit möglich schaft schaften sicherheit ungen verantwortung versicherung verwaltung wissenschaft "
+    "wirtschaft zusammen amiento aciones administración características conocimiento desarrollo funcionamiento "
+    "independencia mente responsabilidad idades desenvolvimento conhecimento relacionamento ment ments ement isation "
+    "constitution développement fonctionnement gouvernement renseignement particulièrement zione zioni mente amento "
+).encode() + IDENTIFIERS.lower()
+SEPARATORS = str.maketrans("_-+/=", "     ")
+
+
+def novelty(candidate: str, around: str, common: bytes = IDENTIFIERS) -> float:
+    """Bits for each character that the candidate adds to the compressed text around it, where `common` is known."""
     import zstandard
 
-    pack = kept("zstandard with identifiers", lambda: zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+    pack = kept(f"zstandard {hash(common)}", lambda: zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
     known = around.encode("utf-8", "replace")
     added = len(pack.compress(known + candidate.encode())) - len(pack.compress(known))
     return 8 * added / max(1, len(candidate))
@@ -56,10 +100,15 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     for match in SENSITIVE.finditer(text):
         start, end = match.span(1)
         string = match[1]
-        plain = string in (string.lower(), string.upper()) and not any(c.isdigit() for c in string)
-        if plain or any(a < end and start < b for a, b in known):
+        if any(a < end and start < b for a, b in known):
             continue
-        if novelty(string, text[max(0, start - AROUND) : start] + text[end : end + AROUND]) >= NOVEL_BITS:
+        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+        if string in (string.lower(), string.upper()) and not any(c.isdigit() for c in string):
+            letters = string.lower().translate(SEPARATORS)
+            novel = all(novelty(letters, near, WORDS) >= NOVEL_LETTER_BITS for near in (SENTENCE, around.lower()))
+        else:
+            novel = novelty(string, around) >= NOVEL_BITS
+        if novel:
             spans.append((start, end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
