@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra.llm.components import components
-from safra.llm.tasks import kept, map_batches
+from safra.llm.tasks import kept, map_batches, stored
 
 SHINGLE = 4
 # Similar sets share at least this percentage of their union.
@@ -60,9 +60,14 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique((found ^ (found >> np.uint64(29))).view(np.int64))
 
 
+def shared_by(n):
+    """How many of their rarest shingles a set of `n` and a similar set that isn't smaller must share."""
+    return n // 20 + 1
+
+
 def prefix_size(n: int) -> int:
-    """How many of its rarest shingles a set of `n` must show so that all similar sets share one of them."""
-    return n - -(-LEAST * n // 100) + 1
+    """How many of its rarest shingles a set of `n` must show for that: all that it may lack, and `shared_by` more."""
+    return n - -(-LEAST * n // 100) + shared_by(n)
 
 
 def frequent_shingles(documents: DataFrame, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +155,7 @@ def _similar(overlap, n, m):
 
 def _leader_links(contents: DataFrame) -> DataFrame:
     """Links between the sets of a group and its leader, the one with the smallest number."""
-    leaders = contents.groupBy("hub").agg(F.min("set").alias("set")).join(contents.drop("hub"), "set")
+    leaders = contents.groupBy("hub").agg(F.min("set").alias("set")).join(contents.select("set", "tokens"), "set")
     pairs = contents.join(leaders.select("hub", F.col("set").alias("leader"), F.col("tokens").alias("other")), "hub").where("set != leader")
 
     def step(batches):
@@ -188,22 +193,31 @@ def links_between(queries: list, members: list):
 
 
 def _group_links(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between sets that have different `roots`, from all pairs of groups that share a rare shingle."""
-    rooted = contents.join(roots.withColumnRenamed("node", "set"), "set", "left")
-    linked = rooted.join(rooted.select("root").dropna().distinct().withColumn("known", F.lit(True)).withColumnRenamed("root", "set"), "set", "left")
-    root = F.when(F.col("root").isNotNull() | F.col("known"), F.coalesce("root", "set"))
-    placed = linked.select("set", F.coalesce(root, "set").alias("root"), F.xxhash64(root.isNull(), F.coalesce(root, "hub")).alias("label"), "tokens").checkpoint()
-    large = placed.groupBy("label").agg(F.count("*").alias("sets"), F.sum(F.octet_length("tokens") / 8).alias("size"))
+    """Links between sets that have different `roots`, from all pairs of groups that share enough rare shingles."""
+    rooted = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct().withColumnRenamed("node", "set")
+    # Sets that are linked already form groups of their own, which need no comparison among themselves.
+    label = F.when(F.col("root").isNull(), F.xxhash64("hub")).otherwise(F.xxhash64("root", F.lit("linked")))
+    placed = contents.select("set", "hub", "n").join(rooted, "set", "left").select("set", "n", F.coalesce("root", "set").alias("root"), label.alias("label"))
+    sizes = placed.groupBy("label").agg(F.count("*").alias("sets"), F.sum("n").alias("size"))
     parts = F.ceil(F.greatest(F.col("sets") / GROUP, F.col("size") / GROUP_SHINGLES))
-    grouped = placed.join(large, "label").withColumn("group", F.xxhash64("label", F.pmod(F.hash("set"), parts))).drop("label", "sets", "size").checkpoint()
-    one_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("only")
-    only = grouped.groupBy("group").agg(one_root)
-    matrix = shared.join(grouped.select("set", "group"), "set").select("token", "group").distinct().join(only, "group")
-    left, right = (matrix.select("token", F.col("group").alias(x), F.col("only").alias(f"only_{x}")) for x in "ab")
+    grouped = stored(placed.join(sizes, "label").select("set", "n", "root", F.xxhash64("label", F.pmod(F.hash("set"), parts)).alias("group")))
+    only = F.when(F.min("root") == F.max("root"), F.min("root")).alias("only")
+    bounds = grouped.groupBy("group").agg(only, F.min(F.expr("n div 20 + 1")).alias("least"))
+    matrix = shared.join(grouped.select("set", "group"), "set").select("token", "group").distinct().join(bounds, "group")
+    left, right = (matrix.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "only", "least")]) for x in "ab")
     apart = ~F.coalesce(F.col("only_a") == F.col("only_b"), F.lit(False))
-    pairs = left.join(right, "token").where((F.col("a") <= F.col("b")) & apart).select("a", "b").distinct()
-    packed = grouped.groupBy("group").agg(F.collect_list(F.struct("set", "root", "tokens")).alias("members"))
-    side = lambda x: packed.select(F.col("group").alias(x), *[F.col(f"members.{c}").alias(f"{c}_{x}") for c in ("set", "root", "tokens")])
+    pairs = stored(
+        left.join(right, "token")
+        .where((F.col("group_a") <= F.col("group_b")) & apart)
+        .groupBy("group_a", "group_b")
+        .agg(F.count("*").alias("both"), F.first(F.least("least_a", "least_b")).alias("least"))
+        .where(F.col("both") >= F.col("least"))
+        .select("group_a", "group_b")
+    )
+    opened = pairs.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
+    members = grouped.join(opened, "group").join(contents.select("set", "tokens"), "set")
+    packed = stored(members.groupBy("group").agg(F.collect_list(F.struct("set", "root", "tokens")).alias("members")))
+    side = lambda x: packed.select(F.col("group").alias(f"group_{x}"), *[F.col(f"members.{c}").alias(f"{c}_{x}") for c in ("set", "root", "tokens")])
 
     def step(batches):
         for batch in batches:
@@ -216,7 +230,8 @@ def _group_links(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> Da
                 found += links_between(*groups)
             yield pa.RecordBatch.from_arrays([pa.array([f[x] for f in found], pa.int64()) for x in (0, 1)], names=["a", "b"])
 
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b").drop("a", "b"), step, "a long, b long")
+    met = pairs.join(side("a"), "group_a").join(side("b"), "group_b").drop("group_a", "group_b")
+    return map_batches(met, step, "a long, b long")
 
 
 def find_similar(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
@@ -227,19 +242,21 @@ def find_similar(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     repeat an id keep a row each. Documents without an id get the smallest id of their group, or null if it has none.
     Other columns are ignored.
     """
-    marked = _mark(documents, size).checkpoint()
-    sets = (
+    marked = stored(_mark(documents, size))
+    sets = stored(
         marked.where("n > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.first("rarest").alias("rarest"))
+        .agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("rarest").alias("rarest"))
         .withColumn("set", F.monotonically_increasing_id())
-        .checkpoint()
     )
     tokens = sets.select("set", F.explode("rarest").alias("token"))
     uses = tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = tokens.join(uses, "token").checkpoint()
-    hubs = shared.groupBy("set").agg(F.max(F.struct("uses", "token")).alias("hub")).select("set", "hub.token").withColumnRenamed("token", "hub")
-    contents = _contents(documents, sets.select("digest", "set").join(hubs, "set"), size).checkpoint()
+    shared = stored(tokens.join(uses, "token"))
+    # The smallest similar set has 85 % of the shingles.
+    enough = F.col("both") >= F.expr(f"({LEAST} * n + 99) div 100 div 20 + 1")
+    hubs = shared.groupBy("set").agg(F.count("*").alias("both"), F.max(F.struct("uses", "token")).alias("most"))
+    wanted = sets.select("digest", "set", "n").join(hubs, "set").where(enough).select("digest", "set", "n", F.col("most.token").alias("hub"))
+    contents = stored(_contents(documents, stored(wanted), size))
     near = _leader_links(contents).checkpoint()
     links = near.unionByName(_group_links(contents, shared, components(near)))
     rooted = sets.join(components(links).withColumnRenamed("node", "set"), "set", "left").select("digest", "first", F.coalesce("root", "set").alias("root"))

@@ -1,7 +1,6 @@
 """Spelling variants: words of a corpus that differ by one letter from a far more frequent word.
 
-All words form a trie, held as a table of edges. A frontier of states (word, rest of the word, node, changed spelling)
-is joined with that table level by level. A state that has used its one edit goes on only where the trie has the
+All words form a trie, held as a table of edges. A frontier of states (word, changed spelling, depth, node) is joined with that table level by level. A state that has used its one edit goes on only where the trie has the
 word's next letter, and one that reaches the end of another word has found a neighbour. The trie also holds every word
 backwards. Since one edit leaves the first or the second half of a word as it is, each walk can start in the middle.
 """
@@ -10,12 +9,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from safra.llm.tasks import map_batches
+from safra.llm.tasks import map_batches, stored
 
 RUN = re.compile("[A-Za-zÀ-ÿ]{7,}")
 LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
@@ -25,7 +25,7 @@ LONGEST = 40
 LEAST_USES = 2
 RATIO = 10
 # States that every task may hold at once. More are shuffled.
-STATES_TO_SEND = 100_000
+STATES_TO_SEND = 500_000
 
 
 def word_runs(documents: DataFrame) -> DataFrame:
@@ -57,85 +57,60 @@ def count_words(runs: DataFrame) -> DataFrame:
     return counts.where(F.col("n") >= LEAST_USES)
 
 
-def _first(text: Column) -> Column:
-    return F.substring(text, 1, 1)
-
-
-def _after(text: Column, letters: int | Column = 1) -> Column:
-    return F.substr(text, F.lit(1) + letters)
-
-
 def _node(text: Column, depth: Column) -> Column:
-    return F.xxhash64("back", F.substr(text, F.lit(1), depth))
+    return F.xxhash64(F.substr(text, F.lit(1), depth))
 
 
-def _edges(strings: DataFrame) -> DataFrame:
-    """The lower part of the trie: `node, letter, child, ahead`, where `ahead` has the letters after `child`.
-
-    A word that ends at the child gives an empty letter.
-    """
-    depth, text = F.col("depth"), F.col("text")
-    size = F.char_length("text")
-    return (
-        strings.select("back", "text", F.explode(F.sequence(F.floor((size - 1) / 2).cast("int"), size - 1)).alias("depth"))
-        .select(
-            _node(text, depth).alias("node"),
-            F.substr(text, depth + 1, F.lit(1)).alias("letter"),
-            _node(text, depth + 1).alias("child"),
-            F.substr(text, depth + 2, F.lit(1)).alias("next"),
-        )
-        .groupBy("node", "letter")
-        .agg(F.first("child").alias("child"), F.collect_set("next").alias("ahead"))
-    )
+def _letter(text: Column, place: Column | int) -> Column:
+    return F.substr(text, F.lit(place) if isinstance(place, int) else place, F.lit(1))
 
 
 def _walk(states: DataFrame, edges: DataFrame) -> DataFrame:
     """States that can take their next letter, one level further down."""
-    onward = F.array_contains("ahead", _first(_after(F.col("rest"))))
-    return (
-        states.withColumn("letter", _first(F.col("rest")))
-        .join(edges, ["node", "letter"])
-        .where(onward)
-        .select("back", "text", "made", _after(F.col("rest")).alias("rest"), F.col("child").alias("node"))
-    )
+    letter = _letter(F.col("made"), F.col("depth") + 1)
+    states = states.withColumn("node", _node(F.col("made"), F.col("depth"))).withColumn("letter", letter)
+    onward = F.array_contains("ahead", _letter(F.col("made"), F.col("depth") + 2))
+    return states.join(edges, ["node", "letter"]).where(onward).select("text", "made", (F.col("depth") + 1).alias("depth"))
 
 
 def _short_neighbours(words: DataFrame) -> DataFrame:
-    plain = words.select(F.lit(False).alias("back"), F.col("word").alias("text"))
-    strings = plain.unionByName(plain.select(F.lit(True).alias("back"), F.reverse("text").alias("text")))
-    edges = _edges(strings).repartition("node").checkpoint()
-    depth, size, rest = F.col("depth"), F.char_length("text"), F.col("rest")
-    middle = F.when(F.col("back"), F.ceil(size / 2)).otherwise(F.floor(size / 2)).cast("int")
-    unedited = strings.select("back", "text", F.explode(F.sequence(middle, size)).alias("depth")).select(
-        "back", "text", "depth", _node(F.col("text"), depth).alias("node"), _after(F.col("text"), depth).alias("rest")
+    both = F.explode(F.array(F.concat(F.lit(">"), "word"), F.concat(F.lit("<"), F.reverse("word")))).alias("text")
+    depth, text, size = F.col("depth"), F.col("text"), F.char_length("text")
+    # One row for each place in the second half of a word, dealt by node: they make the trie and start the frontier.
+    paths = (
+        words.select(both)
+        .select("text", F.explode(F.sequence(F.floor(size / 2).cast("int"), size)).alias("depth"))
+        .withColumn("node", _node(text, depth))
+        .repartition("node")
+    )
+    # `ahead` has the letters that can follow an edge; where a word ends, it has an empty one.
+    edges = (
+        paths.withColumn("letter", _letter(text, depth + 1))
+        .groupBy("node", "letter")
+        .agg(F.collect_set(_letter(text, depth + 2)).alias("ahead"))
+        .where("letter != ''")
     )
-    # A letter put in, or one replaced by a later letter. The other edits are these, seen from the other word.
+    # Put in a letter, or replace one by a later letter. The other edits are these, seen from the other word.
+    own, letter = _letter(text, depth + 1), F.col("letter")
+    start, after = F.concat(F.substr(text, F.lit(1), depth), letter), lambda n: F.substr(text, depth + n)
     edited = F.array(
-        F.when(F.col("letter") != _first(rest), rest),
-        F.when((F.col("letter") > _first(rest)) & (rest != ""), _after(rest)),
+        F.when(F.array_contains("ahead", own), F.concat(start, after(1))),
+        F.when((letter > own) & (own != "") & F.array_contains("ahead", _letter(text, depth + 2)), F.concat(start, after(2))),
     )
-    states = (
-        unedited.join(edges, "node")
-        .select("*", F.explode(edited).alias("left"))
-        .where(F.array_contains("ahead", _first(F.col("left"))))
-        .select(
-            "back",
-            "text",
-            F.concat(F.substr("text", F.lit(1), depth), "letter", "left").alias("made"),
-            F.col("left").alias("rest"),
-            F.col("child").alias("node"),
-        )
-        .checkpoint()
+    states = stored(
+        paths.join(edges, "node")
+        .where(letter != own)
+        .select("text", F.explode(edited).alias("made"), (depth + 1).alias("depth"))
+        .where("made is not null")
     )
-    found = []
+    edges, found = stored(edges), []
+    ended = F.col("depth") == F.char_length("made")
     while count := states.count():
-        found.append(states.where("rest = ''"))
-        under_way = states.where("rest != ''")
-        states = _walk(F.broadcast(under_way) if count <= STATES_TO_SEND else under_way, edges).checkpoint()
-    turned = lambda name: F.when(F.col("back"), F.reverse(name)).otherwise(F.col(name))
-    ends = found[0] if found else states
-    for more in found[1:]:
-        ends = ends.unionByName(more)
+        found.append(states.where(ended))
+        under_way = states.where(~ended)
+        states = stored(_walk(F.broadcast(under_way) if count <= STATES_TO_SEND else under_way, edges))
+    turned = lambda name: F.when(F.startswith("text", F.lit("<")), F.reverse(F.substring(name, 2, LONGEST + 1))).otherwise(F.substring(name, 2, LONGEST + 1))
+    ends = reduce(DataFrame.unionByName, found, states)
     return ends.select(turned("text").alias("word"), turned("made").alias("near"))
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from safra.session import run_folder
 from safra.shipping import ship_by_value
 
 
@@ -23,3 +24,13 @@ def kept(name: str, make: Callable):
     if name not in store:
         store[name] = make()
     return store[name]
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """`table`, written to a new folder under the session's checkpoint folder and read from there.
+
+    Compressed and by column, it takes less room than a checkpoint.
+    """
+    folder = run_folder(table.sparkSession, "table")
+    table.write.option("compression", "zstd").parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
