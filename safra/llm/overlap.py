@@ -62,7 +62,7 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
 
 def shared_by(n):
     """How many of their rarest shingles a set of `n` and a similar set that isn't smaller must share."""
-    return n // 20 + 1
+    return n // 40 + 1
 
 
 def prefix_size(n: int) -> int:
@@ -172,8 +172,15 @@ def _leader_links(contents: DataFrame) -> DataFrame:
 def links_between(queries: list, members: list):
     """Pairs of similar sets in two groups. Both are lists of `(set, root, tokens)`; sets of one root are linked already.
 
-    Of the similar members that have one root, a set is linked with one.
+    Pairs that other pairs connect are left out, so there are fewer of them than sets.
     """
+    leads: dict[int, int] = {}
+
+    def top(root: int) -> int:
+        while root in leads:
+            root = leads[root]
+        return root
+
     sizes = np.array([len(tokens) for *_, tokens in members])
     roots = np.array([root for _, root, _ in members])
     tokens, owners = np.concatenate([t for *_, t in members]), np.repeat(np.arange(len(members)), sizes)
@@ -189,7 +196,10 @@ def links_between(queries: list, members: list):
         overlap = np.bincount(owners[places], minlength=len(members))
         found = np.flatnonzero(_similar(overlap, len(query), sizes) & (roots != root))
         for at in found[np.unique(roots[found], return_index=True)[1]]:
-            yield one, members[at][0]
+            a, b = top(root), top(members[at][1])
+            if a != b:
+                leads[max(a, b)] = min(a, b)
+                yield one, members[at][0]
 
 
 def _group_links(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
@@ -202,7 +212,7 @@ def _group_links(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> Da
     parts = F.ceil(F.greatest(F.col("sets") / GROUP, F.col("size") / GROUP_SHINGLES))
     grouped = stored(placed.join(sizes, "label").select("set", "n", "root", F.xxhash64("label", F.pmod(F.hash("set"), parts)).alias("group")))
     only = F.when(F.min("root") == F.max("root"), F.min("root")).alias("only")
-    bounds = grouped.groupBy("group").agg(only, F.min(F.expr("n div 20 + 1")).alias("least"))
+    bounds = grouped.groupBy("group").agg(only, F.min(F.expr("n div 40 + 1")).alias("least"))
     matrix = shared.join(grouped.select("set", "group"), "set").select("token", "group").distinct().join(bounds, "group")
     left, right = (matrix.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "only", "least")]) for x in "ab")
     apart = ~F.coalesce(F.col("only_a") == F.col("only_b"), F.lit(False))
@@ -253,7 +263,7 @@ def find_similar(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     uses = tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1")
     shared = stored(tokens.join(uses, "token"))
     # The smallest similar set has 85 % of the shingles.
-    enough = F.col("both") >= F.expr(f"({LEAST} * n + 99) div 100 div 20 + 1")
+    enough = F.col("both") >= F.expr(f"({LEAST} * n + 99) div 100 div 40 + 1")
     hubs = shared.groupBy("set").agg(F.count("*").alias("both"), F.max(F.struct("uses", "token")).alias("most"))
     wanted = sets.select("digest", "set", "n").join(hubs, "set").where(enough).select("digest", "set", "n", F.col("most.token").alias("hub"))
     contents = stored(_contents(documents, stored(wanted), size))

@@ -21,12 +21,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGNED = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A sensitive word, a short way on, and a string that could be a secret.
-SENSITIVE = re.compile(r"(?:secret|token|passw|credential|auth|private|api|access|key|signature)[^\n]{0,24}?[\s\"'=:]([A-Za-z0-9+/_=-]{16,})", re.ASCII | re.IGNORECASE)
+SENSITIVE = re.compile(r"secret|token|passw|credential|auth|private|api|access|key|signature", re.ASCII | re.IGNORECASE)
+# What could be a secret: a long string that starts within reach of the end of a sensitive word.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}", re.ASCII)
+REACH = 48
 AROUND = 400
 # Compressed bits for each character of a string; random hex needs 4, random base 64 needs 6.
 NOVEL_BITS = 3.6
-# The same for strings without digits in one case, which may be long words. How well letters compress depends on the
+# The same for strings without digits, which may be long words. How well letters compress depends on the
 # text around them, so these must also be novel in a plain sentence.
 NOVEL_LETTER_BITS = 4.5
 SENTENCE = "the mail account credential:  is needed on the next page."
@@ -77,6 +79,8 @@ WORDS = (
     "independencia mente responsabilidad idades desenvolvimento conhecimento relacionamento ment ments ement isation "
     "constitution développement fonctionnement gouvernement renseignement particulièrement zione zioni mente amento "
 ).encode() + IDENTIFIERS.lower()
+# Where a capital starts a new word inside a name, as in "ProxyFactory".
+HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 SEPARATORS = str.maketrans("_-+/=", "     ")
 
 
@@ -90,25 +94,36 @@ def novelty(candidate: str, around: str, common: bytes = IDENTIFIERS) -> float:
     return 8 * added / max(1, len(candidate))
 
 
+def _in_reach(text: str, start: int) -> bool:
+    """Whether a sensitive word ends on the same line at most `REACH` characters before `start`."""
+    before = text[max(0, start - REACH) : start]
+    return bool(SENSITIVE.search(before, before.rfind("\n") + 1))
+
+
+def _is_novel(string: str, around: str) -> bool:
+    """Whether nothing explains the string. Letters without digits may be words, whatever their case."""
+    if any(c.isdigit() for c in string):
+        return novelty(string, around) >= NOVEL_BITS
+    letters = HUMP.sub(" ", string).translate(SEPARATORS).lower()
+    return all(novelty(letters, near, WORDS) >= NOVEL_LETTER_BITS for near in (SENTENCE, around.lower()))
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """`(start, end, kind)` of every secret, in code points, in order of start and then kind."""
     text = text or ""
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    known = sorted(s[:2] for s in spans)
-    for match in SENSITIVE.finditer(text):
-        start, end = match.span(1)
-        string = match[1]
-        if any(a < end and start < b for a, b in known):
+    known, at = sorted(s[:2] for s in spans), 0
+    covered = 0  # the end of the known spans that start before the string
+    for match in STRING.finditer(text):
+        start, end = match.span()
+        while at < len(known) and known[at][0] < end:
+            covered = max(covered, known[at][1])
+            at += 1
+        if start < covered or not _in_reach(text, start):
             continue
-        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-        if string in (string.lower(), string.upper()) and not any(c.isdigit() for c in string):
-            letters = string.lower().translate(SEPARATORS)
-            novel = all(novelty(letters, near, WORDS) >= NOVEL_LETTER_BITS for near in (SENTENCE, around.lower()))
-        else:
-            novel = novelty(string, around) >= NOVEL_BITS
-        if novel:
+        if _is_novel(match[0], text[max(0, start - AROUND) : start] + text[end : end + AROUND]):
             spans.append((start, end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -2,8 +2,8 @@
 
 Texts are lower-cased, letters that look alike and digits that stand for letters are folded together, and an
 Aho-Corasick automaton finds all terms of the lexicon in one pass. The weights found, less those inside exception
-phrases, are normalised by length and turned into a probability. Terms, weights and the last step are learned from
-labelled texts.
+phrases, are normalised by length and turned into a probability. Terms, weights, exceptions and the last step are
+learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -22,15 +22,13 @@ from safra.llm.tasks import map_batches
 
 # Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters. i, l and 1 count as one.
 LOOKALIKES = str.maketrans("авеѕіјкмнорстухѵԁαβεικνορτυχ013457@$|l", "abesijkmhopctyxvdabeiknoptyxoieastasii")
-# Everyday phrases in which a term is harmless.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "class clown", "scum line", "stupid simple")
-# Plain insults that count whatever the labels say; terms learned from labels join them.
-TERMS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-TERM_WEIGHT = 6.0
 SHORTEST = 4
 LONGEST = 10
-# A term must occur in this share of the toxic texts, and in at least four.
-LEAST_TEXTS = 0.02
+# A term must occur in this share of the toxic texts, and in at least four; cross-validation chooses.
+LEAST_TEXTS = (0.01, 0.02, 0.05)
+# How much likelier a term must be in toxic texts, and an exception phrase in clean ones.
+LIKELIER = 20
+FOLDS = 3
 # Labelled texts that terms and weights are learned from, at most.
 SAMPLE = 6_000
 
@@ -44,6 +42,7 @@ class Lexicon:
     """Weights of terms (beginnings of words), and the density at which a text is toxic with a chance of 0.7."""
 
     weights: dict[str, float]
+    exceptions: tuple[str, ...] = ()
     limit: float = 0.5
 
     def automaton(self):
@@ -52,7 +51,7 @@ class Lexicon:
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
             found.add_word(term, (len(term), weight))
-        for phrase in map(fold, EXCEPTIONS):
+        for phrase in self.exceptions:
             within = sum(w for t, w in self.weights.items() if f" {t}" in f" {phrase}")
             found.add_word(phrase, (len(phrase), -within))
         found.make_automaton()
@@ -76,39 +75,67 @@ def _terms(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
 
 
-def learn_terms(texts: list[str | None], toxic: list[int]) -> dict[str, float]:
+def learn_terms(terms: list[set[str]], toxic: np.ndarray, least: float) -> dict[str, float]:
     """Beginnings of words that nearly only toxic texts have, weighted by how much likelier they are there."""
-    bad = Counter(t for text, label in zip(texts, toxic, strict=True) if label for t in _terms(text))
-    n_bad, n_clean = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
-    often = {t: n for t, n in bad.items() if n >= max(4, LEAST_TEXTS * n_bad)}
-    clean = Counter(t for text, label in zip(texts, toxic, strict=True) if not label for t in _terms(text) & often.keys())
-    given = {fold(t): TERM_WEIGHT for t in TERMS}
-    chosen = dict(given)
+    bad = Counter(t for found, label in zip(terms, toxic, strict=True) if label for t in found)
+    n_bad, n_clean = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
+    often = {t: n for t, n in bad.items() if n >= max(4, least * n_bad)}
+    clean = Counter(t for found, label in zip(terms, toxic, strict=True) if not label for t in found & often.keys())
+    chosen: dict[str, float] = {}
     for term in sorted(often, key=lambda t: (len(t), t)):  # a shorter term covers the longer ones that begin with it
         ratio = (often[term] + 0.5) / n_bad / ((clean[term] + 0.5) / n_clean)
-        if ratio >= 20 and not any(term[:n] in chosen or g.startswith(term) for g in given for n in range(SHORTEST, len(term) + 1)):
+        if ratio >= LIKELIER and not any(term[:n] in chosen for n in range(SHORTEST, len(term))):
             chosen[term] = log(ratio)
     return chosen
 
 
-def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
-    """A lexicon from labelled texts, with its limit where it tells them apart with the fewest errors.
+def learn_exceptions(texts: list[str | None], toxic: np.ndarray, weights: dict[str, float]) -> tuple[str, ...]:
+    """Pairs of words with a term in them that nearly only clean ones of these texts have, in at least four of them."""
+    uses = {True: Counter(), False: Counter()}
+    for text, label in zip(texts, toxic, strict=True):
+        words = fold(text or "").split()
+        at = [n for n, w in enumerate(words) if any(w[:k] in weights for k in range(SHORTEST, min(len(w), LONGEST) + 1))]
+        uses[bool(label)].update({f"{words[k]} {words[k + 1]}" for n in at for k in (n - 1, n) if 0 <= k < len(words) - 1})
+    share = max(1, int(toxic.sum())) / max(1, int((~toxic).sum()))
+    return tuple(p for p, n in sorted(uses[False].items()) if n >= 4 and (n + 0.5) * share >= LIKELIER * (uses[True][p] + 0.5))
 
-    Of equally good limits the one with the widest gap around it counts. Without labels of both kinds the general terms
-    and limit stay.
-    """
-    lexicon = Lexicon(learn_terms(texts, toxic))
-    automaton, labels = lexicon.automaton(), np.array(toxic, bool)
-    densities = np.array([density(t, automaton) for t in texts])
+
+def _limit(densities: np.ndarray, toxic: np.ndarray) -> float | None:
+    """The density that tells the texts apart with the fewest errors, and of equal ones that with the widest gap around it."""
     order = np.argsort(densities)
-    levels, labels = np.concatenate([[0.0], densities[order]]), labels[order]
+    levels, labels = np.concatenate([[0.0], densities[order]]), toxic[order]
     errors = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate([np.cumsum(~labels[::-1])[::-1], [0]])
     gaps = np.diff(levels, append=levels[-1])
-    if labels.any() and not labels.all() and gaps.max() > 0:
-        # errors[n]: the n lowest texts count as clean
-        usable = np.flatnonzero(gaps > 0)
-        best = max(usable, key=lambda n: (-errors[n], gaps[n]))
-        lexicon.limit = levels[best] + gaps[best] / 2
+    if labels.all() or not labels.any() or gaps.max() <= 0:
+        return None
+    best = max(np.flatnonzero(gaps > 0), key=lambda n: (-errors[n], gaps[n]))  # errors[n]: the n lowest texts count as clean
+    return levels[best] + gaps[best] / 2
+
+
+def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
+    """A lexicon from labelled texts. What share of toxic texts a term must occur in is chosen by cross-validation.
+
+    Without labels of both kinds there are no terms.
+    """
+    terms, labels = [_terms(t) for t in texts], np.array(toxic, bool)
+    fold_of = np.arange(len(texts)) % FOLDS
+
+    def errors(least: float) -> int:
+        wrong = 0
+        for n in range(FOLDS):
+            known = fold_of != n
+            weights = learn_terms([t for t, k in zip(terms, known, strict=True) if k], labels[known], least)
+            total = np.array([sum(map(weights.get, weights.keys() & t)) / (len(t) + 1) ** 0.5 for t in terms])
+            limit = _limit(total[known], labels[known]) or 0.5
+            wrong += int(((total >= limit) != labels)[~known].sum())
+        return wrong
+
+    weights = learn_terms(terms, labels, min(LEAST_TEXTS, key=errors))
+    some = [n for n, found in enumerate(terms) if not weights.keys().isdisjoint(found)]
+    lexicon = Lexicon(weights, learn_exceptions([texts[n] for n in some], labels[some], weights))
+    automaton, densities = lexicon.automaton(), np.zeros(len(texts))
+    densities[some] = [density(texts[n], automaton) for n in some]
+    lexicon.limit = _limit(densities, labels) or lexicon.limit
     return lexicon
 
 
