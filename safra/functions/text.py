@@ -172,6 +172,11 @@ def csv_field(x) -> Column:
     return F.coalesce(F.when(text.rlike('[;"\r\n]'), quoted).otherwise(text), F.lit(""))
 
 
+def is_one_json_value(text) -> Column:
+    """Whether the text is a single JSON value with nothing but white space around it."""
+    return F.json_array_length(F.concat(F.lit("["), _c(text), F.lit("]"))) == 1
+
+
 def fill_template(template: str, *cols) -> Column:
     """A URL or file name from a printf-style template."""
     return F.format_string(template, *[_c(c) for c in cols])

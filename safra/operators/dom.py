@@ -46,10 +46,11 @@ _SPECIAL_START = (
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "nearest")
 
     def __init__(self, tag, attrs, parent):
         self.tag = tag
+        self.nearest = None  # answers of `_TreeBuilder._find` from this open element
         self.attrs = attrs
         self.children = []
         self.parent = parent
@@ -144,13 +145,23 @@ class _TreeBuilder:
 
     def _find(self, tags, boundary):
         """Index of the nearest open element in `tags`, or -1 if a boundary comes first."""
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[i].tag
-            if tag in tags:
-                return i
-            if tag in boundary:
-                return -1
-        return -1
+        # What lies below an open element doesn't change, so each element keeps its answer and is searched once.
+        found, top = -1, len(self.stack) - 1
+        for i in range(top, 0, -1):
+            node = self.stack[i]
+            if node.nearest and tags in node.nearest:
+                found = node.nearest[tags]
+                break
+            if node.tag in tags:
+                found = i
+                break
+            if node.tag in boundary:
+                break
+        else:
+            i = 1
+        for node in self.stack[i : top + 1]:
+            node.nearest = {**(node.nearest or {}), tags: found}
+        return found
 
     def _pop_through(self, tags, boundary):
         i = self._find(tags, boundary)

@@ -185,15 +185,61 @@ def open_interest_cell_numbers(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _publications(snapshots: DataFrame) -> DataFrame:
+    """`data, rows, snapshot_id` of the latest fetched page of each publication date."""
+    pt = page_tables(snapshots).filter(F.col("data").isNotNull() & (F.size("rows") > 0))
+    return S.latest_by(pt, ["data"], ["fetched_at", "snapshot_id"], ["snapshot_id", "rows"])
+
+
 def open_interest_by_publication(snapshots: DataFrame) -> DataFrame:
     """One table per publication date, from the latest fetched page showing it."""
-    pt = page_tables(snapshots).filter(F.col("data").isNotNull() & (F.size("rows") > 0))
-    best = S.latest_by(pt, ["data"], ["fetched_at", "snapshot_id"], ["snapshot_id", "rows"])
-    return best.select("data", F.inline("rows"), "snapshot_id").select(
+    return _publications(snapshots).select("data", F.inline("rows"), "snapshot_id").select(
         "data", "pos", "participante", "Compra", "Venda", "snapshot_id"
     )
 
 
+def averages(snapshots: DataFrame) -> DataFrame:
+    """Average positions by month and participant type, by month, by participant type and overall.
+
+    One scan gives all four levels; `level` tells a level that doesn't group by a column from a null in the data. Each
+    average is the mean over publications of their totals in the group. Publications without a value don't count.
+    """
+    people = F.slice("rows", 1, F.size("rows") - 1)  # the last row is the page's total
+    rows = _publications(snapshots).select(F.trunc("data", "month").alias("month"), "data", F.inline(people))
+    month, person = F.col("month"), F.col("participante")
+    level = F.element_at(F.array(*map(F.lit, ("month_participant", "month", "participant", "all"))), (F.grouping_id() + 1).cast("int"))
+    mean = lambda c: (F.sum(c) / F.count_distinct(F.when(F.col(c).isNotNull(), F.col("data")))).alias(c)
+    return rows.groupingSets([[month, person], [month], [person], []], month, person).agg(
+        level.alias("level"), F.count_distinct("data").alias("n_publications"), mean("Compra"), mean("Venda")
+    ).select("level", "month", "participante", "n_publications", "Compra", "Venda")
+
+
+def layouts(snapshots: DataFrame) -> DataFrame:
+    """Periods of publications whose dollar-futures table has the same row labels, a row for each label.
+
+    Rows are taken by position, so a new period means that positions must be checked. There is one publication a day
+    at most, which bounds the window.
+    """
+    date = T.first_date_br(F.try_element_at("doc.date_p", F.lit(1))["text"]).alias("data")
+    table = F.try_element_at(_target(F.col("doc.tables"), in_scope_only=False), F.lit(1))
+    pages = parsed_pages(snapshots.filter(F.col("error").isNull())).select("snapshot_id", "fetched_at", date, _body_rows(table).alias("body"))
+    labels = pages.filter(F.col("data").isNotNull() & (F.size("body") > 0)).select(
+        "data", "snapshot_id", "fetched_at", F.transform("body", lambda r: _cell_text(r, 1)).alias("labels")
+    )
+    days = S.latest_by(labels, ["data"], ["fetched_at", "snapshot_id"], ["labels"])
+    order = Window.partitionBy(F.lit(0)).orderBy("data")
+    new = days.withColumn("_new", (~F.col("labels").eqNullSafe(F.lag("labels").over(order))).cast("int"))
+    periods = new.withColumn("_period", F.sum("_new").over(order)).groupBy("_period").agg(
+        F.min("data").alias("first_data"),
+        F.max("data").alias("last_data"),
+        F.count("*").alias("n_publications"),
+        F.first("labels").alias("labels"),
+    )
+    return periods.select("first_data", "last_data", "n_publications", F.posexplode("labels").alias("i", "label")).select(
+        "first_data", (F.col("i") + 1).alias("row_pos"), "last_data", "n_publications", "label"
+    )
+
+
 def csv_lines(rows: DataFrame) -> DataFrame:
     """Text lines of each page's CSV: the date as header of the labels, then the rows, Total last."""
     def fmt(c):
@@ -293,3 +339,11 @@ def query_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def query_net_positions(spark: SparkSession, root: str) -> DataFrame:
     return net_positions(read_snapshots(spark, root))
+
+
+def query_averages(spark: SparkSession, root: str) -> DataFrame:
+    return averages(read_snapshots(spark, root))
+
+
+def query_layouts(spark: SparkSession, root: str) -> DataFrame:
+    return layouts(read_snapshots(spark, root))

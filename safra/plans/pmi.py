@@ -32,14 +32,15 @@ YEARS_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 def feeds(snapshots: DataFrame) -> DataFrame:
     """(snapshot_id, fetched_at, code, series, attr) of distinct feeds whose body has an `attr` array."""
+    body = F.when(F.col("body").rlike(r"^\s*\{") & T.is_one_json_value("body"), F.col("body"))
     parsed = S.usable(snapshots, sources=[SOURCE]).select(
         "snapshot_id",
         "fetched_at",
         T.pmi_code(F.col("url")).alias("code"),
         F.coalesce(
-            F.from_json(F.col("body"), FEED, T.STRICT_NUMBERS)["attr"],
+            F.from_json(body, FEED, T.STRICT_NUMBERS)["attr"],
             F.transform(
-                F.from_json(F.col("body"), RAW_FEED)["attr"], lambda e: F.from_json(e, ELEMENT, T.STRICT_NUMBERS)
+                F.from_json(body, RAW_FEED)["attr"], lambda e: F.from_json(e, ELEMENT, T.STRICT_NUMBERS)
             ),
         ).alias("attr"),
     )

@@ -211,7 +211,7 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
     wide = rows.groupBy("Data", "Topics", *place).agg(
         *[F.max(F.when(F.col("year") == y, F.col("value"))).alias(str(y)) for y in years]
     )
-    line = F.concat_ws(";", T.format_date(F.col("Data"), "iso"), T.csv_field("Topics"), *[T.csv_field(str(y)) for y in years])
+    line = F.concat_ws(";", F.coalesce(T.format_date(F.col("Data"), "iso"), F.lit("")), T.csv_field("Topics"), *[T.csv_field(str(y)) for y in years])
     header = ";".join(["Data", "Topics", *[str(y) for y in years]])
     body = wide.select(F.col("line_no").isNull().alias("_new"), "line_no", "Data", "Topics", line.alias("line"))
     head = rows.sparkSession.createDataFrame([(False, -1, None, None, header)], body.schema)

@@ -42,7 +42,7 @@ def feeds(snapshots: DataFrame) -> DataFrame:
     """(snapshot_id, fetched_at, recs) for every distinct feed whose body is a JSON array."""
     # When one element is not an object (a number) the typed parse voids the
     # whole feed; only then are the elements read as raw JSON one by one.
-    body = F.when(F.col("body").rlike(r"^\s*\["), F.col("body"))
+    body = F.when(F.col("body").rlike(r"^\s*\[") & T.is_one_json_value("body"), F.col("body"))
     raw = F.from_json(body, ArrayType(StringType()))
     recs = F.coalesce(
         F.from_json(body, FEED, T.STRICT_NUMBERS), F.transform(raw, lambda e: F.from_json(e, RECORD, T.STRICT_NUMBERS))

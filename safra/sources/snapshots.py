@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 NON_HTML_SOURCES = ("pmi", "reservoir_levels")
 # Session setting: "false" parses pages in the tasks that read them, without moving them first.
 SPREAD = "safra.spreadPages"
+TASKS_PER_CORE = 4
 # Landed files get row groups of about this many bytes, so that many tasks can share a file.
 ROW_GROUP_BYTES = 16 << 20
 # Extra copies up to this number are sent to every task; more are dropped by a shuffle.
@@ -37,16 +38,20 @@ def usable(snapshots: DataFrame, sources=None, exclude=None) -> DataFrame:
     return snapshots.filter(cond)
 
 
+def _tasks(rows: DataFrame) -> int:
+    return rows.select("snapshot_id").rdd.getNumPartitions()
+
+
 def pages(snapshots: DataFrame, sources=None, exclude=None, keep=()) -> DataFrame:
     """(snapshot_id, url, text, *keep): usable pages to parse, copies included.
 
-    Parsing a page costs far more than moving it, so pages are dealt evenly over the session's shuffle partitions
-    whatever the layout of the landed files. Tables written by `land_snapshots` have small row groups and need no
-    such shuffle: set `safra.spreadPages` to "false" for them.
+    Pages are parsed where they are read. Only a small table, which its scan reads in few tasks for each core, is dealt
+    evenly over the session's shuffle partitions first. `safra.spreadPages` set to "true" or "false" decides instead.
     """
     chosen = usable(snapshots, sources, exclude).select("snapshot_id", "url", page_text().alias("text"), *keep)
     conf = snapshots.sparkSession.conf
-    if conf.get(SPREAD, "true") == "false":
+    spread = conf.get(SPREAD, None)
+    if spread == "false" or (spread is None and _tasks(chosen) >= TASKS_PER_CORE * snapshots.sparkSession.sparkContext.defaultParallelism):
         return chosen
     tasks = int(conf.get("spark.sql.shuffle.partitions"))
     return chosen.withColumn("_row", F.monotonically_increasing_id()).repartition(tasks, "_row").drop("_row")
