@@ -91,16 +91,14 @@ def _short_neighbours(words: DataFrame) -> DataFrame:
         .where("letter != ''")
     )
     # Put in a letter, or replace one by a later letter. The other edits are these, seen from the other word.
-    own, letter = _letter(text, depth + 1), F.col("letter")
-    start, after = F.concat(F.substr(text, F.lit(1), depth), letter), lambda n: F.substr(text, depth + n)
-    edited = F.array(
-        F.when(F.array_contains("ahead", own), F.concat(start, after(1))),
-        F.when((letter > own) & (own != "") & F.array_contains("ahead", _letter(text, depth + 2)), F.concat(start, after(2))),
-    )
+    places = paths.withColumn("own", _letter(text, depth + 1)).withColumn("next", _letter(text, depth + 2))
+    put_in = F.array_contains("ahead", F.col("own"))
+    replaced = (F.col("letter") > F.col("own")) & (F.col("own") != "") & F.array_contains("ahead", F.col("next"))
+    made = lambda n: F.concat(F.substr(text, F.lit(1), depth), "letter", F.substr(text, depth + n))
     states = stored(
-        paths.join(edges, "node")
-        .where(letter != own)
-        .select("text", F.explode(edited).alias("made"), (depth + 1).alias("depth"))
+        places.join(edges, "node")
+        .where((F.col("letter") != F.col("own")) & (put_in | replaced))
+        .select("text", F.explode(F.array(F.when(put_in, made(1)), F.when(replaced, made(2)))).alias("made"), (depth + 1).alias("depth"))
         .where("made is not null")
     )
     edges, found = stored(edges), []
