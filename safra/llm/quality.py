@@ -105,14 +105,14 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -
     return model
 
 
-def learn(texts: list[str | None], good: list[int], unlabelled: list[str | None]) -> Model | None:
-    """A model from labelled and unlabelled texts. The share of good labels estimates the class prior.
+def learn(texts: list[str | None], good: list[int], unlabelled: list[str | None], prior: float | None = None) -> Model | None:
+    """A model from labelled and unlabelled texts. `prior` is the share of good texts, by default that of good labels.
 
     Without any good label, or without unlabelled texts, nothing can be learned and the result is None.
     """
     if not any(good) or not unlabelled:
         return None
-    prior = min(sum(good) / len(good), 0.99)
+    prior = min(sum(good) / len(good) if prior is None else prior, 0.99)
     rows = lambda some: np.array([features(t) for t in some])
     return fit(rows([t for t, g in zip(texts, good, strict=True) if g]), rows(unlabelled), prior)
 
@@ -151,8 +151,12 @@ def drop_poor(documents: DataFrame, model: Model | None) -> DataFrame:
 
 
 def learn_from_tables(documents: DataFrame, labels: DataFrame) -> Model | None:
-    """A model from the `quality` labels that are not held out and a sample of `documents`."""
-    return learn(*labelled_sample(documents, labels, "quality", SAMPLE), sample_texts(documents, SAMPLE, seed=1))
+    """A model from the `quality` labels that are not held out and a sample of `documents`.
+
+    All those labels together give the class prior.
+    """
+    prior = labels.where(~held_out(F.col("doc_id"))).agg(F.avg(F.col("quality").cast("int"))).first()[0]
+    return learn(*labelled_sample(documents, labels, "quality", SAMPLE), sample_texts(documents, SAMPLE, seed=1), prior)
 
 
 def query_quality(spark: SparkSession, folder: str) -> DataFrame:

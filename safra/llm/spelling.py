@@ -65,11 +65,16 @@ def _letter(text: Column, place: Column | int) -> Column:
     return F.substr(text, F.lit(place) if isinstance(place, int) else place, F.lit(1))
 
 
+def _next(text: Column, place: Column) -> Column:
+    """The two letters from `place` on, or what is left of the text."""
+    return F.substr(text, place, F.lit(2))
+
+
 def _walk(states: DataFrame, edges: DataFrame) -> DataFrame:
     """States that can take their next letter, one level further down."""
     letter = _letter(F.col("made"), F.col("depth") + 1)
     states = states.withColumn("node", _node(F.col("made"), F.col("depth"))).withColumn("letter", letter)
-    onward = F.array_contains("ahead", _letter(F.col("made"), F.col("depth") + 2))
+    onward = F.array_contains("ahead", _next(F.col("made"), F.col("depth") + 2))
     return states.join(edges, ["node", "letter"]).where(onward).select("text", "made", (F.col("depth") + 1).alias("depth"))
 
 
@@ -83,16 +88,16 @@ def _short_neighbours(words: DataFrame) -> DataFrame:
         .withColumn("node", _node(text, depth))
         .repartition("node")
     )
-    # `ahead` has the letters that can follow an edge; where a word ends, it has an empty one.
+    # `ahead` has the next two letters that can follow an edge, or fewer where a word ends.
     edges = (
         paths.withColumn("letter", _letter(text, depth + 1))
         .groupBy("node", "letter")
-        .agg(F.collect_set(_letter(text, depth + 2)).alias("ahead"))
+        .agg(F.collect_set(_next(text, depth + 2)).alias("ahead"))
         .where("letter != ''")
     )
     # Put in a letter, or replace one by a later letter. The other edits are these, seen from the other word.
-    places = paths.withColumn("own", _letter(text, depth + 1)).withColumn("next", _letter(text, depth + 2))
-    put_in = F.array_contains("ahead", F.col("own"))
+    places = paths.withColumn("own", _letter(text, depth + 1)).withColumn("here", _next(text, depth + 1)).withColumn("next", _next(text, depth + 2))
+    put_in = F.array_contains("ahead", F.col("here"))
     replaced = (F.col("letter") > F.col("own")) & (F.col("own") != "") & F.array_contains("ahead", F.col("next"))
     made = lambda n: F.concat(F.substr(text, F.lit(1), depth), "letter", F.substr(text, depth + n))
     states = stored(
