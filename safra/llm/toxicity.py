@@ -117,7 +117,12 @@ def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
 
     Without labels of both kinds there are no terms.
     """
-    terms, labels = [_terms(t) for t in texts], np.array(toxic, bool)
+    labels, uses = np.array(toxic, bool), Counter()
+    for text in (t for t, label in zip(texts, toxic, strict=True) if label):
+        uses.update(_terms(text))
+    possible = {t for t, n in uses.items() if n >= 4}
+    terms = [_terms(t) & possible for t in texts]
+    lengths = np.array([len(t or "") for t in texts])
     fold_of = np.arange(len(texts)) % FOLDS
 
     def errors(least: float) -> int:
@@ -125,7 +130,7 @@ def learn(texts: list[str | None], toxic: list[int]) -> Lexicon:
         for n in range(FOLDS):
             known = fold_of != n
             weights = learn_terms([t for t, k in zip(terms, known, strict=True) if k], labels[known], least)
-            total = np.array([sum(map(weights.get, weights.keys() & t)) / (len(t) + 1) ** 0.5 for t in terms])
+            total = np.array([sum(map(weights.get, weights.keys() & t)) for t in terms]) / (lengths + 1) ** 0.5
             limit = _limit(total[known], labels[known]) or 0.5
             wrong += int(((total >= limit) != labels)[~known].sum())
         return wrong
