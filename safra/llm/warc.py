@@ -36,7 +36,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("content")).withColumn(
         "sha256", F.sha2("content", 256)
     )
-    rows.select("sha256", "content").dropDuplicates(["sha256"]).write.parquet(f"{folder}/payloads")
+    rows.select("sha256", "content").dropDuplicates(["sha256"]).write.option("compression", "zstd").parquet(f"{folder}/payloads")
     narrow = rows.select(
         "page_id", "url", "sha256", base32_sha1(F.col("content")).alias("sha1"), F.octet_length("content").alias("bytes")
     ).distinct()
@@ -89,24 +89,17 @@ def export_files(spark: SparkSession, folder: str, target: str) -> None:
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """What the archive says of each page: `page_id, payload_bytes, payload_digest, record_type, refers_to`.
+    """What the rebuilt records say of each page: `page_id, payload_bytes, payload_digest, record_type, refers_to`.
 
-    Length and digest are those of the stored payload. Payload bytes don't leave the task that reads them.
+    Length and digest are measured on the payload that each record gives back.
     """
-    facts = _verified_payloads(spark, folder).select(
-        "sha256", F.octet_length("content").cast("long").alias("payload_bytes"), base32_sha1(F.col("content")).alias("payload_digest")
-    )
     field = lambda pattern: F.nullif(F.regexp_extract("header", f"(?md)^{pattern}\r$", 1), F.lit(""))
-    return (
-        spark.read.parquet(f"{folder}/headers")
-        .join(facts, "sha256")
-        .select(
-            field(r"WARC-Record-ID: <urn:page:(-?\d+)>").cast("long").alias("page_id"),
-            "payload_bytes",
-            "payload_digest",
-            field(r"WARC-Type: (\w+)").alias("record_type"),
-            field(r"WARC-Refers-To: <urn:page:(-?\d+)>").cast("long").alias("refers_to"),
-        )
+    return read_records(spark, folder).select(
+        field(r"WARC-Record-ID: <urn:page:(-?\d+)>").cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"),
+        field(r"WARC-Type: (\w+)").alias("record_type"),
+        field(r"WARC-Refers-To: <urn:page:(-?\d+)>").cast("long").alias("refers_to"),
     )
 
 
