@@ -11,13 +11,6 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def sample_texts(documents: DataFrame, size: int, seed: int = 0) -> list[str | None]:
-    """About `size` texts of documents that are not held out, the same ones each time, brought to the driver."""
-    free = documents.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    share = size / max(1, free.select("doc_id").count())
-    return [r.text for r in free.where(_chance(seed) < share).select("text").collect()]
-
-
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> tuple[list[str | None], list[int]]:
     """About `size` texts that have a `label` and are not held out, with their labels."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where(~held_out(F.col("doc_id")))

@@ -1,8 +1,9 @@
 """Text quality by learning from good texts and unlabelled ones.
 
-Only good texts are trusted as labels. The rest of the corpus is a mixture of good and bad in an estimated proportion,
-the class prior. The risk of a classifier can be estimated from these two sets alone; where that estimate of the risk
-on bad texts turns negative, the model has begun to memorise and is trained the other way (non-negative risk).
+Only good texts are trusted as labels. The whole collection is a mixture of good and bad in an estimated proportion, the
+class prior. The risk of a classifier can be estimated from these two sets alone, and the part of it that stands for bad
+texts is kept from turning negative (non-negative risk). With squared loss that risk depends on the texts only through
+averages of products of features. Spark sums those over all texts, so the fit needs no sample.
 """
 
 from __future__ import annotations
@@ -15,14 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safra.llm.labels import held_out, labelled_sample, sample_texts
-from safra.llm.tasks import map_batches
+from safra.llm.labels import held_out
+from safra.llm.tasks import map_batches, stored
 
-# Texts learned from, at most about this many labelled and as many unlabelled ones.
-SAMPLE = 4_000
-HIDDEN = 24
-ROUNDS = 600
-RATE = 0.01
+HIDDEN = 111
+RIDGE = 1e-4
 SIGNS = "#%$&*|!~^<>{}[]=+_@\\/"
 COMMON_SIGNS = ".,;:?'\"()-"
 
@@ -59,109 +57,138 @@ def features(text: str | None) -> list[float]:
 
 @dataclass
 class Model:
-    """A small network over standardised features; `score` gives the chance that a text is good."""
+    """Weights of fixed random curves over standardised features; `score` gives the chance that a text is good."""
 
     middle: np.ndarray
     spread: np.ndarray
-    weights: list[np.ndarray]
+    weights: np.ndarray | None = None
+
+    def curves(self, rows: np.ndarray) -> np.ndarray:
+        """The features, a constant and `HIDDEN` curves of random mixtures of the features."""
+        x = np.clip((rows - self.middle) / self.spread, -8, 8)
+        random = np.random.default_rng(0)
+        mixed = x @ random.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)) + random.normal(0, 1, HIDDEN)
+        return np.hstack([np.ones((len(x), 1)), x, np.tanh(mixed)])
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-_forward(self.weights, self.scaled(rows))[1]))
-
-    def scaled(self, rows: np.ndarray) -> np.ndarray:
-        return np.clip((rows - self.middle) / self.spread, -8, 8)
-
-
-def _forward(weights, rows):
-    a, b, c, d = weights
-    hidden = np.tanh(rows @ a + b)
-    return hidden, hidden @ c + d
-
-
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> Model:
-    """Minimise the non-negative risk with logistic loss, by Adam over all rows."""
-    rows = np.vstack([good, unlabelled])
-    model = Model(rows.mean(axis=0), rows.std(axis=0) + 1e-6, [])
-    x = model.scaled(rows)
-    random = np.random.default_rng(seed)
-    weights = [random.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), random.normal(0, HIDDEN**-0.5, HIDDEN), np.zeros(1)]
-    first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    trusted = np.arange(len(x)) < len(good)
-    as_good = np.where(trusted, prior / len(good), 0)
-    as_bad = np.where(trusted, -prior / len(good), 1 / len(unlabelled))
-    for step in range(1, ROUNDS + 1):
-        hidden, out = _forward(weights, x)
-        chance = 1 / (1 + np.exp(-out))
-        bad_risk = as_bad @ np.logaddexp(0, out)
-        slope = as_good * (chance - 1) + as_bad * chance if bad_risk >= 0 else -as_bad * chance
-        back = np.outer(slope, weights[2]) * (1 - hidden**2)
-        slopes = [x.T @ back, back.sum(axis=0), hidden.T @ slope, slope.sum(keepdims=True)]
-        for n, (weight, new) in enumerate(zip(weights, slopes, strict=True)):
-            new = new + 1e-4 * weight
-            first[n] = 0.9 * first[n] + 0.1 * new
-            second[n] = 0.999 * second[n] + 0.001 * new**2
-            weight -= RATE * first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.999**step)) + 1e-8)
-    model.weights = weights
-    return model
+        return 1 / (1 + np.exp(-2 * self.curves(rows) @ self.weights))
 
 
-def learn(texts: list[str | None], good: list[int], unlabelled: list[str | None], prior: float | None = None) -> Model | None:
-    """A model from labelled and unlabelled texts. `prior` is the share of good texts, by default that of good labels.
+def least_risk(good: np.ndarray, every: np.ndarray, prior: float) -> np.ndarray:
+    """Weights of the least non-negative risk with squared loss.
 
-    Without any good label, or without unlabelled texts, nothing can be learned and the result is None.
+    `good` and `every` are the mean products of all pairs of curves, the constant first, over good and over all texts.
+    The risk is that of good texts plus the larger of zero and the risk of bad texts. That larger one is the most that
+    any share from 0 to 1 of the latter gives, so the share at which it reaches zero, or else 1, has the least risk.
     """
-    if not any(good) or not unlabelled:
-        return None
-    prior = min(sum(good) / len(good) if prior is None else prior, 0.99)
-    rows = lambda some: np.array([features(t) for t in some])
-    return fit(rows([t for t, g in zip(texts, good, strict=True) if g]), rows(unlabelled), prior)
 
+    def best(share: float) -> np.ndarray:
+        products = prior * (1 - share) * good + share * every
+        return np.linalg.solve(products + RIDGE * np.eye(len(good)), prior * (1 + share) * good[0] - share * every[0])
+
+    def bad_risk(weights: np.ndarray) -> float:
+        squared = lambda products: 1 + 2 * products[0] @ weights + weights @ products @ weights
+        return squared(every) - prior * squared(good)
+
+    if bad_risk(best(1.0)) >= 0:
+        return best(1.0)
+    low, high = 0.0, 1.0
+    for _ in range(40):
+        share = (low + high) / 2
+        low, high = (share, high) if bad_risk(best(share)) >= 0 else (low, share)
+    return best(low)
 
-def _scores(model: Model | None, texts: list[str | None]) -> np.ndarray:
-    return model.score(np.array([features(t) for t in texts])) if model and texts else np.full(len(texts), 0.5)
 
+def describe(documents: DataFrame) -> DataFrame:
+    """The features of each whole text: `doc_id, looks`. Null texts count as empty; other columns are ignored."""
 
-def _scorer(model: Model | None):
-    def score(batches):
+    def step(batches):
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(model, texts))], names=["doc_id", "score"])
+            looks = pa.array([features(t) for t in batch["text"].to_pylist()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], looks], names=["doc_id", "looks"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return map_batches(documents.select("doc_id", "text"), step, f"doc_id {kind}, looks array<double>")
+
 
-    return score
+def _rows(looks: pa.Array) -> np.ndarray:
+    return looks.flatten().to_numpy().reshape(len(looks), -1)
 
 
-def score_quality(documents: DataFrame, model: Model | None) -> DataFrame:
-    """The chance that each whole text is good: `doc_id, score`, a row for each row of `documents`.
+def _mean_products(described: DataFrame, model: Model) -> np.ndarray | None:
+    """The mean product of every pair of curves over all rows; None without rows."""
 
-    Null texts count as empty, and without a model every text scores 0.5. Other columns are ignored.
+    def step(batches):
+        total = 0
+        for batch in batches:
+            if batch.num_rows:
+                curves = model.curves(_rows(batch["looks"]))
+                total = total + curves.T @ curves
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int64()), pa.array(total.ravel())], names=["place", "part"])
+
+    sums = map_batches(described.select("looks"), step, "place long, part double").groupBy("place").agg(F.sum("part").alias("sum"))
+    found = sums.toPandas().sort_values("place")["sum"].to_numpy()
+    return found.reshape(int(len(found) ** 0.5), -1) / found[0] if len(found) else None
+
+
+def learn(described: DataFrame, labels: DataFrame) -> Model | None:
+    """A model from all described texts and the `quality` labels that are not held out.
+
+    Those labels also give the class prior. Without texts, or without any text labelled good, the result is None.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(documents.select("doc_id", "text"), _scorer(model), f"doc_id {kind}, score double")
+    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max(F.col("quality").cast("int")).alias("quality"))
+    prior = known.agg(F.avg("quality")).first()[0]
+    size = len(features(""))
+    facts = described.agg(*[f(F.col("looks")[n]) for f in (F.avg, F.stddev_pop) for n in range(size)]).first()
+    if not prior or facts[0] is None:
+        return None
+    model = Model(np.array(facts[:size]), np.array(facts[size:]) + 1e-6)
+    good = _mean_products(described.join(known.where("quality = 1"), "doc_id"), model)
+    if good is None:
+        return None
+    model.weights = least_risk(good, _mean_products(described, model), min(prior, 0.99))
+    return model
 
 
-def drop_poor(documents: DataFrame, model: Model | None) -> DataFrame:
-    """`documents` whose text scores at least 0.5, with all their columns."""
+def learn_from_tables(documents: DataFrame, labels: DataFrame) -> Model | None:
+    """`learn` from texts that are not described yet."""
+    return learn(stored(describe(documents)), labels)
+
+
+def score_quality(described: DataFrame, model: Model | None) -> DataFrame:
+    """The chance that each described text is good: `doc_id, score`, a row for each row. Without a model it is 0.5."""
 
     def step(batches):
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            yield batch.filter(pa.array(_scores(model, texts) >= 0.5))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(model, _rows(batch["looks"])))], names=["doc_id", "score"])
 
-    return map_batches(documents, step, documents.schema)
+    kind = described.schema["doc_id"].dataType.simpleString()
+    return map_batches(described, step, f"doc_id {kind}, score double")
 
 
-def learn_from_tables(documents: DataFrame, labels: DataFrame) -> Model | None:
-    """A model from the `quality` labels that are not held out and a sample of `documents`.
+def _scores(model: Model | None, rows: np.ndarray) -> np.ndarray:
+    return model.score(rows) if model and len(rows) else np.full(len(rows), 0.5)
 
-    All those labels together give the class prior.
+
+def drop_poor(documents: DataFrame, model: Model | None) -> DataFrame:
+    """`documents` whose text scores at least 0.5, with all their columns.
+
+    Null texts count as empty. Without a model all rows stay.
     """
-    prior = labels.where(~held_out(F.col("doc_id"))).agg(F.avg(F.col("quality").cast("int"))).first()[0]
-    return learn(*labelled_sample(documents, labels, "quality", SAMPLE), sample_texts(documents, SAMPLE, seed=1), prior)
+
+    def step(batches):
+        for batch in batches:
+            rows = np.array([features(t) for t in batch["text"].to_pylist()])
+            yield batch.filter(pa.array(_scores(model, rows) >= 0.5, pa.bool_()))
+
+    return map_batches(documents, step, documents.schema)
 
 
 def query_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score all `documents` for quality."""
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    return score_quality(documents, learn_from_tables(documents, labels)).select(
+    described = stored(describe(documents))
+    return score_quality(described, learn(described, labels)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
