@@ -66,6 +66,11 @@ def pmi_series(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def fetched_elements(snapshots: DataFrame) -> DataFrame:
+    """The elements of every feed with the time it was fetched."""
+    return _explode(feeds(snapshots), "snapshot_id", "fetched_at", "code")
+
+
 def pmi_latest(snapshots: DataFrame) -> DataFrame:
     """Current value of each observation, from the most recently fetched feed."""
     rows = _explode(feeds(snapshots), "snapshot_id", "fetched_at", "code", "series")

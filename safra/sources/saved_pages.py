@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from safra.session import run_folder
 from safra.shipping import ship_by_value
-from safra.sources.sinks import read_stored, store
+from safra.sources.sinks import append_history, read_stored, store
 from safra.sources.tables import SNAPSHOTS
 
 PATH = r"/source=([^/]*)((?:/url=[^/]*)+)/(-?\d+)-(\d+|none)-(-?\d+)\.page\z"
@@ -97,11 +97,11 @@ def import_pages(spark: SparkSession, folder: str, table_path: str, unread_path:
     """Add the pages saved under `folder` to the snapshots table at `table_path`, and return that table.
 
     Files whose `snapshot_id` is stored already are not opened, so a rerun adds nothing. Of new files with one id, that
-    with the first path counts. Files whose path can't be read are listed in the table `unread_path`, which is replaced.
+    with the first path counts. Files whose path can't be read are listed once in the table `unread_path`.
     `body` is the content as UTF-8 text, null if it isn't valid UTF-8.
     """
     files = store(described(list_files(spark, folder)), f"{run_folder(spark, 'saved')}/files")
-    files.where("snapshot_id is null").select("path").write.mode("overwrite").parquet(unread_path)
+    append_history(files.where("snapshot_id is null").select("path"), unread_path, ["path"])
     details = [c for c in files.columns if c != "snapshot_id"]
     new = files.where("snapshot_id is not null").groupBy("snapshot_id").agg(F.min(F.struct(*details)).alias("file")).select("snapshot_id", "file.*")
     stored = read_stored(spark, table_path, SNAPSHOTS)
