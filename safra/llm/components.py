@@ -6,6 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A node with more than one in this many of all links is hot. Each link has two ends, so fewer than 2,000 nodes are.
+HOT = 1000
+
+
+def _move(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """`links` (`node, other`) with the `least` neighbour of `node`.
+
+    Links of hot nodes stay spread over all tasks: what they need is sent to every task, and they are dealt by `other`.
+    """
+    hot = least.where(F.col("links") * HOT > total).select("node", F.col("least").alias("sent"))
+    deal = F.when(F.col("sent").isNull(), 0).otherwise(F.xxhash64("other"))
+    links = links.join(F.broadcast(hot), "node", "left").withColumn("deal", deal)
+    found = links.join(least.select("node", "least", F.lit(0).cast("long").alias("deal")), ["node", "deal"], "left")
+    return found.select("other", F.coalesce("sent", "least").alias("least"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of `links` (`a, b`) can reach: `node, root`, roots themselves left out.
 
@@ -21,9 +37,10 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             return edges
         before = now
-        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
-        larger = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = larger.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        edges = smaller.unionByName(least.withColumnRenamed("least", "root")).distinct().checkpoint()
+        total = now[0]
+        turned = edges.select(F.col("root").alias("node"), F.col("node").alias("root"))
+        least = edges.unionByName(turned).groupBy("node").agg(F.least("node", F.min("root")).alias("least"), F.count("*").alias("links"))
+        larger = _move(turned.withColumnRenamed("root", "other"), least, total).toDF("node", "root")
+        least = larger.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("links"))
+        smaller = _move(larger.withColumnRenamed("root", "other"), least, total).where("other != least").toDF("node", "root")
+        edges = smaller.unionByName(least.select("node", F.col("least").alias("root"))).distinct().checkpoint()

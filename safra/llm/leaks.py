@@ -28,7 +28,7 @@ def words(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Distinct windows with the ids (as strings) of the items that hold them: `window, items`.
+    """Windows of every item, with its id as a string: `item_id, window`.
 
     An item of fewer than `size` words is one window; an item without words gives none.
     """
@@ -37,18 +37,17 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words"))
         .where(F.size("words") > 0)
         .select("item_id", F.explode(F.transform(start, lambda i: F.slice("words", i + 1, size))).alias("window"))
-        .groupBy("window")
-        .agg(F.collect_set("item_id").alias("items"))
+        .distinct()
     )
 
 
 def rarest_words(windows: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Each window with the 64-bit hash of its rarest word in `corpus` and where that stands.
+    """Each of the distinct `windows` with the 64-bit hash of its rarest word in `corpus` and where that stands.
 
-    Returns `token, offset, window, items`. Hashes only choose where to look, so a collision costs time, not results.
+    Returns `token, offset, window`. Hashes only choose where to look, so a collision costs time, not results.
     """
-    placed = windows.select("window", "items", F.posexplode("window").alias("offset", "word")).select(
-        "window", "items", "offset", F.xxhash64("word").alias("token")
+    placed = windows.select("window", F.posexplode("window").alias("offset", "word")).select(
+        "window", "offset", F.xxhash64("word").alias("token")
     )
     used = corpus.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("token"))
     if windows.count() <= WINDOWS_PER_PASS:  # then so few words matter that every task can leave the others out
@@ -58,8 +57,8 @@ def rarest_words(windows: DataFrame, corpus: DataFrame) -> DataFrame:
     return (
         placed.join(counts, "token", "left")
         .groupBy("window")
-        .agg(F.min(rank).alias("rarest"), F.first("items").alias("items"))
-        .select("rarest.token", "rarest.offset", "window", "items")
+        .agg(F.min(rank).alias("rarest"))
+        .select("rarest.token", "rarest.offset", "window")
     )
 
 
@@ -73,14 +72,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
     corpus = documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("words")
     )
-    probes = rarest_words(benchmark_windows(benchmark, size), corpus).checkpoint()
+    held = benchmark_windows(benchmark, size).checkpoint()
+    numbered = rarest_words(held.select("window").distinct(), corpus).withColumn("number", F.monotonically_increasing_id())
+    probes = numbered.checkpoint()
     passes = max(1, -(-probes.count() // WINDOWS_PER_PASS))
     # Every document also ends in an empty word, which this row matches: documents without hits keep a row.
     end = probes.sparkSession.range(1).select(
         F.xxhash64(F.lit("")).alias("token"),
         F.lit(0).alias("offset"),
         F.array().cast("array<string>").alias("window"),
-        F.array().cast("array<string>").alias("items"),
+        F.lit(None).cast("long").alias("number"),
     )
     tokens = corpus.select(
         "row", "doc_id", "words", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("position", "word")
@@ -98,17 +99,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -
                 "doc_id",
                 F.size("words").alias("n_words"),
                 F.when(length > 0, F.sequence(start, start + length - 1)).alias("hit"),
-                "items",
+                "number",
             )
         )
         hits = found if hits is None else hits.unionByName(found)
+    matched = hits.groupBy("row", "doc_id").agg(
+        F.max("n_words").cast("long").alias("n_words"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"),
+        F.collect_set("number").alias("numbers"),
+    )
+    # A window may stand in very many items, so their ids join only the documents that hold it.
+    items = held.join(probes.select("window", "number"), "window").select("number", "item_id")
     return (
-        hits.groupBy("row", "doc_id")
-        .agg(
-            F.max("n_words").cast("long").alias("n_words"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        )
+        matched.select("row", "doc_id", "n_words", "n_hit", F.explode_outer("numbers").alias("number"))
+        .join(items, "number", "left")
+        .groupBy("row", "doc_id", "n_words", "n_hit")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
         .drop("row")
     )
 
