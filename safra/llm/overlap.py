@@ -1,17 +1,22 @@
 """Groups of documents whose sets of word shingles overlap, by an exact Jaccard join.
 
-Only sets that share one of their rarest shingles can be similar enough. Such sets are partitioned into groups by the
-shared shingle that most of them have, and each set is first compared with one leader of its group, so that a large
-group of near-copies joins up in one pass. A matrix of shingles and groups then says which groups could still hold
-similar sets. For those, the overlap of a set with the union of the group's shingles is an upper bound of its overlap
-with every member. Only where that is high enough the group is opened and its members are compared exactly.
+Each set is cut into parts by ranges of hashes, more parts than similar sets can have differences, so similar sets have
+an equal part. Texts that only use the same words or phrases hardly ever do. Sets with equal parts are first compared with
+one leader for each common part, so that a large group of near-copies joins up in one pass. Where sets with an equal part
+are still not linked, their groups are opened. The overlap of a set with the union of a group's shingles is an upper
+bound of its overlap with every member; only where that is high enough the members are compared exactly.
+
+Shingles and sets are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from safra.llm.components import components
@@ -23,11 +28,11 @@ LEAST = 85
 # Sets and shingles in a group, on average at most. Larger groups are split.
 GROUP = 256
 GROUP_SHINGLES = 1 << 20
-# Shingles whose frequencies are known to every task, at most; the others count as rare. This only orders them.
-KNOWN = 1 << 20
-COUNTED_AT_ONCE = 1 << 22
-# Sets that are sent to every task to pick their texts. Beyond this number, shingles are shuffled to them.
-SETS_TO_SEND = 500_000
+# Similar sets are cut into the same parts: as many as the next of these sizes needs.
+TOPS = np.ceil(6 * 1.3 ** np.arange(100)).astype(np.int64)
+DEALS = 8
+# Sets that are sent to every task to pick their texts. Beyond this number, texts are shuffled to them.
+SETS_TO_SEND = 1_000_000
 REMEMBERED = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,93 +65,107 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique((found ^ (found >> np.uint64(29))).view(np.int64))
 
 
-def shared_by(n):
-    """How many of their rarest shingles a set of `n` and a similar set that isn't smaller must share."""
-    return n // 40 + 1
+def most_different(n: int) -> int:
+    """How many shingles may be in only one of two similar sets, if the smaller has `n`."""
+    return (n + 100 * n // LEAST) * (100 - LEAST) // (100 + LEAST)
 
 
-def prefix_size(n: int) -> int:
-    """How many of its rarest shingles a set of `n` must show for that: all that it may lack, and `shared_by` more."""
-    return n - -(-LEAST * n // 100) + shared_by(n)
+def _alike(n: int) -> int:
+    """How many of the parts that a set of `n` shows are equal in every similar set that isn't smaller."""
+    return 1 + n // 22
 
 
-def frequent_shingles(documents: DataFrame, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that repeat most across the whole collection, sorted, and how often they do."""
+@cache
+def _part_ends(top: int) -> np.ndarray:
+    """The last hash of each part into which sets of at most `top` shingles are cut."""
+    count = most_different(top) + _alike(top)
+    return np.array([((n + 1) << 64) // count - 1 - (1 << 63) for n in range(count)], np.int64)
 
-    def step(batches):
-        waiting, held = [], 0
 
-        def counted():
-            values, uses = np.unique(np.concatenate(waiting), return_counts=True)
-            often = uses > 1
-            return pa.RecordBatch.from_arrays([pa.array(values[often]), pa.array(uses[often])], names=["token", "uses"])
+def part_marks(found: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a set. Any two similar sets that aren't equal have one in common, others hardly ever.
 
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                waiting.append(shingles(text, size))
-                held += len(waiting[-1])
-                if held >= COUNTED_AT_ONCE:
-                    yield counted()
-                    waiting, held = [], 0
-        if held:
-            yield counted()
+    Hashes are cut into ranges, more of them than similar sets can have differences. Parts of less than two shingles say
+    little. They are left out if there are fewer of them than equal parts; else the shingles are dealt to parts once more.
+    """
+    n, marks = len(found), []
+    least = -(-LEAST * n // 100)
+    if not most_different(n):
+        return np.zeros(0, np.int64)
+    for top in TOPS[np.searchsorted(TOPS, least) : np.searchsorted(TOPS, n) + 1].tolist():
+        shown = min(n, top)
+        ends = _part_ends(top)[: most_different(shown) + _alike(shown)]
+        dealt = found
+        for deal in range(DEALS):
+            bounds = np.concatenate([[0], np.searchsorted(dealt, ends, "right")])
+            sums = np.concatenate([[0], np.cumsum(dealt)])[bounds]
+            salt = np.arange(len(ends)) + (top * DEALS + deal << 24)
+            mixed = (np.diff(sums) ^ salt).view(np.uint64) * MIX
+            enough = np.diff(bounds) > 1
+            last = np.count_nonzero(~enough) < _alike(least)
+            marks.append(mixed[enough] if last or deal < DEALS - 1 else mixed)
+            if last:
+                break
+            dealt = np.sort(((dealt.view(np.uint64) ^ (dealt.view(np.uint64) >> np.uint64(31))) * MIX).view(np.int64))
+    mixed = np.concatenate(marks)
+    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
-    repeated = map_batches(documents.select("text"), step, "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses")).checkpoint()
-    total = repeated.agg(F.sum("uses")).first()[0] or 0
-    found = repeated.where(F.col("uses") * KNOWN >= total).orderBy("token").toArrow()  # so at most KNOWN of them
-    return found["token"].to_numpy(), found["uses"].to_numpy()
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
 
-def _mark(documents: DataFrame, size: int) -> DataFrame:
-    """Each row's `doc_id`, number of shingles `n`, `digest` of its set and `rarest` shingles."""
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, size))
 
-    def rarest(found: np.ndarray) -> np.ndarray:
-        tokens, uses = frequent.value
-        count = prefix_size(len(found))
-        if not len(tokens):
-            return found[:count]
-        at = np.minimum(np.searchsorted(tokens, found), len(tokens) - 1)
-        return found[np.argsort(np.where(tokens[at] == found, uses[at], 0), kind="stable")[:count]]
+def _number(found: np.ndarray) -> int:
+    from xxhash import xxh3_64_intdigest
 
-    def step(batches):
-        from xxhash import xxh3_128_digest
+    return xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
+
+def _mark(documents: DataFrame, size: int) -> DataFrame:
+    """Each row's `doc_id`, `key`, number of shingles `n`, and the number and part `marks` of their `set`."""
+
+    def step(batches):
+        sent: set[int] = set()  # a task marks copies once, or seldom
         for batch in batches:
-            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
-            columns = [
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([rarest(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n", "digest", "rarest"])
+            sizes, sets, marks = [], [], []
+            for text in batch["text"].to_pylist():
+                found = shingles(text, size)
+                sizes.append(len(found))
+                sets.append(_number(found) if len(found) else None)
+                marks.append(None if sets[-1] in sent else part_marks(found))
+                sent.add(sets[-1])
+            if len(sent) > REMEMBERED:
+                sent = set()
+            columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(marks, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], *columns], names=["doc_id", "key", "n", "set", "marks"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(documents.select("doc_id", "text"), step, f"doc_id {kind}, n long, digest binary, rarest array<long>")
+    return map_batches(_keyed(documents), step, f"doc_id {kind}, key long, n long, set long, marks array<long>")
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    """A stored table, sent to every task if it is small enough."""
+    return F.broadcast(table) if table.count() <= SETS_TO_SEND else table
 
 
 def _contents(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """`wanted` sets (`digest, set, ...`) with all their shingles as `tokens`."""
+    """`wanted` sets (`key, set, n, hub, leader`) with all their shingles as `tokens`."""
 
     def step(batches):
-        from xxhash import xxh3_128_digest
-
-        sent: set[bytes] = set()  # a task sends copies once, or seldom
+        sent: set[int] = set()
         for batch in batches:
-            found = {}
-            for text in batch["text"].to_pylist():
-                tokens = shingles(text, size).tobytes()
-                digest = xxh3_128_digest(tokens)
-                if tokens and digest not in sent:
-                    found[digest] = tokens
-                    sent.add(digest)
+            tokens = []
+            for number, text in zip(batch["set"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                found = None if number in sent else shingles(text, size)
+                tokens.append(found.tobytes() if found is not None and _number(found) == number else None)
+                sent.add(number)
             if len(sent) > REMEMBERED:
                 sent = set()
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.binary())], names=["digest", "tokens"])
+            columns = [batch[c] for c in ("set", "n", "hub", "leader")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(tokens, pa.binary())], names=["set", "n", "hub", "leader", "tokens"])
 
-    few = wanted.count() <= SETS_TO_SEND
-    found = map_batches(documents.select("text"), step, "digest binary, tokens binary")
-    return found.join(F.broadcast(wanted) if few else wanted, "digest").drop("digest").dropDuplicates(["set"])
+    texts = _keyed(documents).join(_sent(wanted), "key").select("set", "n", "hub", "leader", "text")
+    return map_batches(texts, step, "set long, n long, hub long, leader long, tokens binary").where("tokens IS NOT NULL")
 
 
 def _similar(overlap, n, m):
@@ -154,9 +173,9 @@ def _similar(overlap, n, m):
 
 
 def _leader_links(contents: DataFrame) -> DataFrame:
-    """Links between the sets of a group and its leader, the one with the smallest number."""
-    leaders = contents.groupBy("hub").agg(F.min("set").alias("set")).join(contents.select("set", "tokens"), "set")
-    pairs = contents.join(leaders.select("hub", F.col("set").alias("leader"), F.col("tokens").alias("other")), "hub").where("set != leader")
+    """Links between the sets of a group and its leader."""
+    leaders = contents.where("set = leader").select("hub", F.col("tokens").alias("other"))
+    pairs = contents.where("set != leader").join(leaders, "hub")
 
     def step(batches):
         for batch in batches:
@@ -202,30 +221,26 @@ def links_between(queries: list, members: list):
                 yield one, members[at][0]
 
 
-def _group_links(contents: DataFrame, shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between sets that have different `roots`, from all pairs of groups that share enough rare shingles."""
+def _group_links(contents: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between sets that have different `roots`, from all pairs of groups that have a mark in common."""
     rooted = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct().withColumnRenamed("node", "set")
+    of = F.coalesce("root", "set")
+    apart = met.join(rooted, "set", "left").select("set", "mark", "n", "hub", "root", of.alias("top"))
+    open_marks = apart.groupBy("mark").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low != high").select("mark")
+    shared = stored(apart.join(open_marks, "mark"))
     # Sets that are linked already form groups of their own, which need no comparison among themselves.
     label = F.when(F.col("root").isNull(), F.xxhash64("hub")).otherwise(F.xxhash64("root", F.lit("linked")))
-    placed = contents.select("set", "hub", "n").join(rooted, "set", "left").select("set", "n", F.coalesce("root", "set").alias("root"), label.alias("label"))
+    placed = shared.select("set", "n", F.col("top").alias("root"), label.alias("label")).distinct()
     sizes = placed.groupBy("label").agg(F.count("*").alias("sets"), F.sum("n").alias("size"))
     parts = F.ceil(F.greatest(F.col("sets") / GROUP, F.col("size") / GROUP_SHINGLES))
-    grouped = stored(placed.join(sizes, "label").select("set", "n", "root", F.xxhash64("label", F.pmod(F.hash("set"), parts)).alias("group")))
-    only = F.when(F.min("root") == F.max("root"), F.min("root")).alias("only")
-    bounds = grouped.groupBy("group").agg(only, F.min(F.expr("n div 40 + 1")).alias("least"))
-    matrix = shared.join(grouped.select("set", "group"), "set").select("token", "group").distinct().join(bounds, "group")
-    left, right = (matrix.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "only", "least")]) for x in "ab")
-    apart = ~F.coalesce(F.col("only_a") == F.col("only_b"), F.lit(False))
-    pairs = stored(
-        left.join(right, "token")
-        .where((F.col("group_a") <= F.col("group_b")) & apart)
-        .groupBy("group_a", "group_b")
-        .agg(F.count("*").alias("both"), F.first(F.least("least_a", "least_b")).alias("least"))
-        .where(F.col("both") >= F.col("least"))
-        .select("group_a", "group_b")
-    )
+    grouped = stored(placed.join(sizes, "label").select("set", "root", F.xxhash64("label", F.pmod(F.hash("set"), parts)).alias("group")))
+    only = grouped.groupBy("group").agg(F.when(F.min("root") == F.max("root"), F.min("root")).alias("only"))
+    matrix = shared.select("set", "mark").join(grouped.select("set", "group"), "set").select("mark", "group").distinct().join(only, "group")
+    left, right = (matrix.select("mark", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "only")]) for x in "ab")
+    differ = ~F.coalesce(F.col("only_a") == F.col("only_b"), F.lit(False))
+    pairs = stored(left.join(right, "mark").where((F.col("group_a") <= F.col("group_b")) & differ).select("group_a", "group_b").distinct())
     opened = pairs.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
-    members = grouped.join(opened, "group").join(contents.select("set", "tokens"), "set")
+    members = contents.select("set", "tokens").join(_sent(stored(grouped.join(opened, "group"))), "set")
     packed = stored(members.groupBy("group").agg(F.collect_list(F.struct("set", "root", "tokens")).alias("members")))
     side = lambda x: packed.select(F.col("group").alias(f"group_{x}"), *[F.col(f"members.{c}").alias(f"{c}_{x}") for c in ("set", "root", "tokens")])
 
@@ -253,27 +268,25 @@ def find_similar(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     Other columns are ignored.
     """
     marked = stored(_mark(documents, size))
-    sets = stored(
-        marked.where("n > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("rarest").alias("rarest"))
-        .withColumn("set", F.monotonically_increasing_id())
+    sets = marked.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.min("key").alias("key"))
+    same = W.partitionBy("mark")
+    marks = marked.select("set", F.explode("marks").alias("mark")).select(
+        "set", "mark", F.min("set").over(same).alias("low"), F.max("set").over(same).alias("high"), F.count("*").over(same).alias("uses")
     )
-    tokens = sets.select("set", F.explode("rarest").alias("token"))
-    uses = tokens.groupBy("token").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = stored(tokens.join(uses, "token"))
-    # The smallest similar set has 85 % of the shingles.
-    enough = F.col("both") >= F.expr(f"({LEAST} * n + 99) div 100 div 40 + 1")
-    hubs = shared.groupBy("set").agg(F.count("*").alias("both"), F.max(F.struct("uses", "token")).alias("most"))
-    wanted = sets.select("digest", "set", "n").join(hubs, "set").where(enough).select("digest", "set", "n", F.col("most.token").alias("hub"))
-    contents = stored(_contents(documents, stored(wanted), size))
+    shared = stored(marks.where("low != high").select("mark", "set", "uses").distinct())
+    # Of the sets that have the same most common mark, the one with the most company leads.
+    hubs = shared.groupBy("set").agg(F.sum("uses").alias("company"), F.max(F.struct("uses", "mark")).getField("mark").alias("hub"))
+    leaders = hubs.groupBy("hub").agg(F.max(F.struct("company", "set")).getField("set").alias("leader"))
+    wanted = stored(hubs.join(leaders, "hub").join(sets, "set").select("key", "set", "n", "hub", "leader"))
+    contents = stored(_contents(documents, wanted, size))
     near = _leader_links(contents).checkpoint()
-    links = near.unionByName(_group_links(contents, shared, components(near)))
-    rooted = sets.join(components(links).withColumnRenamed("node", "set"), "set", "left").select("digest", "first", F.coalesce("root", "set").alias("root"))
+    met = shared.select("set", "mark").join(wanted.select("set", "n", "hub"), "set")
+    links = near.unionByName(_group_links(contents, met, components(near)))
+    rooted = sets.join(components(links).withColumnRenamed("node", "set"), "set", "left").select("set", "first", F.coalesce("root", "set").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    of = rooted.join(groups, "root").select("digest", "component_id")
+    of = rooted.join(groups, "root").select("set", "component_id")
     own = F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return marked.join(of, "digest", "left").select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"))
+    return marked.select("doc_id", "n", "set").join(of, "set", "left").select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"))
 
 
 def query_similar(spark: SparkSession, folder: str) -> DataFrame:
