@@ -6,8 +6,11 @@ import json
 import os
 import string
 from array import array
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from safra.llm.tasks import kept
 
@@ -19,7 +22,10 @@ ASCII_SPACES = " \t\n\v\f\r"
 OTHER_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 # Words a worker remembers; later new ones are encoded each time they come up, so its memory stays bounded.
 REMEMBERED = 1_500_000
-TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 1_000
+# Texts encoded together, at most, and about how many bytes. The more there are, the more words they have in common.
+TEXTS_AT_ONCE = 2_000
+BYTES_AT_ONCE = 8_000_000
 
 
 def default_tokenizer() -> str:
@@ -60,6 +66,8 @@ class Encoder:
         self.split = regex.compile(SPLIT).findall
         self.words: dict[str, bytes] = {}
         self.ends: dict[str, bytes] = {}
+        line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.line_end = line_end[0] if len(line_end) == 1 else None
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -81,6 +89,23 @@ class Encoder:
             return self._encode(space + word)
         return b"".join(map(self._encode_part, self.split(space + word)))
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word with a space before it. Many words are encoded as one text, a line for each."""
+        out: list[bytes] = []
+        for lo in range(0, len(words), WORDS_AT_ONCE):
+            part = words[lo : lo + WORDS_AT_ONCE]
+            simple = [w for w in part if w and w.isprintable()]  # so without white space, which could join the line's end
+            text = "".join(f" {w}\n" for w in simple) + " ."
+            if self.line_end is None or any(t in text for t in self.special):
+                out += map(self._encode_word, part)
+                continue
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.flatnonzero(ids == self.line_end).tolist()
+            content, size = ids.tobytes(), self.dtype.itemsize
+            lines = iter([content[a * size : b * size] for a, b in zip([0, *(n + 1 for n in ends)], ends, strict=False)])
+            out += [next(lines) if w and w.isprintable() else self._encode_word(w) for w in part]
+        return out
+
     def _encode_end(self, marks: str) -> bytes:
         if marks not in self.ends:
             if len(self.ends) > REMEMBERED // 100:
@@ -91,18 +116,31 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text, without special tokens. Null counts as empty."""
         texts = [t or "" for t in texts]
-        split = [t.split(" ") if self._is_plain(t) else None for t in texts]
-        new = set().union(*(w[1:] for w in split if w)) - self.words.keys()
-        self.words.update((w, self._encode_word(w)) for w in new)
-        known = self.words.__getitem__
-        out = [
-            self._encode(t) if w is None else self._encode_word(w[0], "") + b"".join(map(known, w[1:]))
-            for t, w in zip(texts, split, strict=True)
-        ]
-        if len(self.words) > REMEMBERED:
-            for word in new:
-                del self.words[word]
-        return [np.frombuffer(ids, self.dtype) for ids in out]
+        plain = [self._is_plain(t) for t in texts]
+        by_word = iter(self._encode_by_word([t for t, p in zip(texts, plain, strict=True) if p]))
+        return [next(by_word) if p else np.frombuffer(self._encode(t), self.dtype) for t, p in zip(texts, plain, strict=True)]
+
+    def _encode_by_word(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of plain texts. Arrow numbers their distinct words and strings the words' ids together."""
+        if not texts:
+            return []
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        bounds = split.offsets.to_numpy()
+        words = split.values.dictionary_encode()
+        distinct, places = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
+        firsts = [self._encode_word(distinct[n], "") for n in places[bounds[:-1]]]  # no space before these
+        places[bounds[:-1]] = np.arange(len(distinct), len(distinct) + len(texts))
+        found = [*map(self.words.get, distinct)]
+        new = [n for n, ids in enumerate(found) if ids is None]
+        for n, ids in zip(new, self._encode_words([distinct[n] for n in new]), strict=True):
+            found[n] = ids
+        if len(self.words) < REMEMBERED:
+            self.words.update((distinct[n], found[n]) for n in new)
+        ids = pa.array(found + firsts, pa.large_binary()).take(pa.array(places))
+        _, ends, content = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[bounds] // self.dtype.itemsize
+        found = np.frombuffer(content or b"", self.dtype)
+        return [found[a:b] for a, b in pairwise(ends)]
 
     def _is_plain(self, text: str) -> bool:
         if not self.by_word or text.endswith(" ") or any(" " + c in text for c in ASCII_SPACES):
@@ -121,6 +159,7 @@ def encoded(batches, path: str):
     """The record batches in small slices, each with the token ids of its column `text`."""
     encode = encoder(path).encode
     for batch in batches:
-        for lo in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(lo, TEXTS_AT_ONCE)
+        size = max(1, min(TEXTS_AT_ONCE, batch.num_rows * BYTES_AT_ONCE // max(1, batch["text"].nbytes)))
+        for lo in range(0, batch.num_rows, size):
+            part = batch.slice(lo, size)
             yield part, encode(part["text"].to_pylist())

@@ -52,6 +52,19 @@ def test_encoder_equals_the_tokenizer():
         assert got == [x.ids for x in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    encoder = encoding.Encoder(encoding.default_tokenizer())
+    # Made-up words, some of which can't share a text with others.
+    words = [f"{a}{b}{mark}" for a in ("ka", "Über", "7x", "ñ", "don't") for b in range(500) for mark in ("", ",", "é", "\nb", "\u3000b", "😀")]
+    texts = [" ".join(words), " ".join(words[::-1])]
+    alone = []
+    one = encoder._encode_word
+    monkeypatch.setattr(encoder, "_encode_word", lambda word, *space: alone.append(word) or one(word, *space))
+    got = [x.tolist() for x in encoder.encode(texts)]
+    assert got == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert len(alone) <= len(texts) + sum(not w.isprintable() for w in words)
+
+
 def test_token_files_hold_all_documents_in_order(spark, scratch, made_documents, ids):
     folder = f"{scratch}/tokens"
     token_files.write_tokens(made_documents.repartition(5), folder, encoding.default_tokenizer(), 2)
